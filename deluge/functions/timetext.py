@@ -25,7 +25,7 @@ def normalize_request(text: Column, collapse_spaces: bool = False) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The day of a strict ``yyyy-MM-dd`` text, else null."""
-    return F.when(text.rlike(DAY_RE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DAY_RE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_instant(text: Column) -> Column:

@@ -61,7 +61,7 @@ def parse_path(df: DataFrame, col: str = "file_path") -> DataFrame:
     p = F.col(col)
     g = lambda i: F.regexp_extract(p, PATH_RE, i)
     ok = p.rlike(PATH_RE)
-    day = F.when(ok, F.try_to_date(g(1), F.lit("yyyyMMdd")))
+    day = F.when(ok, F.try_to_date(g(1), "yyyyMMdd"))
     hour = F.when(ok, g(3).cast("int"))
     cycle = F.when(day.isNotNull() & (hour < 24), add_hours(day_start(day), hour))
     lead = F.when(ok, g(6).cast("int"))

@@ -98,7 +98,7 @@ def point_snapshots(flows: DataFrame, targets: DataFrame, id_col: str, rows_of)
     an equi-join on (id, calendar day), so one day of one location is the
     largest unit of work; instants are a residual filter.
     """
-    rows = rows_of(good_rows(flows, check_prefix=False)).withColumn("day", F.to_date("value_time"))
+    rows = rows_of(good_rows(flows, check_prefix=False).drop("huc8")).withColumn("day", F.to_date("value_time"))
     j = (rows.join(targets, [id_col, "day"])
          .where((F.col("kind") == "date") | (F.col("value_time") == F.col("instant"))))
     keys = ["huc8", "event_label", "feature_id", "day"]
@@ -150,7 +150,7 @@ def gauge_snapshots(flows: DataFrame, gauge_links: DataFrame, requests: DataFram
         links = links.join(sites.select("site").distinct(), "site", "left_semi")
     targets = req.join(links, "huc8")
     # A gauge value counts once per reach even when two gauges feed the same reach.
-    rows = gauge_site_rows(good_rows(flows, check_prefix=False)).withColumn("day", F.to_date("value_time"))
+    rows = gauge_site_rows(good_rows(flows, check_prefix=False).drop("huc8")).withColumn("day", F.to_date("value_time"))
     j = (rows.join(targets, ["site", "day"])
          .where((F.col("kind") == "date") | (F.col("value_time") == F.col("instant"))))
     keys = ["huc8", "event_label", "feature_id", "day"]
@@ -171,7 +171,8 @@ def range_reduce_snapshots(flows: DataFrame, rating_curves: DataFrame, ranges: D
            .withColumn("event_label", F.concat_ws("_", F.date_format("start", "yyyyMMdd"),
                                                   F.date_format("end", "yyyyMMdd"), F.col("reducer"))))
     targets = rng.join(watershed_reaches(rating_curves), "huc8")
-    rows = model_reach_rows(good_rows(flows, check_prefix=False))
+    rows = model_reach_rows(good_rows(flows, check_prefix=False)).select(
+        "feature_id", "value_time", "value", "ingest_time")
     j = rows.join(targets, "feature_id").where(F.col("value_time").between(F.col("start"), F.col("end")))
     keys = ["huc8", "event_label", "reducer", "feature_id"]
     dedup = latest_revision(j, keys + ["value_time"])
@@ -190,10 +191,10 @@ def peak_reach(flows: DataFrame, rating_curves: DataFrame, start, end) -> DataFr
     map-side before its single group is formed.
     """
     clean = model_reach_rows(clean_series(flows.where(F.col("location_id").startswith(MODEL_PREFIX)),
-                                          start, end))
+                                          start, end)).drop("huc8")
     rows = clean.join(watershed_reaches(rating_curves), "feature_id")
     best = F.max(F.struct(F.col("value"), (-F.col("feature_id")).alias("nf"),
-                          (-F.unix_micros("value_time")).alias("nt"),
+                          (-F.unix_micros(F.col("value_time").cast("timestamp"))).alias("nt"),
                           F.col("feature_id"), F.col("value_time"))).alias("b")
     return rows.groupBy("huc8").agg(best).select(
         "huc8", F.col("b.feature_id").alias("feature_id"), F.col("b.value_time").alias("value_time"),

@@ -75,3 +75,82 @@ def inundate(hand_cells: DataFrame, tiles: DataFrame, maps: DataFrame, stages: D
     return out.select("huc8", "event_label", "tile_id", "row", "col",
                       F.when(F.col("d") > 0, 1).otherwise(0).alias("flooded"),
                       F.when(F.col("d") > 0, F.col("d")).alias("depth_m"))
+
+
+def contingency(pairs: DataFrame, keys: list[str], pred: str = "flooded", truth: str = "benchmark") -> DataFrame:
+    """tp, fp, fn, tn and CSI, POD, FAR, accuracy, F1 per group of (prediction, truth) 0/1 cells.
+
+    A score whose denominator is 0 is null.
+    """
+    p, t = F.col(pred), F.col(truth)
+    cnt = lambda c: F.count(F.when(c, 1)).alias
+    g = pairs.groupBy(*keys).agg(cnt((p == 1) & (t == 1))("tp"), cnt((p == 1) & (t == 0))("fp"),
+                                 cnt((p == 0) & (t == 1))("fn"), cnt((p == 0) & (t == 0))("tn"))
+    tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
+    div = F.try_divide
+    return g.select(*keys, "tp", "fp", "fn", "tn", div(tp, tp + fp + fn).alias("csi"), div(tp, tp + fn).alias("pod"),
+                    div(fp, tp + fp).alias("far"), div(tp + tn, tp + fp + fn + tn).alias("accuracy"),
+                    div(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
+def evaluate(fmap: DataFrame, layer_cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Contingency of a flood map against the benchmark layer, on benchmark cells that are not water."""
+    bench = (layer_cells.where(F.col("benchmark").isNotNull() & (F.col("water") == 0))
+             .select("tile_id", "row", "col", "benchmark"))
+    return contingency(fmap.join(bench, ["tile_id", "row", "col"]), keys)
+
+
+def minus_water(fmap: DataFrame, layer_cells: DataFrame) -> DataFrame:
+    """Flooded only where the map floods and the cell is not permanent water (255 or no row: not water)."""
+    water = layer_cells.select("tile_id", "row", "col", "water")
+    j = fmap.join(water, ["tile_id", "row", "col"], "left")
+    keep = (F.col("flooded") == 1) & ~F.coalesce(F.col("water") == 1, F.lit(False))
+    return j.select("tile_id", "row", "col", F.when(keep, 1).otherwise(0).alias("flooded"))
+
+
+def mosaic_first(fmap: DataFrame, tiles: DataFrame, group: list[str]) -> DataFrame:
+    """One value per lattice position of each watershed: the smallest tile_id's valid value wins.
+
+    Positions count from the watershed's least x0 and greatest y0 among the
+    map's tiles.  The origin is a per-watershed aggregate joined back, and
+    the pick is a partial-aggregating ``min`` over (tile_id, value).
+    """
+    g = tiles.select("tile_id", "x0", "y0", "dx", "dy")
+    cells = fmap.where(F.col("flooded").isNotNull()).join(g, "tile_id")
+    used = cells.select(*group, "tile_id", "x0", "y0").distinct()
+    origin = used.groupBy(*group).agg(F.min("x0").alias("ox0"), F.max("y0").alias("oy0"))
+    pos = cells.join(origin, group).select(
+        *group, (F.round((F.col("x0") - F.col("ox0")) / F.col("dx")).cast("int") + F.col("col")).alias("ix"),
+        (F.round((F.col("y0") - F.col("oy0")) / F.col("dy")).cast("int") + F.col("row")).alias("iy"),
+        "tile_id", "flooded")
+    best = pos.groupBy(*group, "ix", "iy").agg(F.min(F.struct("tile_id", "flooded")).alias("b"))
+    return best.select(*group, "ix", "iy", F.col("b.flooded").alias("flooded"), F.col("b.tile_id").alias("source_tile"))
+
+
+def regrid_nearest(fmap: DataFrame, tiles: DataFrame, x0: float, y0: float, dx: float, dy: float,
+                   nrows: int, ncols: int) -> DataFrame:
+    """Map values on a target grid: each target cell takes the source cell under its centre.
+
+    Work runs from the source side: every source cell lists the few target
+    cells whose centres may fall inside it (a bounded ``sequence`` range),
+    the exact floor rule then keeps the true ones, and the smallest tile_id
+    wins per target cell.  No target-by-source product is formed.
+    """
+    g = tiles.select("tile_id", F.col("x0").alias("sx0"), F.col("y0").alias("sy0"), F.col("dx").alias("sdx"),
+                     F.col("dy").alias("sdy"))
+    cells = fmap.where(F.col("flooded").isNotNull()).join(g, "tile_id")
+    left, right = F.col("sx0") + F.col("col") * F.col("sdx"), F.col("sx0") + (F.col("col") + 1) * F.col("sdx")
+    top, bottom = F.col("sy0") + F.col("row") * F.col("sdy"), F.col("sy0") + (F.col("row") + 1) * F.col("sdy")
+    c_lo = F.greatest(F.floor((left - x0) / dx - 0.5) - 1, F.lit(0)).cast("int")
+    c_hi = F.least(F.ceil((right - x0) / dx - 0.5) + 1, F.lit(ncols - 1)).cast("int")
+    r_lo = F.greatest(F.floor((top - y0) / dy - 0.5) - 1, F.lit(0)).cast("int")
+    r_hi = F.least(F.ceil((bottom - y0) / dy - 0.5) + 1, F.lit(nrows - 1)).cast("int")
+    cand = (cells.where((c_lo <= c_hi) & (r_lo <= r_hi))
+            .withColumn("tcol", F.explode(F.sequence(c_lo, c_hi)))
+            .withColumn("trow", F.explode(F.sequence(r_lo, r_hi))))
+    tx = F.lit(x0) + (F.col("tcol") + 0.5) * dx
+    ty = F.lit(y0) + (F.col("trow") + 0.5) * dy
+    hit = cand.where((F.floor((tx - F.col("sx0")) / F.col("sdx")) == F.col("col"))
+                     & (F.floor((ty - F.col("sy0")) / F.col("sdy")) == F.col("row")))
+    best = hit.groupBy("trow", "tcol").agg(F.min(F.struct("tile_id", "flooded")).alias("b"))
+    return best.select(F.col("trow").alias("row"), F.col("tcol").alias("col"), F.col("b.flooded").alias("flooded"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deluge.operators import clip as CL
 from deluge.operators import raster as G
 from deluge.operators import series as S
 from deluge.plans.curves import STAGED_SEGMENTS_CTES, map_requests, staged_segments
@@ -47,10 +48,156 @@ def inundate(spark: SparkSession, root: str, requests=None) -> DataFrame:
     return flood_maps(spark, root, requests).select("tile_id", "row", "col", "flooded", "depth_m")
 
 
-INUNDATE_SQL = "WITH " + STAGED_SEGMENTS_CTES + """,
+INUNDATE_CTES = STAGED_SEGMENTS_CTES + """,
 cells AS (SELECT h.*, lpad(trim(t.huc8), 8, '0') AS huc8 FROM hand_cells h JOIN tiles t ON t.tile_id = h.tile_id
           WHERE lpad(trim(t.huc8), 8, '0') IN (SELECT lpad(trim(huc8), 8, '0') FROM watersheds)),
 d AS (SELECT c.tile_id, c.row, c.col, max(CASE WHEN c.hydro_id <> '0' THEN s.stage - c.hand_m END) AS d
-      FROM cells c LEFT JOIN staged s ON s.hydro_id = c.hydro_id AND s.huc8 = c.huc8 GROUP BY ALL)
-SELECT tile_id, row, col, CASE WHEN d > 0 THEN 1 ELSE 0 END AS flooded, CASE WHEN d > 0 THEN d END AS depth_m FROM d
+      FROM cells c LEFT JOIN staged s ON s.hydro_id = c.hydro_id AND s.huc8 = c.huc8 GROUP BY ALL),
+fmap AS (SELECT tile_id, row, col, CASE WHEN d > 0 THEN 1 ELSE 0 END AS flooded, CASE WHEN d > 0 THEN d END AS depth_m
+         FROM d)"""
+
+INUNDATE_SQL = "WITH " + INUNDATE_CTES + "\nSELECT * FROM fmap"
+
+
+
+# The point and target grid used when none are given: inside the first tile of watershed 07010205,
+# and a 0.0002-degree grid of 150 x 100 cells over that tile.
+DEFAULT_POINT = (-93.2285, 30.8866)
+DEFAULT_TARGET_GRID = dict(x0=-93.24, y0=30.90, dx=0.0002, dy=-0.0002, nrows=150, ncols=100)
+# Study area used by the area cuts when none is given (two parts over watershed 07010205).
+DEFAULT_AREA_ID = "sa-010"
+
+
+def evaluate_maps(spark: SparkSession, root: str, requests=None) -> DataFrame:
+    """Contingency counts and scores per tile of the flood maps against the benchmark layer."""
+    fm = flood_maps(spark, root, requests)
+    return G.evaluate(fm, table(spark, root, "layer_cells"), ["tile_id"])
+
+
+def flood_minus_water(spark: SparkSession, root: str, requests=None) -> DataFrame:
+    """The flood maps with permanent water removed."""
+    return G.minus_water(flood_maps(spark, root, requests), table(spark, root, "layer_cells"))
+
+
+def mosaic_first(spark: SparkSession, root: str, requests=None) -> DataFrame:
+    """Each watershed's tiles merged onto one lattice, the first tile's value winning on overlaps."""
+    return G.mosaic_first(flood_maps(spark, root, requests), table(spark, root, "tiles"), ["huc8"])
+
+
+def regrid_nearest(spark: SparkSession, root: str, requests=None, grid: dict | None = None) -> DataFrame:
+    """The flood maps moved onto a target grid by the source cell under each target centre."""
+    g = grid or DEFAULT_TARGET_GRID
+    return G.regrid_nearest(flood_maps(spark, root, requests), table(spark, root, "tiles"), **g)
+
+
+def subset_map_by_area(spark: SparkSession, root: str, area_id: str = DEFAULT_AREA_ID, requests=None) -> DataFrame:
+    """Flood-map cells whose centre lies inside a study area."""
+    parts = CL.area_parts(table(spark, root, "study_areas"), area_id)
+    fm = flood_maps(spark, root, requests).select("tile_id", "row", "col", "flooded")
+    return CL.cells_inside(fm, table(spark, root, "tiles"), parts)
+
+
+def mask_by_area(spark: SparkSession, root: str, area_id: str = DEFAULT_AREA_ID, invert: bool = False,
+                 requests=None) -> DataFrame:
+    """Every flood-map cell, its value kept inside the area (outside when inverted) and null elsewhere."""
+    parts = CL.area_parts(table(spark, root, "study_areas"), area_id)
+    fm = flood_maps(spark, root, requests).select("tile_id", "row", "col", "flooded")
+    inside = CL.cells_inside(fm, table(spark, root, "tiles"), parts).select(
+        "tile_id", "row", "col", F.lit(True).alias("inside"))
+    keep = F.coalesce(F.col("inside"), F.lit(False)) != F.lit(bool(invert))
+    return (fm.join(inside, ["tile_id", "row", "col"], "left")
+            .select("tile_id", "row", "col", F.when(keep, F.col("flooded")).alias("flooded")))
+
+
+def subset_map_by_point(spark: SparkSession, root: str, point: tuple[float, float] = DEFAULT_POINT,
+                        requests=None) -> DataFrame:
+    """Flood-map cells of the catchment that contains a point."""
+    tiles, hand = table(spark, root, "tiles"), table(spark, root, "hand_cells")
+    catch = CL.catchment_of_point(hand, tiles, point[0], point[1])
+    b0 = hand.where(F.col("branch_id") == "0").select("tile_id", "row", "col", "hydro_id")
+    fm = flood_maps(spark, root, requests)
+    return (fm.join(b0, ["tile_id", "row", "col"]).join(catch, ["huc8", "hydro_id"])
+            .select("tile_id", "row", "col", "flooded"))
+
+
+EVALUATE_MAPS_SQL = "WITH " + INUNDATE_CTES + """
+SELECT tile_id, tp, fp, fn, tn, tp / nullif(tp + fp + fn, 0) AS csi, tp / nullif(tp + fn, 0) AS pod,
+  fp / nullif(tp + fp, 0) AS far, (tp + tn) / nullif(tp + fp + fn + tn, 0) AS accuracy,
+  2 * tp / nullif(2 * tp + fp + fn, 0) AS f1
+FROM (SELECT m.tile_id, count(*) FILTER (WHERE flooded = 1 AND benchmark = 1) AS tp,
+        count(*) FILTER (WHERE flooded = 1 AND benchmark = 0) AS fp, count(*) FILTER (WHERE flooded = 0 AND benchmark = 1) AS fn,
+        count(*) FILTER (WHERE flooded = 0 AND benchmark = 0) AS tn
+      FROM fmap m JOIN layer_cells l ON l.tile_id = m.tile_id AND l.row = m.row AND l.col = m.col
+      WHERE l.benchmark IS NOT NULL AND l.water = 0 GROUP BY m.tile_id)
+"""
+
+FLOOD_MINUS_WATER_SQL = "WITH " + INUNDATE_CTES + """
+SELECT m.tile_id, m.row, m.col, CASE WHEN m.flooded = 1 AND coalesce(l.water, 0) <> 1 THEN 1 ELSE 0 END AS flooded
+FROM fmap m LEFT JOIN layer_cells l ON l.tile_id = m.tile_id AND l.row = m.row AND l.col = m.col
+"""
+
+MOSAIC_FIRST_SQL = "WITH " + INUNDATE_CTES + """,
+mc AS (SELECT lpad(trim(t.huc8), 8, '0') AS huc8, m.*, t.x0, t.y0, t.dx, t.dy FROM fmap m JOIN tiles t ON t.tile_id = m.tile_id
+       WHERE m.flooded IS NOT NULL),
+o AS (SELECT huc8, min(x0) AS ox0, max(y0) AS oy0 FROM mc GROUP BY huc8),
+pos AS (SELECT mc.huc8, CAST(round((x0 - ox0) / dx) AS INTEGER) + col AS ix, CAST(round((y0 - oy0) / dy) AS INTEGER) + row AS iy,
+               tile_id, flooded FROM mc JOIN o ON o.huc8 = mc.huc8)
+SELECT huc8, ix, iy, arg_min(flooded, tile_id) AS flooded, min(tile_id) AS source_tile FROM pos GROUP BY huc8, ix, iy
+"""
+
+
+def _regrid_sql():
+    g = DEFAULT_TARGET_GRID
+    return "WITH " + INUNDATE_CTES + f""",
+tgt AS (SELECT r AS row, c AS col, {g['x0']!r} + (c + 0.5) * {g['dx']!r} AS x, {g['y0']!r} + (r + 0.5) * {g['dy']!r} AS y
+        FROM range(0, {g['nrows']}) a(r), range(0, {g['ncols']}) b(c)),
+src AS (SELECT m.tile_id, m.row, m.col, m.flooded, t.x0, t.y0, t.dx, t.dy, t.nrows, t.ncols
+        FROM fmap m JOIN tiles t ON t.tile_id = m.tile_id WHERE m.flooded IS NOT NULL)
+SELECT CAST(g.row AS INTEGER) AS row, CAST(g.col AS INTEGER) AS col, arg_min(s.flooded, s.tile_id) AS flooded
+FROM tgt g JOIN src s ON s.col = floor((g.x - s.x0) / s.dx) AND s.row = floor((g.y - s.y0) / s.dy)
+GROUP BY g.row, g.col
+"""
+
+
+REGRID_NEAREST_SQL = _regrid_sql()
+
+
+def _inside_sql(px: str, py: str, pts: str) -> str:
+    return (f"(list_sum(list_transform(range(1, len({pts})), lambda i: CASE WHEN ({pts}[i].y > {py}) <> ({pts}[i + 1].y > {py})"
+            f" AND {px} < {pts}[i].x + ({py} - {pts}[i].y) * ({pts}[i + 1].x - {pts}[i].x) / ({pts}[i + 1].y - {pts}[i].y)"
+            f" THEN 1 ELSE 0 END)) % 2 = 1)")
+
+
+AREA_CELLS_CTES = INUNDATE_CTES + f""",
+parts AS (SELECT e.part, e.pts AS ext, coalesce(h.holes, []) AS holes
+          FROM study_areas e LEFT JOIN (SELECT part, list(pts) AS holes FROM study_areas
+                                        WHERE area_id = '{DEFAULT_AREA_ID}' AND ring >= 1 GROUP BY part) h ON h.part = e.part
+          WHERE e.area_id = '{DEFAULT_AREA_ID}' AND e.ring = 0),
+cc AS (SELECT m.tile_id, m.row, m.col, m.flooded, t.x0 + (m.col + 0.5) * t.dx AS cx, t.y0 + (m.row + 0.5) * t.dy AS cy
+       FROM fmap m JOIN tiles t ON t.tile_id = m.tile_id),
+ins AS (SELECT DISTINCT cc.tile_id, cc.row, cc.col FROM cc, parts p
+        WHERE {_inside_sql('cc.cx', 'cc.cy', 'p.ext')}
+          AND NOT list_bool_or(list_transform(p.holes, lambda h: {_inside_sql('cc.cx', 'cc.cy', 'h')})) IS TRUE)"""
+
+SUBSET_MAP_BY_AREA_SQL = "WITH " + AREA_CELLS_CTES + """
+SELECT cc.tile_id, cc.row, cc.col, cc.flooded FROM cc JOIN ins USING (tile_id, row, col)
+"""
+
+MASK_BY_AREA_SQL = "WITH " + AREA_CELLS_CTES + """
+SELECT cc.tile_id, cc.row, cc.col, CASE WHEN ins.tile_id IS NOT NULL THEN cc.flooded END AS flooded
+FROM cc LEFT JOIN ins USING (tile_id, row, col)
+"""
+
+SUBSET_MAP_BY_POINT_SQL = "WITH " + INUNDATE_CTES + f""",
+tl AS (SELECT tile_id, lpad(trim(huc8), 8, '0') AS huc8,
+         CAST(floor(({DEFAULT_POINT[1]!r} - y0) / dy) AS INTEGER) AS prow, CAST(floor(({DEFAULT_POINT[0]!r} - x0) / dx) AS INTEGER) AS pcol
+       FROM tiles),
+first AS (SELECT huc8, arg_min(tile_id, tile_id) AS tile_id, arg_min(prow, tile_id) AS prow, arg_min(pcol, tile_id) AS pcol
+          FROM tl WHERE prow BETWEEN 0 AND (SELECT nrows FROM tiles t WHERE t.tile_id = tl.tile_id) - 1
+                    AND pcol BETWEEN 0 AND (SELECT ncols FROM tiles t WHERE t.tile_id = tl.tile_id) - 1 GROUP BY huc8),
+catch AS (SELECT f.huc8, h.hydro_id FROM first f JOIN hand_cells h ON h.tile_id = f.tile_id AND h.row = f.prow
+          AND h.col = f.pcol AND h.branch_id = '0' WHERE h.hydro_id <> '0')
+SELECT m.tile_id, m.row, m.col, m.flooded FROM fmap m JOIN tl ON tl.tile_id = m.tile_id
+JOIN hand_cells h ON h.tile_id = m.tile_id AND h.row = m.row AND h.col = m.col AND h.branch_id = '0'
+JOIN catch c ON c.huc8 = tl.huc8 AND c.hydro_id = h.hydro_id
 """

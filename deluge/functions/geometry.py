@@ -84,7 +84,7 @@ def ring_area_sqkm(pts_lonlat: Column) -> Column:
 def ring_is_valid(pts: Column) -> Column:
     """Non-null, closed, at least four points, every coordinate within lon +-180 and lat +-90."""
     n = F.size(pts)
-    first, last = F.element_at(pts, 1), F.element_at(pts, -1)
+    first, last = F.try_element_at(pts, F.lit(1)), F.try_element_at(pts, F.lit(-1))
     coords_ok = F.forall(pts, lambda p: F.coalesce(valid_lonlat(p["x"], p["y"]), F.lit(False)))
     return F.coalesce(pts.isNotNull() & (n >= 4) & (first["x"] == last["x"]) & (first["y"] == last["y"])
                       & coords_ok, F.lit(False))

@@ -201,3 +201,83 @@ SELECT m.tile_id, m.row, m.col, m.flooded FROM fmap m JOIN tl ON tl.tile_id = m.
 JOIN hand_cells h ON h.tile_id = m.tile_id AND h.row = m.row AND h.col = m.col AND h.branch_id = '0'
 JOIN catch c ON c.huc8 = tl.huc8 AND c.hydro_id = h.hydro_id
 """
+
+
+def evaluate_all_events(spark: SparkSession, root: str, tier: str | None = None) -> DataFrame:
+    """Contingency per tile for every (watershed, event) the benchmark catalogue lists, in one run.
+
+    Events come from the catalogue (a day, or the top of an hour); results
+    are stored per watershed and event, and events already stored are not
+    evaluated again.
+    """
+    from deluge.operators import catalog as K
+    req = K.event_requests(K.normalize(table(spark, root, "catalog_records")), tier)
+    asked = S.parsed_requests(req).where("kind <> 'invalid'").select("huc8", "event_label").distinct()
+    fm = flood_maps(spark, root, req)
+    ev = G.evaluate(fm, table(spark, root, "layer_cells"), ["huc8", "event_label", "tile_id"])
+    stored = append_missing(spark, ev, output_dir(spark, root, "evaluations"), ["huc8", "event_label"],
+                            ["huc8", "event_label"])
+    return stored.join(asked, ["huc8", "event_label"], "left_semi").select(*ev.columns)
+
+
+# Watershed and study area used by the clip decision when none are given.
+DEFAULT_CLIP = ("07010205", "sa-010")
+
+
+def clip_all_or_none(spark: SparkSession, root: str, huc8: str = DEFAULT_CLIP[0],
+                     area_id: str = DEFAULT_CLIP[1]) -> DataFrame:
+    """Per tile of a watershed: whether its box overlaps the study area's box, and whether all do.
+
+    Overlap needs positive width and height.  The area's box is four numbers
+    (one aggregate row); the all-or-none flag is a ``min`` over the tiles of
+    the one watershed, which is a handful of tile rows.
+    """
+    from pyspark.sql import Window
+    pts = table(spark, root, "study_areas").where(F.col("area_id") == area_id).select(F.explode("pts").alias("p"))
+    b = pts.agg(F.min("p.x"), F.max("p.x"), F.min("p.y"), F.max("p.y")).first()
+    t = G.tile_extent(table(spark, root, "tiles")).where(F.col("huc8") == huc8.strip().zfill(8))
+    if b[0] is None:
+        ov = F.lit(False)
+    else:
+        ov = ((F.least(F.col("xmax"), F.lit(b[1])) > F.greatest(F.col("xmin"), F.lit(b[0])))
+              & (F.least(F.col("ymax"), F.lit(b[3])) > F.greatest(F.col("ymin"), F.lit(b[2]))))
+    rows = t.select("huc8", "tile_id", F.coalesce(ov, F.lit(False)).alias("overlaps"))
+    allok = F.min(F.col("overlaps").cast("int")).over(Window.partitionBy("huc8")) == 1
+    return rows.select("tile_id", "overlaps", allok.alias("clipped"))
+
+
+def stack_availability(spark: SparkSession, root: str, requests=None) -> DataFrame:
+    """Per tile of the mapped watersheds: static layers with data, and whether a feature stack can be built."""
+    from deluge.sources.schemas import STATIC_LAYERS
+    fm = flood_maps(spark, root, requests)
+    mapped = fm.select("huc8").distinct()
+    tiles = G.tile_extent(table(spark, root, "tiles")).select("tile_id", "huc8").join(mapped, "huc8", "left_semi")
+    layers = (table(spark, root, "layer_cells").groupBy("tile_id")
+              .agg(*[F.max(F.col(c).isNotNull().cast("int")).alias(c) for c in STATIC_LAYERS]))
+    present = sum(F.coalesce(F.col(c), F.lit(0)) for c in STATIC_LAYERS).cast("int")
+    has_map = fm.select("tile_id").distinct().withColumn("m", F.lit(True))
+    return (tiles.join(layers, "tile_id", "left").join(has_map, "tile_id", "left")
+            .select("tile_id", present.alias("layers_present"),
+                    ((present == len(STATIC_LAYERS)) & F.coalesce(F.col("m"), F.lit(False))).alias("available")))
+
+
+CLIP_ALL_OR_NONE_SQL = f"""
+WITH a AS (SELECT min(p.x) AS axmin, max(p.x) AS axmax, min(p.y) AS aymin, max(p.y) AS aymax
+           FROM (SELECT unnest(pts) AS p FROM study_areas WHERE area_id = '{DEFAULT_CLIP[1]}')),
+t AS (SELECT tile_id, least(x0, x0 + ncols * dx) AS xmin, greatest(x0, x0 + ncols * dx) AS xmax,
+             least(y0, y0 + nrows * dy) AS ymin, greatest(y0, y0 + nrows * dy) AS ymax
+      FROM tiles WHERE lpad(trim(huc8), 8, '0') = '{DEFAULT_CLIP[0]}'),
+o AS (SELECT tile_id, coalesce(least(xmax, axmax) > greatest(xmin, axmin) AND least(ymax, aymax) > greatest(ymin, aymin), false) AS "overlaps"
+      FROM t, a)
+SELECT tile_id, "overlaps", (SELECT bool_and("overlaps") FROM o) AS clipped FROM o
+"""
+
+STACK_AVAILABILITY_SQL = "WITH " + INUNDATE_CTES + """,
+mh AS (SELECT DISTINCT lpad(trim(t.huc8), 8, '0') AS huc8 FROM fmap m JOIN tiles t ON t.tile_id = m.tile_id),
+lp AS (SELECT tile_id, CAST((max(curve_number) IS NOT NULL)::INT + (max(elevation) IS NOT NULL)::INT + (max(flow_acc) IS NOT NULL)::INT
+          + (max(lulc) IS NOT NULL)::INT + (max(slope) IS NOT NULL)::INT + (max(soil_moisture) IS NOT NULL)::INT
+          + (max(twi) IS NOT NULL)::INT AS INTEGER) AS n FROM layer_cells GROUP BY tile_id)
+SELECT t.tile_id, coalesce(lp.n, 0) AS layers_present,
+       coalesce(lp.n, 0) = 7 AND t.tile_id IN (SELECT tile_id FROM fmap) AS available
+FROM tiles t LEFT JOIN lp ON lp.tile_id = t.tile_id WHERE lpad(trim(t.huc8), 8, '0') IN (SELECT huc8 FROM mh)
+"""

@@ -36,6 +36,24 @@ def _norm(v, digits: int):
     return v
 
 
+def _coarse(row: tuple) -> tuple:
+    return tuple(("f", round(v, 3)) if isinstance(v, float) else ("v", repr(v)) for v in row)
+
+
+def _close(a: list[tuple], b: list[tuple], tol: float) -> bool:
+    """Rows equal after sorting, floats within ``tol``: for values that round differently at the last digit."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(sorted(a, key=_coarse), sorted(b, key=_coarse)):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=tol, abs_tol=tol):
+                    return False
+            elif u != v:
+                return False
+    return True
+
+
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     import duckdb
     con = duckdb.connect()
@@ -57,6 +75,8 @@ def compare(df, root: str, sql: str, digits: int = 6) -> tuple[bool, str]:
     want = Counter(tuple(_norm(v, digits) for v in r) for r in orows)
     if got == want:
         return True, f"{sum(got.values())} rows match"
+    if _close(list(got.elements()), list(want.elements()), 2 * 10.0 ** -digits):
+        return True, f"{sum(got.values())} rows match within {2 * 10.0 ** -digits:g}"
     extra = list((got - want).elements())[:5]
     missing = list((want - got).elements())[:5]
     return False, (f"spark {sum(got.values())} rows, sql {sum(want.values())} rows; "

@@ -154,3 +154,59 @@ def regrid_nearest(fmap: DataFrame, tiles: DataFrame, x0: float, y0: float, dx:
                      & (F.floor((ty - F.col("sy0")) / F.col("sdy")) == F.col("row")))
     best = hit.groupBy("trow", "tcol").agg(F.min(F.struct("tile_id", "flooded")).alias("b"))
     return best.select(F.col("trow").alias("row"), F.col("tcol").alias("col"), F.col("b.flooded").alias("flooded"))
+
+
+def regrid_bilinear(cells: DataFrame, tiles: DataFrame, targets: DataFrame, value: str) -> DataFrame:
+    """Cell values resampled onto target grids by bilinear interpolation.
+
+    ``targets`` pairs each source tile with a target grid: (tile_id, grid_id,
+    gx0, gy0, gdx, gdy, gnrows, gncols).  A target cell takes the four source
+    cells around its centre (in source cell-centre coordinates u, v), each
+    weighted (1 - |u - col|)(1 - |v - row|); missing or null source cells
+    drop out and the remaining weights are renormalised.  A target centre
+    outside the source tile gets nothing from it, and where several source
+    tiles cover a target cell the smallest tile_id wins.
+
+    Work runs from the source side: each source cell lists the bounded range
+    of target cells within one source cell of its centre, so no target-by-
+    source product is formed.
+    """
+    g = tiles.select("tile_id", F.col("x0").alias("sx0"), F.col("y0").alias("sy0"), F.col("dx").alias("sdx"),
+                     F.col("dy").alias("sdy"), F.col("nrows").alias("snrows"), F.col("ncols").alias("sncols"))
+    src = (cells.where(F.col(value).isNotNull()).select("tile_id", "row", "col", F.col(value).alias("v"))
+           .join(g, "tile_id").join(targets, "tile_id"))
+
+    def span(lo_edge, hi_edge, t0, td, n):
+        a, b = (lo_edge - t0) / td - 0.5, (hi_edge - t0) / td - 0.5
+        lo = F.greatest(F.floor(F.least(a, b)), F.lit(0)).cast("int")
+        hi = F.least(F.ceil(F.greatest(a, b)), n - 1).cast("int")
+        return lo, hi
+
+    c = F.col
+    c_lo, c_hi = span(c("sx0") + (c("col") - 0.5) * c("sdx"), c("sx0") + (c("col") + 1.5) * c("sdx"),
+                      c("gx0"), c("gdx"), c("gncols"))
+    r_lo, r_hi = span(c("sy0") + (c("row") - 0.5) * c("sdy"), c("sy0") + (c("row") + 1.5) * c("sdy"),
+                      c("gy0"), c("gdy"), c("gnrows"))
+    cand = (src.where((c_lo <= c_hi) & (r_lo <= r_hi))
+            .withColumn("tcol", F.explode(F.sequence(c_lo, c_hi)))
+            .withColumn("trow", F.explode(F.sequence(r_lo, r_hi))))
+    tx = c("gx0") + (c("tcol") + 0.5) * c("gdx")
+    ty = c("gy0") + (c("trow") + 0.5) * c("gdy")
+    px, py = (tx - c("sx0")) / c("sdx"), (ty - c("sy0")) / c("sdy")
+    w = (F.greatest(1 - F.abs(px - 0.5 - c("col")), F.lit(0.0))
+         * F.greatest(1 - F.abs(py - 0.5 - c("row")), F.lit(0.0)))
+    inside = (px >= 0) & (px < c("sncols")) & (py >= 0) & (py < c("snrows"))
+    hit = cand.withColumn("w", w).where(inside & (F.col("w") > 0))
+    per_tile = (hit.groupBy("grid_id", "trow", "tcol", "tile_id")
+                .agg((F.sum(c("w") * c("v")) / F.sum("w")).alias("v")))
+    best = per_tile.groupBy("grid_id", "trow", "tcol").agg(F.min(F.struct("tile_id", "v")).alias("b"))
+    return best.select("grid_id", F.col("trow").alias("row"), F.col("tcol").alias("col"),
+                       F.col("b.v").alias(value))
+
+
+def refined_grids(tiles: DataFrame, factor: int) -> DataFrame:
+    """Each tile paired with its own box on a grid ``factor`` times finer (grid_id = tile_id)."""
+    return tiles.select("tile_id", F.col("tile_id").alias("grid_id"), F.col("x0").alias("gx0"),
+                        F.col("y0").alias("gy0"), (F.col("dx") / factor).alias("gdx"),
+                        (F.col("dy") / factor).alias("gdy"), (F.col("nrows") * factor).alias("gnrows"),
+                        (F.col("ncols") * factor).alias("gncols"))

@@ -281,3 +281,78 @@ SELECT t.tile_id, coalesce(lp.n, 0) AS layers_present,
        coalesce(lp.n, 0) = 7 AND t.tile_id IN (SELECT tile_id FROM fmap) AS available
 FROM tiles t LEFT JOIN lp ON lp.tile_id = t.tile_id WHERE lpad(trim(t.huc8), 8, '0') IN (SELECT huc8 FROM mh)
 """
+
+
+# Requests used by the map pick when none are given: the event day and an hour of it.
+DEFAULT_PICK_REQUESTS = ["2016-10-08", "2016-10-08 15:00:00"]
+
+
+def map_name(huc8, event_label):
+    """Name of a stored flood map: NWM_<event label>_<huc8>_inundation."""
+    return F.concat(F.lit("NWM_"), event_label, F.lit("_"), huc8, F.lit("_inundation"))
+
+
+def stored_maps(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored flood map: (huc8, event_label, map_name, written_at), from the files' own metadata."""
+    from deluge.session import path_exists
+    path = output_dir(spark, root, "flood_maps")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "huc8 string, event_label string, map_name string, written_at timestamp")
+    schema = "huc8 string, event_label string, tile_id string, row int, col int, flooded int, depth_m double"
+    files = spark.read.schema(schema).parquet(path).select(
+        "huc8", "event_label", F.col("_metadata.file_modification_time").alias("t"))
+    g = files.groupBy("huc8", "event_label").agg(F.max("t").alias("written_at"))
+    return g.select("huc8", "event_label", map_name(F.col("huc8"), F.col("event_label")).alias("map_name"),
+                    "written_at")
+
+
+def newest_map(spark: SparkSession, root: str, requests=None) -> DataFrame:
+    """Per (watershed, request): the stored map to evaluate.
+
+    Maps missing for the requests are made and stored first.  An instant
+    takes the map of that instant; a day takes the first map by name among
+    the maps of that day (an hourly map of the day sorts before the day map).
+    Where one map was written more than once, the newest write wins.
+    """
+    from deluge.plans.common import requests_for, watershed_codes
+    req = requests if requests is not None else requests_for(watershed_codes(spark, root), DEFAULT_PICK_REQUESTS)
+    req = map_requests(spark, root, req)
+    flood_maps(spark, root, req)
+    asked = (S.parsed_requests(req).where("kind <> 'invalid'")
+             .select("huc8", "request", "kind", F.col("event_label").alias("asked"),
+                     F.substring("event_label", 1, 8).alias("ymd")).distinct())
+    cand = stored_maps(spark, root).withColumn("ymd", F.substring("event_label", 1, 8))
+    j = asked.join(cand, ["huc8", "ymd"])
+    j = j.where((F.col("kind") == "date") | (F.col("event_label") == F.col("asked")))
+    order = F.when(F.col("kind") == "date", F.struct("map_name", F.lit(0).cast("long").alias("age"))).otherwise(
+        F.struct(F.lit("").alias("map_name"), (-F.unix_micros("written_at")).alias("age")))
+    best = j.groupBy("huc8", "request").agg(F.min(F.struct(order.alias("o"), "event_label", "map_name",
+                                                           "written_at")).alias("b"))
+    return best.select("huc8", "request", "b.event_label", "b.map_name", "b.written_at")
+
+
+def evaluation_inputs(spark: SparkSession, root: str, mosaic: bool = True, tier: str | None = None) -> DataFrame:
+    """For every benchmark record with an event day: its watersheds, event and flood maps.
+
+    Mosaicked (default): one grid per record, the watersheds' maps merged
+    with the first tile winning on overlaps (ix, iy, flooded, source_tile).
+    Otherwise one map per watershed (huc8, tile_id, row, col, flooded).
+    Records described only by a range or a return period have no day and
+    are not mapped here.
+    """
+    from deluge.functions import catalog as C
+    from deluge.operators import catalog as K
+    recs = K.normalize(table(spark, root, "catalog_records")).where(F.col("record_day").isNotNull())
+    if tier is not None:
+        recs = recs.where(C.tier_key(F.col("tier")) == C.tier_key(F.lit(tier)))
+    d = F.date_format(F.col("record_day"), "yyyy-MM-dd")
+    text = F.when(F.col("record_hour").isNull(), d).otherwise(
+        F.concat(d, F.lit(" "), F.lpad(F.col("record_hour").cast("string"), 2, "0"), F.lit(":00:00")))
+    per = K.per_watershed(recs).select("file_name", "huc8", text.alias("request")).distinct()
+    linked = (S.parsed_requests(per).where("kind <> 'invalid'")
+              .select("file_name", "huc8", "request", "event_label").distinct())
+    fm = flood_maps(spark, root, linked.select("huc8", "request").distinct())
+    cells = linked.select("file_name", "huc8", "event_label").distinct().join(fm, ["huc8", "event_label"])
+    if not mosaic:
+        return cells.select("file_name", "huc8", "event_label", "tile_id", "row", "col", "flooded")
+    return G.mosaic_first(cells, table(spark, root, "tiles"), ["file_name", "event_label"])

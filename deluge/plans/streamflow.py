@@ -496,3 +496,14 @@ SELECT lpad(trim(huc8), 8, '0') AS huc8, area_sqkm,
   round(sum(area_sqkm) OVER (ORDER BY area_sqkm, lpad(trim(huc8), 8, '0') ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS cumulative_sqkm
 FROM watersheds WHERE area_sqkm IS NOT NULL
 """
+
+
+SNAPSHOT_FILES_SQL = f"""
+WITH retro AS ({RETROSPECTIVE_SNAPSHOTS_SQL}),
+gauge AS ({GAUGE_SNAPSHOTS_SQL}),
+rr AS ({RANGE_REDUCE_SNAPSHOTS_SQL}),
+s AS (SELECT source, event_label, huc8 FROM retro UNION ALL SELECT source, event_label, huc8 FROM gauge
+      UNION ALL SELECT 'NWM' AS source, event_label, huc8 FROM rr)
+SELECT source || '_' || event_label || '_' || huc8 || '.csv' AS file_name, source, event_label, huc8, count(*) AS rows
+FROM s GROUP BY source, event_label, huc8
+"""

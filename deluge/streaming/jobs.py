@@ -31,9 +31,24 @@ from deluge.sources.tables import table_path
 LATE_AFTER_SECONDS = 24 * 3600
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def _stream(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+    """A file stream over a table folder, or over the one file when the table is a single file.
+
+    A single file is streamed from its folder with a name filter, since file
+    streams watch folders.
+    """
+    r = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if _is_file(spark, path):
+        folder, base = path.rstrip("/").rsplit("/", 1)
+        return r.option("pathGlobFilter", base).parquet(folder)
+    return r.parquet(path)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deluge.operators import clip as CL
 from deluge.operators import raster as G
@@ -17,9 +18,13 @@ from deluge.operators import series as S
 from deluge.plans.curves import STAGED_SEGMENTS_CTES, map_requests, staged_segments
 from deluge.plans.common import table
 from deluge.session import output_dir
-from deluge.sources.tables import append_missing
+from deluge.sources.tables import append_missing, written_keys
 
 MAP_COLUMNS = ["huc8", "event_label", "tile_id", "row", "col", "flooded", "depth_m"]
+MAP_SCHEMA = T.StructType([T.StructField("huc8", T.StringType()), T.StructField("event_label", T.StringType()),
+                           T.StructField("tile_id", T.StringType()), T.StructField("row", T.IntegerType()),
+                           T.StructField("col", T.IntegerType()), T.StructField("flooded", T.IntegerType()),
+                           T.StructField("depth_m", T.DoubleType())])
 
 
 def flood_maps(spark: SparkSession, root: str, requests=None, write: bool = True) -> DataFrame:
@@ -29,14 +34,28 @@ def flood_maps(spark: SparkSession, root: str, requests=None, write: bool = True
     not recomputed.
     """
     req = map_requests(spark, root, requests)
-    maps = S.parsed_requests(req).where("kind <> 'invalid'").select("huc8", "event_label").distinct()
+    parsed = S.parsed_requests(req).where("kind <> 'invalid'")
+    maps = parsed.select("huc8", "event_label").distinct()
+    path = output_dir(spark, root, "flood_maps")
+    done_path = output_dir(spark, root, "flood_map_keys")
+    key_schema = T.StructType(MAP_SCHEMA.fields[:2])
+    # Keys of every map computed so far, also of maps without cells (watersheds without tiles).
+    stored_keys = written_keys(spark, done_path, key_schema, ["huc8", "event_label"]) if write else None
+    if stored_keys is not None:
+        # Only maps not stored yet are computed: the requests are cut before the inundation runs.
+        req = parsed.join(stored_keys, ["huc8", "event_label"], "left_anti").select("huc8", "request")
+        maps = maps.join(stored_keys, ["huc8", "event_label"], "left_anti")
+    asked = parsed.select("huc8", "event_label").distinct()
+    if stored_keys is not None and maps.isEmpty():
+        stored = spark.read.schema(MAP_SCHEMA).parquet(path)
+        return stored.join(asked, ["huc8", "event_label"], "left_semi").select(*MAP_COLUMNS)
     stages = staged_segments(spark, root, req)
     fm = G.inundate(table(spark, root, "hand_cells"), table(spark, root, "tiles"), maps, stages)
     if not write:
         return fm
-    stored = append_missing(spark, fm, output_dir(spark, root, "flood_maps"), ["huc8", "event_label"],
-                            ["huc8", "event_label", "tile_id"])
-    return stored.join(maps, ["huc8", "event_label"], "left_semi").select(*MAP_COLUMNS)
+    stored = append_missing(spark, fm, path, ["huc8", "event_label"], ["huc8", "event_label", "tile_id"])
+    maps.write.mode("append").parquet(done_path)
+    return stored.join(asked, ["huc8", "event_label"], "left_semi").select(*MAP_COLUMNS)
 
 
 def inundate(spark: SparkSession, root: str, requests=None) -> DataFrame:
@@ -298,8 +317,7 @@ def stored_maps(spark: SparkSession, root: str) -> DataFrame:
     path = output_dir(spark, root, "flood_maps")
     if not path_exists(spark, path):
         return spark.createDataFrame([], "huc8 string, event_label string, map_name string, written_at timestamp")
-    schema = "huc8 string, event_label string, tile_id string, row int, col int, flooded int, depth_m double"
-    files = spark.read.schema(schema).parquet(path).select(
+    files = spark.read.schema(MAP_SCHEMA).parquet(path).select(
         "huc8", "event_label", F.col("_metadata.file_modification_time").alias("t"))
     g = files.groupBy("huc8", "event_label").agg(F.max("t").alias("written_at"))
     return g.select("huc8", "event_label", map_name(F.col("huc8"), F.col("event_label")).alias("map_name"),

@@ -150,15 +150,19 @@ def context_predictions(scored: DataFrame, m: int, radius: int = CONTEXT_RADIUS)
 
 
 def enhance_map(spark: SparkSession, root: str, requests=None, m: int = DEFAULT_WINDOW,
-                threshold: float = DEFAULT_THRESHOLD, radius: int = CONTEXT_RADIUS) -> DataFrame:
+                threshold: float = DEFAULT_THRESHOLD, radius: int = CONTEXT_RADIUS, scorer=None) -> DataFrame:
     """The low-fidelity flood map refined by the learnt model over overlapping windows.
 
     Score cells, add window context, blend the windows centre-weighted,
-    threshold, and remove permanent water.
+    threshold, and remove permanent water.  ``scorer`` maps the feature
+    stack to (tile_id, row, col, score) with scores in [0, 1]; by default
+    the flood surrogate saved for these tables (trained first if needed).
     """
     stack = prepare_features(spark, root, requests)
-    model = trained_model(spark, root, requests)
-    scored = M.score(model, stack).select("tile_id", "row", "col", "score")
+    if scorer is None:
+        model = trained_model(spark, root, requests)
+        scorer = lambda df: M.score(model, df)
+    scored = scorer(stack).select("tile_id", "row", "col", "score")
     blended = P.blend(context_predictions(scored, m, radius), m, threshold)
     out = _dry_on_water(blended.drop("flooded"), _water(spark, root), threshold)
     return out.select("tile_id", "row", "col", "score", "flooded")

@@ -182,3 +182,16 @@ def test_enhance_jobs_on_tables(spark, small):
     bench = cells.select("tile_id", "row", "col", F.coalesce("benchmark", F.lit(0)).alias("b"))
     assert blended.join(bench, ["tile_id", "row", "col"]).where(F.col("flooded") != F.col("b")).count() == 0
     assert blended.count() == cells.count()
+
+
+def test_enhance_map_takes_any_scorer(spark, small):
+    feats = enhance.prepare_features(spark, small)
+    out = enhance.enhance_map(spark, small, scorer=lambda df: df.withColumn("score", F.col("low_fidelity")))
+    lf = feats.select("tile_id", "row", "col", "low_fidelity")
+    water = spark.read.parquet(small + "/layer_cells.parquet").where("water = 1").select(
+        "tile_id", "row", "col", F.lit(1).alias("w"))
+    j = out.join(lf, ["tile_id", "row", "col"]).join(water, ["tile_id", "row", "col"], "left")
+    assert j.count() == feats.count()
+    # water cells are never flooded and blended scores stay within [0, 1]
+    assert j.where("w = 1 AND flooded = 1").count() == 0
+    assert j.where("score < 0 OR score > 1").count() == 0

@@ -108,16 +108,21 @@ def minus_water(fmap: DataFrame, layer_cells: DataFrame) -> DataFrame:
     return j.select("tile_id", "row", "col", F.when(keep, 1).otherwise(0).alias("flooded"))
 
 
-def mosaic_first(fmap: DataFrame, tiles: DataFrame, group: list[str]) -> DataFrame:
+def mosaic_first(fmap: DataFrame, tiles: DataFrame, group: list[str], used: DataFrame | None = None) -> DataFrame:
     """One value per lattice position of each watershed: the smallest tile_id's valid value wins.
 
     Positions count from the watershed's least x0 and greatest y0 among the
     map's tiles.  The origin is a per-watershed aggregate joined back, and
     the pick is a partial-aggregating ``min`` over (tile_id, value).
+    ``used`` optionally gives the (group, tile_id) pairs with valid cells
+    when the caller knows them more cheaply than a pass over the cells.
     """
     g = tiles.select("tile_id", "x0", "y0", "dx", "dy")
     cells = fmap.where(F.col("flooded").isNotNull()).join(g, "tile_id")
-    used = cells.select(*group, "tile_id", "x0", "y0").distinct()
+    if used is None:
+        used = cells.select(*group, "tile_id", "x0", "y0").distinct()
+    else:
+        used = used.select(*group, "tile_id").distinct().join(g.select("tile_id", "x0", "y0"), "tile_id")
     origin = used.groupBy(*group).agg(F.min("x0").alias("ox0"), F.max("y0").alias("oy0"))
     pos = cells.join(origin, group).select(
         *group, (F.round((F.col("x0") - F.col("ox0")) / F.col("dx")).cast("int") + F.col("col")).alias("ix"),

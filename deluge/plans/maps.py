@@ -17,7 +17,7 @@ from deluge.operators import raster as G
 from deluge.operators import series as S
 from deluge.plans.curves import STAGED_SEGMENTS_CTES, map_requests, staged_segments
 from deluge.plans.common import table
-from deluge.session import output_dir
+from deluge.session import output_dir, shared_dir
 from deluge.sources.tables import append_missing, written_keys
 
 MAP_COLUMNS = ["huc8", "event_label", "tile_id", "row", "col", "flooded", "depth_m"]
@@ -369,8 +369,16 @@ def evaluation_inputs(spark: SparkSession, root: str, mosaic: bool = True, tier:
     per = K.per_watershed(recs).select("file_name", "huc8", text.alias("request")).distinct()
     linked = (S.parsed_requests(per).where("kind <> 'invalid'")
               .select("file_name", "huc8", "request", "event_label").distinct())
+    # One row per record and watershed: small, and read by several branches below, so it is written
+    # once to the shared checkpoint folder instead of re-deriving the catalogue in every branch.
+    shared_dir(spark)
+    linked = linked.checkpoint()
     fm = flood_maps(spark, root, linked.select("huc8", "request").distinct())
     cells = linked.select("file_name", "huc8", "event_label").distinct().join(fm, ["huc8", "event_label"])
     if not mosaic:
         return cells.select("file_name", "huc8", "event_label", "tile_id", "row", "col", "flooded")
-    return G.mosaic_first(cells, table(spark, root, "tiles"), ["file_name", "event_label"])
+    # Each record's lattice origin comes from its (record, tile) pairs, found from the stored maps' tiles
+    # (one row per map tile, not per record cell), so the record cells are read once, by the mosaic itself.
+    map_tiles = fm.where(F.col("flooded").isNotNull()).select("huc8", "event_label", "tile_id").distinct()
+    used = linked.select("file_name", "huc8", "event_label").distinct().join(map_tiles, ["huc8", "event_label"])
+    return G.mosaic_first(cells, table(spark, root, "tiles"), ["file_name", "event_label"], used)

@@ -98,10 +98,11 @@ def ingest(forecasts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def cycle_completeness(forecasts: DataFrame) -> DataFrame:
     """Per (forecast_range, cycle_time): expected leads present and completeness.
 
-    Rows are reduced to distinct (range, cycle, lead) first, so the count is
-    over lead files, not over reaches.
+    Rows are reduced to distinct file paths first (a map-side partial
+    aggregation), so paths are parsed once per file rather than once per
+    reach row, and the count is over lead files, not over reaches.
     """
-    leads = (parse_path(forecasts.select("file_path")).where(F.col("parsed"))
+    leads = (parse_path(forecasts.select("file_path").distinct()).where(F.col("parsed"))
              .select("forecast_range", "cycle_time", "lead_hour").distinct())
     agg = leads.groupBy("forecast_range", "cycle_time").agg(
         F.count_if(is_expected_lead(F.col("forecast_range"), F.col("lead_hour"))).cast("int").alias("leads_present"))

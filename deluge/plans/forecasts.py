@@ -137,13 +137,17 @@ def forecast_snapshots(spark: SparkSession, root: str, codes=None, forecast_rang
     fc = table(spark, root, "forecasts")
     req = spark.createDataFrame([(rng, date, int(hour))], "forecast_range string, date string, hour int")
     chosen = FC.latest_complete_cycle(FC.cycle_completeness(fc), req)
-    pick = chosen.select(F.col("chosen_cycle").alias("cycle_time")).where(F.col("cycle_time").isNotNull())
-    if pick.first() is None:
+    # One request gives at most one chosen cycle: a single value, taken to the driver once and used as a
+    # literal filter, so the completeness aggregation over all forecast rows runs once.
+    first = chosen.select("chosen_cycle").where(F.col("chosen_cycle").isNotNull()).first()
+    if first is None:
         log.warning("no complete %s cycle at or before %s %02d:00 within the look-back", rng, date, int(hour))
+        this_cycle = F.lit(False)
+    else:
+        this_cycle = F.col("cycle_time") == F.lit(first["chosen_cycle"])
     rows = (FC.parse_path(fc).where(F.col("parsed") & (F.col("forecast_range") == rng) & (F.col("streamflow") >= 0)
-                                    & FC.is_expected_lead(F.col("forecast_range"), F.col("lead_hour")))
-            .select("file_path", "feature_id", "streamflow", "cycle_time", "lead_hour").distinct()
-            .join(F.broadcast(pick), "cycle_time"))
+                                    & FC.is_expected_lead(F.col("forecast_range"), F.col("lead_hour")) & this_cycle)
+            .select("file_path", "feature_id", "streamflow", "cycle_time", "lead_hour").distinct())
     if codes is None:
         codes = watershed_codes(spark, root)
     elif isinstance(codes, list):

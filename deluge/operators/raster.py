@@ -40,15 +40,14 @@ def cell_of_point(x: Column, y: Column, x0: Column, y0: Column, dx: Column, dy:
     return F.floor((y - y0) / dy).cast("int"), F.floor((x - x0) / dx).cast("int")
 
 
-def locate_points(points: DataFrame, tiles: DataFrame, x: str, y: str, key: list[str],
-                  same_huc: bool = True) -> DataFrame:
+def locate_points(points: DataFrame, tiles: DataFrame, x: str, y: str, key: list[str]) -> DataFrame:
     """The first tile (by tile_id) whose grid contains each point, with (row, col).
 
-    Candidate tiles come from an equi-join on the watershed (``same_huc``),
-    then the box test; the first tile is a ``min`` over (tile_id, row, col).
+    Candidate tiles come from an equi-join on the watershed, then the box
+    test; the first tile is a ``min`` over (tile_id, row, col).
     """
     ext = tile_extent(tiles)
-    cand = points.join(ext, "huc8") if same_huc else points.join(F.broadcast(ext))
+    cand = points.join(ext, "huc8")
     r, c = cell_of_point(F.col(x), F.col(y), F.col("x0"), F.col("y0"), F.col("dx"), F.col("dy"))
     cand = cand.withColumn("row", r).withColumn("col", c).where(
         (F.col("col") >= 0) & (F.col("col") < F.col("ncols")) & (F.col("row") >= 0) & (F.col("row") < F.col("nrows")))

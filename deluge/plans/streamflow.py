@@ -233,7 +233,7 @@ def event_window(spark: SparkSession, root: str, requests=None, now: str = DEFAU
     flows = table(spark, root, "flows").select(S.pad_huc(F.col("huc8")).alias("huc8"), "value_time")
     # Pre-aggregate the series to (watershed, time) counts before matching windows.
     per_time = flows.groupBy("huc8", "value_time").agg(F.count(F.lit(1)).alias("c"))
-    hits = (per_time.join(F.broadcast(win.where(F.col("window_start").isNotNull())), "huc8")
+    hits = (per_time.join(win.where(F.col("window_start").isNotNull()), "huc8")
             .where(F.col("value_time").between(F.col("window_start"), F.col("window_end")))
             .groupBy("huc8", "request").agg(F.sum("c").alias("rows")))
     return (win.join(hits, ["huc8", "request"], "left")
@@ -462,6 +462,7 @@ def snapshot_files(spark: SparkSession, root: str, requests=None) -> DataFrame:
     allsnap = retro.unionByName(gauge).unionByName(rr.select(*SNAPSHOT_COLUMNS))
     path = output_dir(spark, root, "snapshot_files")
     from deluge.session import path_exists
+    from deluge.sources.tables import clustered
     keys = ["source", "event_label", "huc8"]
     if path_exists(spark, path):
         existing = (spark.read.schema("feature_id bigint, discharge double, source string, event_label string, "
@@ -469,7 +470,7 @@ def snapshot_files(spark: SparkSession, root: str, requests=None) -> DataFrame:
         fresh = allsnap.join(existing, keys, "left_anti")
     else:
         fresh = allsnap
-    fresh.select("feature_id", "discharge", *keys).write.mode("append").partitionBy(*keys) \
+    clustered(fresh.select("feature_id", "discharge", *keys), keys).write.mode("append").partitionBy(*keys) \
         .option("header", True).csv(path)
     counts = allsnap.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     return counts.select(F.concat_ws("_", "source", "event_label", "huc8").alias("f"), *keys, "rows") \

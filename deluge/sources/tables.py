@@ -57,6 +57,20 @@ def written_keys(spark: SparkSession, path: str, schema: T.StructType, keys: lis
     return spark.read.schema(schema).parquet(path).select(*keys).distinct()
 
 
+def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Gather rows of one output partition into few tasks before a partitioned write.
+
+    Without it every task writes a file into every partition folder it
+    holds rows of (tasks x folders small files).  The rebalance hint
+    clusters by the partition columns, and adaptive execution splits a
+    partition value holding many rows over several tasks and merges small
+    ones, so a hot watershed does not land in a single task.
+    """
+    if not partition_by:
+        return df
+    return df.hint("rebalance", *partition_by)
+
+
 def append_missing(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                    partition_by: list[str]) -> DataFrame:
     """Append the rows of ``df`` whose keys are not yet stored, then read the stored table.
@@ -68,13 +82,13 @@ def append_missing(spark: SparkSession, df: DataFrame, path: str, keys: list[str
     schema = df.schema
     existing = written_keys(spark, path, schema, keys)
     fresh = df if existing is None else df.join(existing, keys, "left_anti")
-    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+    clustered(fresh, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
 def overwrite(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the whole table at ``path`` and read it back."""
-    w = df.write.mode("overwrite")
+    w = clustered(df, partition_by).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -25,7 +25,7 @@ from deluge.operators import forecast as FC
 from deluge.operators import series as S
 from deluge.session import output_dir, path_exists
 from deluge.sources.schemas import SCHEMAS
-from deluge.sources.tables import table_path
+from deluge.sources.tables import clustered, table_path
 
 # Rows whose ingest time is more than this many seconds after their value time are late.
 LATE_AFTER_SECONDS = 24 * 3600
@@ -118,8 +118,9 @@ def reduce_daily(spark: SparkSession, source: str, state: str, files_per_batch:
         (df.where("late").agg(F.count(F.lit(1)).alias("late_rows")).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{late_path}/batch_id={batch_id}"))
         good = S.good_rows(df.where(~F.col("late")))
-        (good.select("location_id", "value_time", "value", "ingest_time", F.to_date("value_time").alias("day"))
-         .write.mode("append").partitionBy("day").parquet(series_path))
+        day_rows = good.select("location_id", "value_time", "value", "ingest_time",
+                               F.to_date("value_time").alias("day"))
+        clustered(day_rows, ["day"]).write.mode("append").partitionBy("day").parquet(series_path)
 
     q = _stream(spark, source, "flows", files_per_batch).writeStream.foreachBatch(batch)
     return _run(q, f"{state}/checkpoint", available_now)

@@ -68,7 +68,11 @@ def inundate(hand_cells: DataFrame, tiles: DataFrame, maps: DataFrame, stages: D
     cells = hand_cells.join(tiles.select("tile_id", pad_huc(F.col("huc8")).alias("huc8")), "tile_id")
     cells = cells.join(maps.select("huc8", "event_label").distinct(), "huc8")
     st = stages.where(F.col("hydro_id") != "0").select("huc8", "event_label", "hydro_id", "stage")
-    j = cells.join(st, ["huc8", "event_label", "hydro_id"], "left")
+    # Cells of catchment '0' (outside every catchment) never take a stage; they skip the join, so that
+    # one large key does not gather in a single join task.
+    in_catchment = F.col("hydro_id") != "0"
+    j = (cells.where(in_catchment).join(st, ["huc8", "event_label", "hydro_id"], "left")
+         .unionByName(cells.where(~in_catchment).withColumn("stage", F.lit(None).cast("double"))))
     depth = F.col("stage") - F.col("hand_m")
     out = j.groupBy("huc8", "event_label", "tile_id", "row", "col").agg(F.max(depth).alias("d"))
     return out.select("huc8", "event_label", "tile_id", "row", "col",

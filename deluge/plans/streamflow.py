@@ -8,7 +8,7 @@ watershed (``partitionBy``), and skip snapshots that are already written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deluge.operators import series as S
@@ -480,15 +480,15 @@ def snapshot_files(spark: SparkSession, root: str, requests=None) -> DataFrame:
 def watershed_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Watersheds ordered by area with the running total of area, for sizing batch runs.
 
-    The table is one row per watershed (bounded by the fixed set of HUC8
-    codes), so a single ordered window over it is appropriate.
+    Positions and totals come from a bucketed prefix sum, so no task holds
+    the whole table.
     """
+    from deluge.operators.ordering import running_total
     ws = table(spark, root, "watersheds").where(F.col("area_sqkm").isNotNull()) \
         .select(S.pad_huc(F.col("huc8")).alias("huc8"), "area_sqkm")
-    w = Window.orderBy("area_sqkm", "huc8")
-    return ws.select("huc8", "area_sqkm", F.row_number().over(w).cast("int").alias("position"),
-                     F.round(F.sum("area_sqkm").over(w.rowsBetween(Window.unboundedPreceding, 0)), 2)
-                     .alias("cumulative_sqkm"))
+    ranked = running_total(ws, ["area_sqkm", "huc8"], "area_sqkm", "position", "cumulative_sqkm")
+    return ranked.select("huc8", "area_sqkm", F.col("position").cast("int").alias("position"),
+                         F.round("cumulative_sqkm", 2).alias("cumulative_sqkm"))
 
 
 WATERSHED_RUNNING_TOTALS_SQL = """

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLEND_EPS = 1e-8
 
@@ -110,3 +111,80 @@ def blend(predictions: DataFrame, m: int, threshold: float = 0.01, value: str =
     score = F.col("pw") / (F.col("w") + F.lit(BLEND_EPS))
     return g.select(*keys, score.alias("score"), (score > F.lit(threshold)).cast("int").alias("flooded"))
 
+
+
+def context_blend(scored: DataFrame, m: int, radius: int = 1, block: int = 256) -> DataFrame:
+    """Window context and centre-weighted blend of cell scores, one output score per cell.
+
+    For every prediction window ("cover" rule) holding a cell, the window's
+    prediction for it is the mean score of its (2r+1) x (2r+1) neighbourhood,
+    with neighbours outside the window (or without a cell) counting as 0,
+    as over a zero-padded patch.  The cell's score is the blend
+    sum(pred * w) / (sum(w) + 1e-8) over those windows, w the centre weight.
+    A null score counts as 0.
+
+    A neighbourhood crosses cell boundaries, so cells are grouped into
+    ``block`` x ``block`` squares of their tile, and every cell within
+    ``radius`` of a neighbouring square is also sent to that square (a halo
+    of about 4 r / block extra rows).  Each square is then worked on as a
+    dense numpy grid of at most (block + 2r)^2 values, whatever the size of
+    its tile or watershed.
+    """
+    import numpy as np
+    import pandas as pd
+
+    check_size(m)
+    if radius < 0 or block < 1:
+        raise ValueError("radius must be >= 0 and block >= 1")
+    s, rad, b = m // 2, int(radius), int(block)
+    k = float((2 * rad + 1) ** 2)
+    sigma2 = 2.0 * (m / 2.0) ** 2
+    out_schema = T.StructType([scored.schema["tile_id"], scored.schema["row"], scored.schema["col"],
+                               T.StructField("score", T.DoubleType())])
+
+    def squares(pos: str) -> Column:
+        return F.sequence(F.floor((F.col(pos) - rad) / b), F.floor((F.col(pos) + rad) / b))
+
+    spread = (scored.select("tile_id", "row", "col", "score", squares("row").alias("brs"), squares("col").alias("bcs"))
+              .select("tile_id", "row", "col", "score", F.explode("brs").alias("br"), "bcs")
+              .select("tile_id", "row", "col", "score", "br", F.explode("bcs").alias("bc")))
+
+    def one_square(pdf):
+        br, bc = int(pdf["br"].iat[0]), int(pdf["bc"].iat[0])
+        top, left = br * b - rad, bc * b - rad
+        row = pdf["row"].to_numpy(dtype=np.int64)
+        col = pdf["col"].to_numpy(dtype=np.int64)
+        grid = np.zeros((b + 2 * rad, b + 2 * rad))
+        grid[row - top, col - left] = pdf["score"].fillna(0.0).to_numpy(dtype=np.float64)
+        core = (row >= br * b) & (row < br * b + b) & (col >= bc * b) & (col < bc * b + b)
+        cells = np.unique(np.stack([row[core], col[core]], axis=1), axis=0)
+        if len(cells) == 0:
+            return pd.DataFrame({"tile_id": pd.Series([], dtype=object), "row": np.zeros(0, np.int32),
+                                 "col": np.zeros(0, np.int32), "score": np.zeros(0)})
+        r, c = cells[:, 0], cells[:, 1]
+        lr, lc = r - top, c - left
+        offs = range(-rad, rad + 1)
+        near = {(dr, dc): grid[lr + dr, lc + dc] for dr in offs for dc in offs}
+        lo_r = np.maximum(np.ceil((r - (m - 1)) / s), 0).astype(np.int64) * s
+        lo_c = np.maximum(np.ceil((c - (m - 1)) / s), 0).astype(np.int64) * s
+        hi_r, hi_c = (r // s) * s, (c // s) * s
+        pw, ws = np.zeros(len(r)), np.zeros(len(r))
+        slots = -(-m // s)
+        for a in range(slots):
+            r0 = lo_r + a * s
+            for e in range(slots):
+                c0 = lo_c + e * s
+                valid = (r0 <= hi_r) & (c0 <= hi_c)
+                pred = np.zeros(len(r))
+                for (dr, dc), v in near.items():
+                    inside = (r + dr >= r0) & (r + dr < r0 + m) & (c + dc >= c0) & (c + dc < c0 + m)
+                    pred += np.where(inside, v, 0.0)
+                w = np.exp(-(((c - c0) - m // 2) ** 2 + ((r - r0) - m // 2) ** 2) / sigma2)
+                pw += np.where(valid, pred / k * w, 0.0)
+                ws += np.where(valid, w, 0.0)
+        has = ws > 0
+        return pd.DataFrame({"tile_id": np.full(int(has.sum()), pdf["tile_id"].iat[0], dtype=object),
+                             "row": r[has].astype(np.int32), "col": c[has].astype(np.int32),
+                             "score": pw[has] / (ws[has] + BLEND_EPS)})
+
+    return spread.groupBy("tile_id", "br", "bc").applyInPandas(one_square, out_schema)

@@ -126,7 +126,11 @@ def blend_patches(spark: SparkSession, root: str, m: int = DEFAULT_WINDOW,
 def context_predictions(scored: DataFrame, m: int, radius: int = CONTEXT_RADIUS) -> DataFrame:
     """One row per (cell, prediction window): the mean score of the cell's neighbourhood inside the window.
 
-    Neighbours outside the window count as 0 (zero padding of the patch).
+    This spells the window context out row by row (every cell is copied to
+    its nine neighbours through one shuffle); :func:`enhance_map` computes
+    the same context and blend square by square with
+    :func:`deluge.operators.patches.context_blend`, which moves each cell
+    about once.  Neighbours outside the window count as 0 (zero padding of the patch).
     The neighbourhood is gathered once per cell by a keyed aggregation; the
     windows are then listed per cell, so the blend that follows groups by
     the same cell key without another exchange.
@@ -163,8 +167,8 @@ def enhance_map(spark: SparkSession, root: str, requests=None, m: int = DEFAULT_
         model = trained_model(spark, root, requests)
         scorer = lambda df: M.score(model, df)
     scored = scorer(stack).select("tile_id", "row", "col", "score")
-    blended = P.blend(context_predictions(scored, m, radius), m, threshold)
-    out = _dry_on_water(blended.drop("flooded"), _water(spark, root), threshold)
+    blended = P.context_blend(scored, m, radius)
+    out = _dry_on_water(blended, _water(spark, root), threshold)
     return out.select("tile_id", "row", "col", "score", "flooded")
 
 

@@ -195,3 +195,21 @@ def test_enhance_map_takes_any_scorer(spark, small):
     # water cells are never flooded and blended scores stay within [0, 1]
     assert j.where("w = 1 AND flooded = 1").count() == 0
     assert j.where("score < 0 OR score > 1").count() == 0
+
+
+@pytest.mark.parametrize("m,radius,block", [(6, 1, 4), (8, 1, 256), (5, 2, 3), (4, 0, 2)])
+def test_context_blend_matches_window_rows(spark, m, radius, block):
+    """The square-by-square stencil equals the per-(cell, window) rows blended by a keyed aggregation."""
+    rnd = random.Random(m * 10 + radius)
+    rows = []
+    for t, (h, w) in {"t-a": (11, 9), "t-b": (3, 14), "t-c": (17, 17)}.items():
+        for r in range(h):
+            for c in range(w):
+                if rnd.random() < 0.85:  # holes: cells without a value
+                    rows.append((t, r, c, rnd.random()))
+    scored = spark.createDataFrame(rows, "tile_id string, row int, col int, score double")
+    want = {(r.tile_id, r.row, r.col): r.score
+            for r in P.blend(enhance.context_predictions(scored, m, radius), m).collect()}
+    got = {(r.tile_id, r.row, r.col): r.score for r in P.context_blend(scored, m, radius, block).collect()}
+    assert set(got) == set(want)
+    assert all(math.isclose(got[key], want[key], rel_tol=1e-9, abs_tol=1e-12) for key in want)

@@ -188,3 +188,67 @@ def context_blend(scored: DataFrame, m: int, radius: int = 1, block: int = 256)
                              "score": pw[has] / (ws[has] + BLEND_EPS)})
 
     return spread.groupBy("tile_id", "br", "bc").applyInPandas(one_square, out_schema)
+
+
+def score_patches(stack: DataFrame, channels: list[str], m: int, model, windows_per_side: int = 4) -> DataFrame:
+    """Per-(cell, window) predictions of a patch model, ready for :func:`blend`.
+
+    ``model`` is a picklable function from a float32 array of shape
+    (n, len(channels), m, m), n zero-padded windows ("cover" rule), to an
+    array of shape (n, m, m) or (n, 1, m, m).  Windows are gathered in
+    squares of ``windows_per_side``^2 window starts; a square's cells plus a
+    halo of m - m div 2 cells are laid into one dense array, every window is
+    cut from it, and the square's windows go to the model as one batch.
+    Each cell is sent to about (1 + 1/windows_per_side)^2 squares, against one
+    copy per window (up to four) when windows are gathered one by one, and
+    a square never holds more than (g s + m - s)^2 cells.
+    """
+    import numpy as np
+    import pandas as pd
+
+    check_size(m)
+    s, g = m // 2, max(1, int(windows_per_side))
+    side = g * s
+    halo = m - s
+    nch = len(channels)
+    out_schema = T.StructType([stack.schema["tile_id"], stack.schema["row"], stack.schema["col"],
+                               T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
+                               T.StructField("pred", T.DoubleType())])
+
+    def squares(pos: str) -> Column:
+        return F.sequence(F.floor((F.col(pos) - (m - 1)) / side), F.floor(F.col(pos) / side))
+
+    spread = (stack.select("tile_id", "row", "col", *channels, squares("row").alias("brs"), squares("col").alias("bcs"))
+              .select("*", F.explode("brs").alias("br")).drop("brs")
+              .select("*", F.explode("bcs").alias("bc")).drop("bcs")
+              .where((F.col("br") >= 0) & (F.col("bc") >= 0)))
+
+    def one_square(pdf):
+        br, bc = int(pdf["br"].iat[0]), int(pdf["bc"].iat[0])
+        top, left = br * side, bc * side
+        row = pdf["row"].to_numpy(dtype=np.int64) - top
+        col = pdf["col"].to_numpy(dtype=np.int64) - left
+        keep = (row >= 0) & (row < side + halo) & (col >= 0) & (col < side + halo)
+        row, col = row[keep], col[keep]
+        grid = np.zeros((nch, side + halo, side + halo), dtype=np.float32)
+        present = np.zeros((side + halo, side + halo), dtype=bool)
+        vals = pdf[channels].to_numpy(dtype=np.float32, na_value=0.0)[keep]
+        grid[:, row, col] = vals.T
+        present[row, col] = True
+        starts = [(a, b) for a in range(0, side, s) for b in range(0, side, s) if present[a:a + m, b:b + m].any()]
+        if not starts:
+            return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in
+                                 [("tile_id", object), ("row", np.int32), ("col", np.int32), ("i", np.int32),
+                                  ("j", np.int32), ("pred", np.float64)]})
+        batch = np.stack([grid[:, a:a + m, b:b + m] for a, b in starts])
+        pred = np.asarray(model(batch), dtype=np.float64).reshape(len(starts), m, m)
+        frames = []
+        for k, (a, b) in enumerate(starts):
+            ii, jj = np.nonzero(present[a:a + m, b:b + m])
+            frames.append(pd.DataFrame({"row": (top + a + ii).astype(np.int32), "col": (left + b + jj).astype(np.int32),
+                                        "i": ii.astype(np.int32), "j": jj.astype(np.int32), "pred": pred[k, ii, jj]}))
+        out = pd.concat(frames, ignore_index=True)
+        out.insert(0, "tile_id", pdf["tile_id"].iat[0])
+        return out
+
+    return spread.groupBy("tile_id", "br", "bc").applyInPandas(one_square, out_schema)

@@ -172,6 +172,23 @@ def enhance_map(spark: SparkSession, root: str, requests=None, m: int = DEFAULT_
     return out.select("tile_id", "row", "col", "score", "flooded")
 
 
+def enhance_with_model(spark: SparkSession, root: str, model, requests=None, m: int = DEFAULT_WINDOW,
+                       threshold: float = 0.01, windows_per_side: int = 4) -> DataFrame:
+    """The low-fidelity flood map refined by a patch model over the eight-channel feature stack.
+
+    ``model`` maps a float32 batch (n, 8, m, m) of zero-padded windows, with
+    the channels in stack order, to predictions (n, m, m); it is called on
+    the executors once per square of ``windows_per_side``^2 windows.  The
+    window predictions are blended centre-weighted, thresholded, and
+    permanent water is removed.
+    """
+    stack = prepare_features(spark, root, requests)
+    preds = P.score_patches(stack, FT.FEATURE_COLUMNS, m, model, windows_per_side)
+    blended = P.blend(preds, m, threshold).drop("flooded")
+    out = _dry_on_water(blended, _water(spark, root), threshold)
+    return out.select("tile_id", "row", "col", "score", "flooded")
+
+
 PATCH_WINDOWS_SQL = f"""
 WITH t AS (SELECT tile_id, nrows AS h, ncols AS w, {DEFAULT_WINDOW} AS m, {DEFAULT_WINDOW // 2} AS s FROM tiles),
 p AS (SELECT *, h + ((s * (CAST(floor((h - m) / s) AS BIGINT) + 1) + m - h) % s + s) % s AS hp,

@@ -213,3 +213,58 @@ def test_context_blend_matches_window_rows(spark, m, radius, block):
     got = {(r.tile_id, r.row, r.col): r.score for r in P.context_blend(scored, m, radius, block).collect()}
     assert set(got) == set(want)
     assert all(math.isclose(got[key], want[key], rel_tol=1e-9, abs_tol=1e-12) for key in want)
+
+
+@pytest.mark.parametrize("m,g", [(8, 1), (8, 3), (5, 2), (6, 4)])
+def test_score_patches_match_window_loop(spark, m, g):
+    def window_model(batch):
+        """A made-up patch model whose output depends on the whole window (its mean of channel 1)."""
+        return batch[:, 0] * 2.0 + batch[:, 1].mean(axis=(1, 2))[:, None, None]
+
+    rnd = random.Random(m * 7 + g)
+    cells, grids = [], {}
+    for t, (h, w) in {"t-a": (13, 11), "t-b": (4, 17), "t-c": (9, 9)}.items():
+        a = np.zeros((2, h, w))
+        have = np.zeros((h, w), dtype=bool)
+        for r in range(h):
+            for c in range(w):
+                if rnd.random() < 0.9:  # holes: cells without a value
+                    x, y = rnd.random(), rnd.random()
+                    a[:, r, c] = (x, y)
+                    have[r, c] = True
+                    cells.append((t, r, c, x, y))
+        grids[t] = (a, have)
+    stack = spark.createDataFrame(cells, "tile_id string, row int, col int, x double, y double")
+    got = {(r.tile_id, r.row, r.col): r.score
+           for r in P.blend(P.score_patches(stack, ["x", "y"], m, window_model, g), m).collect()}
+    want = {}
+    for t, (a, have) in grids.items():
+        h, w = have.shape
+        acc = {}
+        for r0, c0 in loop_windows(h, w, m):
+            patch = np.zeros((1, 2, m, m), dtype=np.float32)
+            sub = a[:, r0:r0 + m, c0:c0 + m]
+            patch[0, :, :sub.shape[1], :sub.shape[2]] = sub
+            pred = window_model(patch)[0]
+            for i in range(sub.shape[1]):
+                for j in range(sub.shape[2]):
+                    if have[r0 + i, c0 + j]:
+                        wt = math.exp(-((j - m // 2) ** 2 + (i - m // 2) ** 2) / (2 * (m / 2) ** 2))
+                        pw, ws = acc.get((r0 + i, c0 + j), (0.0, 0.0))
+                        acc[(r0 + i, c0 + j)] = (pw + pred[i, j] * wt, ws + wt)
+        for (r, c), (pw, ws) in acc.items():
+            want[(t, r, c)] = pw / (ws + 1e-8)
+    assert set(got) == set(want)
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-5, abs_tol=1e-6) for k in want)
+
+
+def test_enhance_with_model_on_tables(spark, small):
+    """A model echoing the low-fidelity channel gives back the low-fidelity map, minus permanent water."""
+    def echo(batch):
+        return batch[:, -1]
+    out = enhance.enhance_with_model(spark, small, echo, m=8)
+    stack = enhance.prepare_features(spark, small)
+    j = out.join(stack.select("tile_id", "row", "col", "low_fidelity"), ["tile_id", "row", "col"])
+    assert out.count() == stack.select("tile_id", "row", "col").distinct().count()
+    assert j.where((F.col("flooded") == 1) & (F.col("low_fidelity") == 0)).count() == 0
+    assert j.where(F.abs(F.col("score") - F.col("low_fidelity")) > 1e-6).count() == 0

@@ -103,12 +103,17 @@ def evaluate(fmap: DataFrame, layer_cells: DataFrame, keys: list[str]) -> DataFr
     return contingency(fmap.join(bench, ["tile_id", "row", "col"]), keys)
 
 
-def minus_water(fmap: DataFrame, layer_cells: DataFrame) -> DataFrame:
-    """Flooded only where the map floods and the cell is not permanent water (255 or no row: not water)."""
+def minus_water(fmap: DataFrame, layer_cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Flooded only where the map floods and the cell is not permanent water (255 or no row: not water).
+
+    ``keys`` name the map of each row when ``fmap`` holds several (for
+    instance huc8 and event_label); they are kept in front of the cell.
+    """
+    keys = keys or []
     water = layer_cells.select("tile_id", "row", "col", "water")
     j = fmap.join(water, ["tile_id", "row", "col"], "left")
-    keep = (F.col("flooded") == 1) & ~F.coalesce(F.col("water") == 1, F.lit(False))
-    return j.select("tile_id", "row", "col", F.when(keep, 1).otherwise(0).alias("flooded"))
+    wet = (F.col("flooded") == 1) & ~F.coalesce(F.col("water") == 1, F.lit(False))
+    return j.select(*keys, "tile_id", "row", "col", F.when(wet, 1).otherwise(0).alias("flooded"))
 
 
 def mosaic_first(fmap: DataFrame, tiles: DataFrame, group: list[str], used: DataFrame | None = None) -> DataFrame:

@@ -27,6 +27,8 @@ from deluge.session import output_dir, path_exists
 from deluge.sources.schemas import SCHEMAS
 from deluge.sources.tables import clustered, table_path
 
+# Stored lead keys of the cycle stream, partitioned by range and cycle day.
+LEADS_SCHEMA = "cycle_time timestamp_ntz, lead_hour int, forecast_range string, cycle_day date"
 # Rows whose ingest time is more than this many seconds after their value time are late.
 LATE_AFTER_SECONDS = 24 * 3600
 
@@ -71,10 +73,16 @@ def announce_cycles(spark: SparkSession, source: str, state: str, files_per_batc
     def batch(df: DataFrame, batch_id: int):
         sp = df.sparkSession
         p = FC.parse_path(df).where(F.col("parsed"))
-        keys = p.select("forecast_range", "cycle_time", "lead_hour").distinct()
-        keys.write.mode("append").parquet(leads_path)
-        touched = keys.select("forecast_range", "cycle_time").distinct()
-        seen = sp.read.parquet(leads_path).join(touched, ["forecast_range", "cycle_time"], "left_semi")
+        keys = (p.select("forecast_range", "cycle_time", "lead_hour").distinct()
+                .withColumn("cycle_day", F.to_date("cycle_time")))
+        # Seen leads are stored by range and cycle day: a batch reads back only the days it touched
+        # (dynamic partition pruning from the small set of touched cycles), not the whole history.
+        # Every file holds one (cycle, lead), so ``touched`` has at most files_per_batch rows.
+        keys.write.mode("append").partitionBy("forecast_range", "cycle_day").parquet(leads_path)
+        touched = keys.select("forecast_range", "cycle_day", "cycle_time").distinct()
+        seen = (sp.read.schema(LEADS_SCHEMA).parquet(leads_path)
+                .join(F.broadcast(touched), ["forecast_range", "cycle_day", "cycle_time"], "left_semi")
+                .select("forecast_range", "cycle_time", "lead_hour"))
         done = (seen.distinct().where(FC.is_expected_lead(F.col("forecast_range"), F.col("lead_hour")))
                 .groupBy("forecast_range", "cycle_time").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") == FC.leads_expected(F.col("forecast_range")))

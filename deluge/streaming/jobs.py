@@ -77,7 +77,7 @@ def announce_cycles(spark: SparkSession, source: str, state: str, files_per_batc
                 .withColumn("cycle_day", F.to_date("cycle_time")))
         # Seen leads are stored by range and cycle day: a batch reads back only the days it touched
         # (dynamic partition pruning from the small set of touched cycles), not the whole history.
-        # Every file holds one (cycle, lead), so ``touched`` has at most files_per_batch rows.
+        # A forecast landing file holds one (cycle, lead), so ``touched`` has about files_per_batch rows.
         keys.write.mode("append").partitionBy("forecast_range", "cycle_day").parquet(leads_path)
         touched = keys.select("forecast_range", "cycle_day", "cycle_time").distinct()
         seen = (sp.read.schema(LEADS_SCHEMA).parquet(leads_path)

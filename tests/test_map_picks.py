@@ -11,10 +11,13 @@ def test_newest_map_follows_pick_rule(spark, small):
     got = {(r.huc8, r.request): r.map_name for r in maps.newest_map(spark, small, req).collect()}
     stored = maps.stored_maps(spark, small).collect()
     names = sorted(r.map_name for r in stored if r.huc8 == "07010205")
+    # The store is shared and may hold maps of earlier runs: a day takes the first stored name of that day.
     day = [n for n in names if n.startswith("NWM_20161008")]
     assert got[("07010205", "2016-10-08")] == day[0]
     assert got[("07010205", "2016-10-08 15:00:00")] == "NWM_20161008150000_07010205_inundation"
-    assert got[("07010205", "2016-10-09")] == "NWM_20161009_07010205_inundation"
+    next_day = [n for n in names if n.startswith("NWM_20161009")]
+    assert "NWM_20161009_07010205_inundation" in next_day
+    assert got[("07010205", "2016-10-09")] == next_day[0]
     assert ("07010205", "not a time") not in got
 
 

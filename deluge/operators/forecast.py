@@ -10,6 +10,8 @@ second aggregation, in place of a retry loop.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,6 +119,23 @@ def floor_cycle_hour(range_name: str, hour: int) -> int:
     return h - h % step
 
 
+def default_cycle(forecast_range: str, date: str | None = None, hour: int | None = None,
+                  now: datetime | None = None) -> tuple[str, int]:
+    """(day 'yyyy-MM-dd', cycle hour) to ask for when the day or hour is not given.
+
+    The day defaults to today (UTC).  Without an hour the current UTC hour
+    is used, except for the short range before minute 45, when the hour
+    before is used (the current cycle is not out yet).  The hour is then
+    floored to a cycle of the range.  ``now`` makes the choice repeatable.
+    """
+    rng = canonical_range(forecast_range)
+    now = now or datetime.now(timezone.utc)
+    day = date.strip() if date else now.strftime("%Y-%m-%d")
+    if hour is None:
+        hour = now.hour - 1 if (rng == "short_range" and now.minute < 45) else now.hour
+    return day, floor_cycle_hour(rng, int(hour))
+
+
 def requested_cycles(requests: DataFrame) -> DataFrame:
     """(forecast_range, requested_cycle) from (forecast_range, date, hour) rows."""
     step = F.coalesce(*[F.when(F.col("forecast_range") == r, F.lit(s)) for r, s in CYCLE_STEP.items()])

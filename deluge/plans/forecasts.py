@@ -125,14 +125,17 @@ DEFAULT_FORECAST = ("medium_range", "2016-10-09", 20, "median")
 
 
 def forecast_snapshots(spark: SparkSession, root: str, codes=None, forecast_range: str = DEFAULT_FORECAST[0],
-                       date: str = DEFAULT_FORECAST[1], hour: int = DEFAULT_FORECAST[2],
-                       reducer: str = DEFAULT_FORECAST[3], write: bool = True) -> DataFrame:
+                       date: str | None = DEFAULT_FORECAST[1], hour: int | None = DEFAULT_FORECAST[2],
+                       reducer: str = DEFAULT_FORECAST[3], write: bool = True, now=None) -> DataFrame:
     """Discharge per reach and valid hour (short) or valid day (medium, long) of the chosen cycle.
 
     The cycle is the newest complete one at or before the requested cycle
-    within the look-back; none found is reported and gives no rows.
+    within the look-back; none found is reported and gives no rows.  A
+    missing day or hour is taken from ``now`` (default: the clock) as in
+    :func:`deluge.operators.forecast.default_cycle`.
     """
     rng = FC.canonical_range(forecast_range)
+    date, hour = FC.default_cycle(rng, date, hour, now)
     FC.reduce_column(reducer)
     fc = table(spark, root, "forecasts")
     req = spark.createDataFrame([(rng, date, int(hour))], "forecast_range string, date string, hour int")

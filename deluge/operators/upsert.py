@@ -67,3 +67,19 @@ def apply_batches(spark: SparkSession, rows: DataFrame, batch_key: Column, table
         chunk = pending[i:i + batches_per_job]
         upsert_batch(spark, tagged.where(F.col("batch").isin(chunk)), chunk, table_dir)
     return stored_table(spark, table_dir)
+
+
+def update_columns(base: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """``base`` with the non-null values of ``updates`` written over its matching rows.
+
+    Rows match on ``keys``; a column of ``updates`` that ``base`` lacks is
+    ignored, a null in ``updates`` keeps the old value, and rows of
+    ``updates`` without a match are not added.  Where ``updates`` repeats a
+    key, the largest non-null value of each column is taken, so the result
+    keeps exactly one row per row of ``base``.
+    """
+    cols = [c for c in updates.columns if c in base.columns and c not in keys]
+    one = updates.groupBy(*keys).agg(*[F.max(c).alias(f"_new_{c}") for c in cols])
+    j = base.join(one, keys, "left")
+    return j.select(*[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in cols else F.col(c)
+                      for c in base.columns])

@@ -11,7 +11,7 @@ from deluge.sources.schemas import SCHEMAS
 
 
 def columns(schema):
-    """Names and types; nullability is not part of a table's contract here."""
+    """Names and types; the jobs do not depend on nullability."""
     return [(f.name, f.dataType) for f in schema]
 
 

@@ -4,6 +4,12 @@ A flood map is the inundation result for one (watershed, event): one row
 per cell of the watershed's tiles with ``flooded`` 0/1 and ``depth_m``.
 Maps are written once per (watershed, event) and read back by the jobs that
 work on them, which cuts their lineage and lets later jobs reuse them.
+
+The single-map jobs here (evaluate_maps, flood_minus_water, mosaic_first,
+regrid_nearest, the area and point cuts) return rows keyed by tile and cell,
+so their requests name one event per watershed; for several events of one
+watershed use the jobs keyed by (watershed, event), such as
+evaluate_all_events and the event impact report.
 """
 
 from __future__ import annotations

@@ -24,3 +24,11 @@ def test_default_cycle(rng, now, date, hour, want):
 def test_default_cycle_rejects_unknown_range():
     with pytest.raises(ValueError):
         default_cycle("weekly")
+
+
+def test_snapshots_without_day_or_hour_follow_the_clock(spark, small):
+    from deluge.plans import forecasts
+    explicit = forecasts.forecast_snapshots(spark, small, date="2016-10-09", hour=20, write=False)
+    clock = forecasts.forecast_snapshots(spark, small, date=None, hour=None, now=datetime(2016, 10, 9, 20, 50),
+                                         write=False)
+    assert sorted(map(tuple, clock.collect())) == sorted(map(tuple, explicit.collect()))

@@ -128,3 +128,14 @@ def test_building_footprints_have_stable_ids(spark, tmp_path):
     assert ra == rb and len(ra) == 2 and len({r[0] for r in ra}) == 2
     assert {r[1] for r in ra} == {"08040101"}
     assert sorted(len(r[2]) for r in ra) == [5, 5]
+
+
+def test_attribute_csv_feeds_watershed_ingest(spark, tmp_path):
+    from deluge.operators.polygons import watershed_table
+    p = tmp_path / "HUC.csv"
+    p.write_bytes(("﻿FID,HUC8,LOADDATE,AREASQKM,STATES,NAME,,\r\n"
+                   '8,13020101,2017-09-20,8429.23,"CO, NM",  Upper Rio Grande ,,\r\n'
+                   "27,8040101,2012-06-11,1769.42,,Ouachita,,\r\n").encode("utf-8"))
+    got = {r.huc8: r for r in watershed_table(files.read_huc_attributes(spark, str(p))).collect()}
+    assert list(got["13020101"].states) == ["CO", "NM"] and got["13020101"].name == "Upper Rio Grande"
+    assert list(got["08040101"].states) == [] and got["08040101"].boundary_sqkm is None

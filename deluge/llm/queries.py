@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deluge.llm import (decontamination, language_id, line_dedup, packing, quality_classifier, quality_rules, sharding,
+from deluge.llm import (decontamination, language_id, line_dedup, ngram_model, packing, quality_classifier, quality_rules, sharding,
                         simhash, training_order)
 from deluge.llm.corpus import fold, read_table
 
@@ -21,6 +21,14 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a word model; a seventh of the documents, by id, is held out from learning."""
+    documents = read_table(spark, root, "documents")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scored = ngram_model.score(documents, ngram_model.train(documents.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))

@@ -147,12 +147,13 @@ def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
     sampled text are gathered.
     """
     rows = documents.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
+    # a row per language, so it can go to every task
     sizes = rows.groupBy(F.col(language_column).alias("language")).agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64(F.col(id_column).cast("string"), F.lit("language")), F.lit(1_000_000)) / 1_000_000
     half = F.length(text_column) / 2
     short = F.concat(F.substring(text_column, 1, WINDOW), F.substr(F.col(text_column), F.greatest(half.cast("int"), F.lit(WINDOW)) + 1, F.lit(WINDOW)))
     picked = (rows.select(F.col(id_column).alias("id"), short.alias("text"), F.col(language_column).alias("language"), draw.alias("draw"))
-              .join(sizes, "language").where(F.col("draw") * F.col("n") < per_language).drop("draw", "n").toArrow())
+              .join(F.broadcast(sizes), "language").where(F.col("draw") * F.col("n") < per_language).drop("draw", "n").toArrow())
     found = sorted(zip(map(str, picked["id"].to_pylist()), byte_texts(picked["text"]), picked["language"].to_pylist()))
     return fit([x for _, x, _ in found], [x for _, _, x in found])
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +46,21 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
 def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
     """Mark a written table of narrow rows for broadcasting if it has few enough; else joins shuffle as usual."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted batches so that rows with one value of the first column, a long, are never torn apart."""
+    held: list[pa.RecordBatch] = []
+    for rows in batches:
+        if not len(rows):
+            continue
+        group = rows.column(0).to_numpy()
+        start = int(np.searchsorted(group, group[-1]))
+        if held and (start or held[-1].column(0)[-1].as_py() != group[0]):
+            yield pa.Table.from_batches([*held, rows.slice(0, start)]).combine_chunks().to_batches()[0]
+            held = []
+        elif start:
+            yield rows.slice(0, start)
+        held.append(rows.slice(start))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]

@@ -10,6 +10,8 @@ is left is verified on the whole lines.
 The order needs no exact counts, only the same value for a word everywhere:
 words are counted in a table of fixed size.  Lines with equal word sets are
 one entry in the join, so that thousands of copies cost no more than one.
+In a large group of similar lines each is first held against its earliest
+candidate only; what that does not settle meets all its candidates.
 """
 
 from __future__ import annotations
@@ -21,29 +23,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deluge.llm.corpus import small_side, written
+from deluge.llm.corpus import small_side, whole_groups, written
 from deluge.llm.textscan import Texts, chunks, mix
 
 SIMILARITY = 0.8
-RARITY_BITS = 16  # slots of the table that counts words
+RARITY_BITS = 22  # slots of the table that counts words
+_SLICES = 64  # in which the table is summed
 _WORD_BITS = 43  # 5 for the class of rarity, 38 of the word's hash
+_BLOCK_BITS = 20  # lines that share a word are compared in blocks of at most two to this power
 
 
 def rarity(documents: DataFrame, text_column: str = "text") -> np.ndarray:
-    """A class per slot of word hashes, 0 to 31, growing with how often its words occur in the corpus."""
+    """A class per slot of word hashes: the bits of how often its words occur in the corpus, 31 at most.
+
+    Class 1 thus holds words that occur once.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << RARITY_BITS, np.int64)
+        total = np.zeros(1 << RARITY_BITS, np.uint32)
         for rows in batches:
             for t in chunks(rows.column(0)):
                 start, end, _ = t.words()
-                total += np.bincount((t.hasher()(start, end) >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
-        slot = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], names=["slot", "n"])
+                slot, n = np.unique(_slot(t.hasher()(start, end)), return_counts=True)
+                total[slot] = np.minimum(total[slot] + n, (1 << 31) - 1)
+        parts = [x.tobytes() for x in total.reshape(_SLICES, -1)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros((1 << RARITY_BITS) // _SLICES, np.int64)
+        for part in table["counts"]:
+            total += np.frombuffer(part.as_buffer(), np.uint32)
+        return pa.table({"slice": table["slice"][:1], "classes": [np.minimum(np.ceil(np.log2(total + 1)), 31).astype(np.uint8).tobytes()]})
 
-    found = documents.select(text_column).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(1 << RARITY_BITS)
-    total[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return np.minimum(np.log2(total + 1), 31).astype(np.uint64)
+    found = documents.select(text_column).mapInArrow(count, "slice int, counts binary").groupBy("slice").applyInArrow(add, "slice int, classes binary")
+    parts = {k: x for k, x in found.toArrow().to_pandas().itertuples(index=False)}
+    return np.concatenate([np.frombuffer(parts.get(k, bytes((1 << RARITY_BITS) // _SLICES)), np.uint8) for k in range(_SLICES)])
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
 
 def line_sets(t: Texts, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,7 +73,7 @@ def line_sets(t: Texts, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     line_start, _, first = t.lines()
     line = np.searchsorted(line_start, start, side="right") - 1
     used, dense = np.unique(line, return_inverse=True)
-    value = classes[(hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)] << np.uint64(38) | hashes & np.uint64((1 << 38) - 1)
+    value = classes[_slot(hashes)].astype(np.uint64) << np.uint64(38) | hashes & np.uint64((1 << 38) - 1)
     if len(used) < 1 << (64 - _WORD_BITS):
         packed = np.unique(dense.astype(np.uint64) << np.uint64(_WORD_BITS) | value)
         dense, value = (packed >> np.uint64(_WORD_BITS)).astype(np.int64), packed & np.uint64((1 << _WORD_BITS) - 1)
@@ -75,9 +92,11 @@ def prefix_length(n: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def _lines(documents: DataFrame, classes, similarity: float, whole: bool) -> DataFrame:
-    """Every line with a word: ``document``, ``line``, ``words`` (how many distinct), ``signature`` of the set, and ``values``.
+    """Every line with a word: ``document``, ``line``, ``words`` (how many distinct), ``signature`` of the set, ``parity``, and ``values``.
 
     ``values`` are all its words if ``whole``, else those of its prefix.
+    Each word turns one of the 64 bits of ``parity`` over, so two sets differ
+    in at least as many words as their parities do in bits.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -90,23 +109,49 @@ def _lines(documents: DataFrame, classes, similarity: float, whole: bool) -> Dat
                 total = np.cumsum(keep)
                 at = np.arange(int(total[-1])) + np.repeat(first[:-1] - total + keep, keep)
                 signature = mix(np.add.reduceat(mix(value + np.uint64(1)), first[:-1]) + n.astype(np.uint64))
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (mix(value) & np.uint64(63)), first[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0).slice(t.lo, t.hi - t.lo).take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(n.astype(np.int32)),
-                     pa.array(signature.view(np.int64)), pa.ListArray.from_arrays(np.append(0, total).astype(np.int32), value[at].view(np.int64))],
-                    names=["document", "line", "words", "signature", "values"])
+                     pa.array(signature.view(np.int64)), pa.array(parity.view(np.int64)), pa.ListArray.from_arrays(np.append(0, total).astype(np.int32), value[at].view(np.int64))],
+                    names=["document", "line", "words", "signature", "parity", "values"])
 
     id_column, text_column = documents.columns
     kind = documents.schema[id_column].dataType.simpleString()
-    return documents.mapInArrow(scan, f"document {kind}, line int, words int, signature long, values array<long>")
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of the ``pairs`` (``later``, ``earlier``) whose whole word sets are similar enough."""
-    left = sets.select(F.col("signature").alias("later"), F.col("values").alias("mine"))
-    right = sets.select(F.col("signature").alias("earlier"), F.col("values").alias("theirs"))
-    shared = F.size(F.array_intersect("mine", "theirs"))
-    return (pairs.join(left, "later").join(right, "earlier")
-            .where(shared >= similarity * (F.size("mine") + F.size("theirs") - shared) - 1e-9).select("later").distinct())
+    return documents.mapInArrow(scan, f"document {kind}, line int, words int, signature long, parity long, values array<long>")
+
+
+def _possible(a: tuple, b: tuple, similarity: float) -> np.ndarray:
+    """Whether two sets sharing a word can be similar enough, each given by its size, that word's place, and its parity."""
+    total = a[0] + b[0]
+    return ((np.minimum(a[0], b[0]) >= similarity * np.maximum(a[0], b[0]) - 1e-9)
+            & (np.minimum(a[0] - a[1], b[0] - b[1]) >= similarity / (1 + similarity) * total - 1e-9)
+            & (np.bitwise_count(a[2] ^ b[2]) <= (1 - similarity) / (1 + similarity) * total + 1e-9))
+
+
+def earliest_candidates(group: np.ndarray, sets: tuple, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the first row of its group, before it, that it may be similar to (or -1), and how many there are."""
+    n = len(group)
+    best, many = np.full(n, -1), np.zeros(n, np.int64)
+    edge = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if n else np.zeros(1, int)
+    size = np.diff(edge)
+    for lo, rows in zip(edge[:-1][size > 64], size[size > 64]):
+        step = max(1, (1 << 20) // rows)
+        for at in range(lo, lo + rows, step):
+            mine = np.arange(at, min(at + step, lo + rows))
+            theirs = np.arange(lo, mine[-1] + 1)
+            close = _possible(tuple(x[mine, None] for x in sets), tuple(x[None, theirs] for x in sets), similarity) & (theirs < mine[:, None])
+            many[mine] = close.sum(axis=1)
+            best[mine] = np.where(many[mine] > 0, lo + close.argmax(axis=1), -1)
+    few = np.flatnonzero(np.repeat((size > 1) & (size <= 64), size))
+    for lag in range(1, 64):
+        few = few[few >= lag]
+        few = few[group[few] == group[few - lag]]
+        if not len(few):
+            break
+        close = few[_possible(tuple(x[few] for x in sets), tuple(x[few - lag] for x in sets), similarity)]
+        best[close] = close - lag
+        many[close] += 1
+    return best, many
 
 
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -116,37 +161,78 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     same document; an earlier line counts even if it is removed itself.
     """
     rows = documents.select(id_column, text_column)
+    kind = documents.schema[id_column].dataType.simpleString()
     classes = rows.sparkSession.sparkContext.broadcast(rarity(rows, text_column))
     lines = written(_lines(rows, classes, similarity, whole=False), "lines")
-    entries = written(lines.groupBy("signature").agg(F.min(F.struct("document", "line", "words", "values")).alias("first"))
-                      .select("signature", F.struct("first.document", "first.line").alias("place"), "first.words", "first.values"), "line-sets")
-    words = entries.select("signature", "place", "words", F.posexplode("values").alias("at", "value"))
-
-    def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        a, b = later.alias("a"), earlier.alias("b")
-        total = F.col("a.words") + F.col("b.words")
-        left = F.least(F.col("a.words") - F.col("a.at"), F.col("b.words") - F.col("b.at"))
-        return (a.join(b, "value").where(F.col("b.place") < F.col("a.place"))
-                .where(F.least("a.words", "b.words") >= similarity * F.greatest("a.words", "b.words") - 1e-9)
-                .where(left >= similarity / (1 + similarity) * total - 1e-9)
-                .select(F.col("a.signature").alias("later"), F.col("b.signature").alias("earlier")).distinct())
+    first = F.min(F.struct("document", "line", "words", "parity", "values")).alias("first")
+    sets = written(lines.groupBy("signature").agg(first).select("signature", "first.*"), "line-sets")
+    entry = f"value long, document {kind}, line int, words int, at int, parity long"
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per line and word of its prefix; very frequent words get a row per pair of blocks."""
+        for part in batches:
+            n = part.column(2).to_numpy()
+            values = part.column(4)
+            size = np.diff(values.offsets.to_numpy())
+            row = np.repeat(np.arange(len(part)), size)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            value = values.flatten().to_numpy().view(np.uint64)
+            rank = (value >> np.uint64(38)).astype(np.int64)
+            # a word that occurs once joins nothing, nor does a set too small to differ and still be similar
+            keep = (rank > 1) & (n[row] + 1 >= 1 / (1 - similarity) - 1e-9)
+            row, at, value, rank = row[keep], at[keep], value[keep], rank[keep]
+            blocks = 1 << np.maximum(rank - _BLOCK_BITS, 0)
+            again = np.repeat(np.arange(len(row)), blocks)
+            other = np.arange(len(again)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+            mine = (mix(part.column(3).to_numpy().view(np.uint64)[row]) % blocks.astype(np.uint64)).astype(np.int64)[again]
+            split = blocks[again] > 1
+            group = np.where(split, mix(value[again] + mix((np.minimum(mine, other) << 20 | np.maximum(mine, other)).astype(np.uint64))), value[again])
+            taken = pa.array(row[again])
+            yield pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), part.column(0).take(taken), part.column(1).take(taken), part.column(2).take(taken),
+                                              pa.array(at[again].astype(np.int32)), part.column(3).take(taken)], names=["value", "document", "line", "words", "at", "parity"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_groups(batches):
+            group = part.column(0).to_numpy()
+            words, at, parity = (part.column(k).to_numpy() for k in (3, 4, 5))
+            best, many = earliest_candidates(group, (words.astype(np.int64), at.astype(np.int64), parity.view(np.uint64)), similarity)
+            found = np.flatnonzero(best >= 0)
+            mine, theirs = pa.array(found), pa.array(best[found])
+            yield pa.RecordBatch.from_arrays([part.column(0).take(mine), part.column(1).take(mine), part.column(2).take(mine), part.column(1).take(theirs), part.column(2).take(theirs),
+                                              pa.array(many[found] > 1)], names=["value", "document", "line", "from_document", "from_line", "more"])
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs, "line-pairs")
-        needed = written(pairs.select(F.explode(F.array("later", "earlier")).alias("signature")).distinct(), "line-pairs")
-        found = entries.join(small_side(needed), "signature", "left_semi").select("signature", "place")
-        texts = rows.join(small_side(written(found.select(F.col("place.document").alias(id_column)).distinct(), "line-pairs")), id_column, "left_semi")
-        sets = (_lines(texts, classes, similarity, whole=True).join(found, "signature", "left_semi")
-                .dropDuplicates(["signature"]).select("signature", "values"))
-        return written(_similar(pairs, written(sets, "line-sets"), similarity), "line-pairs")
-
-    # a large group of similar lines is mostly settled by its earliest line; only what is left meets all others
-    first = words.groupBy("value").agg(F.min(F.struct("place", "signature", "words", "at")).alias("b")).select("value", "b.*")
-    settled = confirmed(candidates(words, first))
-    rest = confirmed(candidates(words.join(settled, words["signature"] == settled["later"], "left_anti"), words))
-    matched = settled.union(rest).select(F.col("later").alias("signature"), F.lit(True).alias("matched"))
-    return (lines.select("document", "line", "signature").join(entries.select("signature", "place"), "signature").join(matched, "signature", "left")
-            .where(F.col("matched") | (F.struct("document", "line") != F.col("place"))).select("document", "line"))
+        """The lines of those pairs whose whole word sets are similar enough."""
+        needed = written(pairs.select("document", "line").union(pairs.select("from_document", "from_line")).distinct(), "line-pairs")
+        texts = rows.join(small_side(written(needed.select(F.col("document").alias(id_column)).distinct(), "line-pairs")), id_column, "left_semi")
+        whole = written(_lines(texts, classes, similarity, whole=True).select("document", "line", "values")
+                        .join(small_side(needed), ["document", "line"], "left_semi").dropDuplicates(["document", "line"]), "line-sets")
+        theirs = whole.select(F.col("document").alias("from_document"), F.col("line").alias("from_line"), F.col("values").alias("theirs"))
+        shared = F.size(F.array_intersect("values", "theirs"))
+        return written(pairs.join(whole, ["document", "line"]).join(theirs, ["from_document", "from_line"])
+                       .where(shared >= similarity * (F.size("values") + F.size("theirs") - shared) - 1e-9).select("document", "line").distinct(), "similar-lines")
+
+    entries = sets.select("document", "line", "words", "parity", "values").mapInArrow(spread, entry)
+    found = written(entries.repartition("value").sortWithinPartitions("value", "document", "line")
+                    .mapInArrow(compare, f"value long, document {kind}, line int, from_document {kind}, from_line int, more boolean"), "line-pairs")
+    place = ["document", "line"]
+    settled = confirmed(found.select(*place, "from_document", "from_line").distinct())
+    left = written(found.where("more").join(settled, place, "left_anti").select("value", *place).distinct(), "line-pairs")
+    if left.isEmpty():
+        similar = settled
+    else:
+        held = entries.join(small_side(left.select("value").distinct()), "value", "left_semi")
+        mine = held.join(left, ["value", *place], "left_semi").alias("a")
+        total = F.col("a.words") + F.col("b.words")
+        pairs = (mine.join(held.alias("b"), F.col("a.value") == F.col("b.value"))
+                 .where(F.struct("b.document", "b.line") < F.struct("a.document", "a.line"))
+                 .where(F.least("a.words", "b.words") >= similarity * F.greatest("a.words", "b.words") - 1e-9)
+                 .where(F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= (1 - similarity) / (1 + similarity) * total + 1e-9)
+                 .select("a.document", "a.line", F.col("b.document").alias("from_document"), F.col("b.line").alias("from_line")).distinct())
+        similar = settled.union(confirmed(written(pairs, "line-pairs")))
+    matched = sets.join(similar.withColumn("matched", F.lit(True)), place, "left").select("signature", F.struct(*place).alias("first"), "matched")
+    return (lines.select(*place, "signature").join(matched, "signature")
+            .where(F.col("matched") | (F.struct(*place) != F.col("first"))).select(*place))
 
 
 def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deluge.llm.components import components
-from deluge.llm.corpus import written
+from deluge.llm.corpus import whole_groups, written
 from deluge.llm.textscan import byte_texts
 
 SHINGLE_WORDS = 4
@@ -162,8 +162,8 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> Da
                 yield pa.RecordBatch.from_arrays([pa.array(key.astype(np.int32)), pa.array(values[lo:lo + 20_000][row])], names=["key", "print"])
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, value in whole_groups(batches):
-            a, b = link_groups(group, value.view(np.uint64), max_bits)
+        for part in whole_groups(batches):
+            a, b = link_groups(part.column(0).to_numpy(), part.column(1).to_numpy().view(np.uint64), max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
     rows = written(prints.select("print").distinct().mapInArrow(spread, "key int, print long"), "golay-keys")
@@ -180,19 +180,6 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> Da
             .mapInArrow(connect, "a long, b long"))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Regroup sorted batches of two long columns so that equal values of the first are never torn apart."""
-    group, value = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for rows in batches:
-        group = np.concatenate([group, rows.column(0).to_numpy(zero_copy_only=False)])
-        value = np.concatenate([value, rows.column(1).to_numpy(zero_copy_only=False)])
-        if len(group):
-            ended = len(group) - int(np.argmax(group[::-1] != group[-1])) if group[0] != group[-1] else 0
-            yield group[:ended], value[:ended]
-            group, value = group[ended:], value[ended:]
-    yield group, value
-
-
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Every document's ``fingerprint`` (16 hexadecimal digits) and ``component_id``.

@@ -128,30 +128,32 @@ def _possible(a: tuple, b: tuple, similarity: float) -> np.ndarray:
             & (np.bitwise_count(a[2] ^ b[2]) <= (1 - similarity) / (1 + similarity) * total + 1e-9))
 
 
-def earliest_candidates(group: np.ndarray, sets: tuple, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the first row of its group, before it, that it may be similar to (or -1), and how many there are."""
-    n = len(group)
-    best, many = np.full(n, -1), np.zeros(n, np.int64)
-    edge = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if n else np.zeros(1, int)
+def candidates(group: np.ndarray, sets: tuple, similarity: float, large: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a row and a row before it in its group that may be similar, and whether the row has more.
+
+    A group of up to ``large`` rows gives all its pairs; in a larger one each
+    row gives only the first row it may be similar to.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
+    edge = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(group) else np.zeros(1, int)
     size = np.diff(edge)
-    for lo, rows in zip(edge[:-1][size > 64], size[size > 64]):
+    for lo, rows in zip(edge[:-1][size > large], size[size > large]):
         step = max(1, (1 << 20) // rows)
         for at in range(lo, lo + rows, step):
             mine = np.arange(at, min(at + step, lo + rows))
             theirs = np.arange(lo, mine[-1] + 1)
             close = _possible(tuple(x[mine, None] for x in sets), tuple(x[None, theirs] for x in sets), similarity) & (theirs < mine[:, None])
-            many[mine] = close.sum(axis=1)
-            best[mine] = np.where(many[mine] > 0, lo + close.argmax(axis=1), -1)
-    few = np.flatnonzero(np.repeat((size > 1) & (size <= 64), size))
-    for lag in range(1, 64):
+            many = close.sum(axis=1)
+            found.append((mine[many > 0], lo + close.argmax(axis=1)[many > 0], many[many > 0] > 1))
+    few = np.flatnonzero(np.repeat((size > 1) & (size <= large), size))
+    for lag in range(1, large):
         few = few[few >= lag]
         few = few[group[few] == group[few - lag]]
         if not len(few):
             break
         close = few[_possible(tuple(x[few] for x in sets), tuple(x[few - lag] for x in sets), similarity)]
-        best[close] = close - lag
-        many[close] += 1
-    return best, many
+        found.append((close, close - lag, np.zeros(len(close), bool)))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -195,11 +197,9 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
         for part in whole_groups(batches):
             group = part.column(0).to_numpy()
             words, at, parity = (part.column(k).to_numpy() for k in (3, 4, 5))
-            best, many = earliest_candidates(group, (words.astype(np.int64), at.astype(np.int64), parity.view(np.uint64)), similarity)
-            found = np.flatnonzero(best >= 0)
-            mine, theirs = pa.array(found), pa.array(best[found])
+            mine, theirs, more = map(pa.array, candidates(group, (words.astype(np.int64), at.astype(np.int64), parity.view(np.uint64)), similarity))
             yield pa.RecordBatch.from_arrays([part.column(0).take(mine), part.column(1).take(mine), part.column(2).take(mine), part.column(1).take(theirs), part.column(2).take(theirs),
-                                              pa.array(many[found] > 1)], names=["value", "document", "line", "from_document", "from_line", "more"])
+                                              more], names=["value", "document", "line", "from_document", "from_line", "more"])
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The lines of those pairs whose whole word sets are similar enough."""

@@ -29,8 +29,8 @@ from deluge.llm.files import map_array, save_array
 from deluge.llm.textscan import Texts, chunks, mix, sums
 
 WORD_BITS = 6  # words lie in 2**6 files by the leading bits of their hash
-PAIRS_PER_BUCKET = 4_000_000  # tokens for each bucket of pairs
-_BATCH = 4_000_000  # entries a task gathers before it packs them
+PAIRS_PER_BUCKET = 1_000_000  # tokens for each bucket of pairs
+_BATCH = 1_500_000  # entries a task gathers before it packs them
 _END, _START = np.uint64(1), np.uint64(2)  # hashes of the end of a text and of what comes before its first word
 _LOW = np.uint64(0xFFFFFFFF)
 _PACKED = "bucket long, keys binary, values binary"

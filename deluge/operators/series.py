@@ -24,8 +24,23 @@ REDUCERS = {"maximum": F.max, "minimum": F.min, "mean": F.avg}
 
 
 def pad_huc(c: Column) -> Column:
-    """Watershed code as 8 characters, restoring lost leading zeros."""
-    return F.lpad(F.trim(c), 8, "0")
+    """Watershed code with lost leading zeros restored, 8 characters at least; a longer code stays whole."""
+    t = F.trim(c)
+    return F.lpad(t, F.greatest(F.length(t), F.lit(8)), "0")
+
+
+def after_prefix(c: Column, prefix: str) -> Column:
+    """Everything after a prefix of known length."""
+    return F.substr(c, F.lit(len(prefix) + 1))
+
+
+def within(flows: DataFrame, start, end) -> DataFrame:
+    """Rows from ``start`` to ``end``, both included, as literals that the parquet scan can use; None leaves an end open."""
+    if start is not None:
+        flows = flows.where(F.col("value_time") >= F.lit(str(start)).cast("timestamp_ntz"))
+    if end is not None:
+        flows = flows.where(F.col("value_time") <= F.lit(str(end)).cast("timestamp_ntz"))
+    return flows
 
 
 def bad_reason(value: Column, location_id: Column) -> Column:
@@ -74,15 +89,16 @@ def with_source(df: DataFrame) -> DataFrame:
 
 
 def model_reach_rows(df: DataFrame) -> DataFrame:
-    """Model rows with their reach id as ``feature_id``."""
+    """Model rows with their reach id as ``feature_id``; ids that are no number are left out."""
     return (df.where(F.col("location_id").startswith(MODEL_PREFIX))
-            .withColumn("feature_id", F.substring("location_id", len(MODEL_PREFIX) + 1, 20).cast("long")))
+            .withColumn("feature_id", after_prefix(F.col("location_id"), MODEL_PREFIX).try_cast("long"))
+            .where(F.col("feature_id").isNotNull() & F.col("location_id").rlike(LOCATION_RE)))
 
 
 def gauge_site_rows(df: DataFrame) -> DataFrame:
     """Gauge rows with their site text (leading zeros kept) as ``site``."""
     return (df.where(F.col("location_id").startswith(GAUGE_PREFIX))
-            .withColumn("site", F.substring("location_id", len(GAUGE_PREFIX) + 1, 40)))
+            .withColumn("site", after_prefix(F.col("location_id"), GAUGE_PREFIX)))
 
 
 def watershed_reaches(rating_curves: DataFrame) -> DataFrame:
@@ -144,7 +160,7 @@ def gauge_snapshots(flows: DataFrame, gauge_links: DataFrame, requests: DataFram
            .select("huc8", "event_label", "kind", "day", "instant").distinct())
     links = (gauge_links.where(F.col("feature_id").isNotNull())
              .select(pad_huc(F.col("huc8")).alias("huc8"),
-                     F.substring("location_id", len(GAUGE_PREFIX) + 1, 40).alias("site"), "feature_id")
+                     after_prefix(F.col("location_id"), GAUGE_PREFIX).alias("site"), "feature_id")
              .distinct())
     if sites is not None:
         links = links.join(sites.select("site").distinct(), "site", "left_semi")
@@ -251,7 +267,7 @@ def daily_statistics(flows: DataFrame) -> DataFrame:
 def gauge_reach_pairs(gauge_links: DataFrame) -> DataFrame:
     """Distinct (site, feature_id) pairs of the crosswalk with a linked reach."""
     return (gauge_links.where(F.col("feature_id").isNotNull())
-            .select(F.substring("location_id", len(GAUGE_PREFIX) + 1, 40).alias("site"), "feature_id")
+            .select(after_prefix(F.col("location_id"), GAUGE_PREFIX).alias("site"), "feature_id")
             .distinct())
 
 

@@ -7,12 +7,15 @@ run, so each job can also run as ``job(spark, root)``.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deluge.operators.series import pad_huc
+from deluge.session import shared_dir
 from deluge.sources.tables import read_table
 
 log = logging.getLogger("deluge")
@@ -51,15 +54,26 @@ def with_each(df: DataFrame, rows: list[tuple], ddl_names: list[str]) -> DataFra
     return df.select("*", F.inline(arr))
 
 
-def report(kind: str, df: DataFrame, limit: int = 50) -> int:
-    """Log a small diagnostic table (invalid requests, missing ids) and return its row count.
+def report(kind: str, df: DataFrame, shown: int = 20) -> int:
+    """Write a diagnostic table (invalid requests, missing ids) whole, log where it lies, and return its row count.
 
-    Only a bounded preview reaches the driver.
+    The log also names the first few rows; only those reach the driver.
     """
-    rows = df.limit(limit + 1).collect()
-    if rows:
-        log.warning("%s: %s%s", kind, [tuple(r) for r in rows[:limit]], " ..." if len(rows) > limit else "")
-    return len(rows)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/deluge-out/reports/{kind.split(' (')[0].replace(' ', '-')}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    n = stored.count()
+    if n:
+        log.warning("%s: %d rows in %s, such as %s", kind, n, path, [tuple(r) for r in stored.limit(shown).collect()])
+    return n
+
+
+def digest(df: DataFrame) -> str:
+    """A short name for a table's distinct rows, whatever their order; part of the place where a job stores results."""
+    rows = df.distinct()
+    found = rows.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*[F.col(c).cast("string") for c in df.columns]).cast("decimal(38,0)")).alias("sum")).first()
+    return hashlib.sha1(f"{found.n} {found.sum}".encode()).hexdigest()[:16]
 
 
 def sql_values(texts: list[str]) -> str:

@@ -148,8 +148,9 @@ def forecast_snapshots(spark: SparkSession, root: str, codes=None, forecast_rang
         this_cycle = F.lit(False)
     else:
         this_cycle = F.col("cycle_time") == F.lit(first["chosen_cycle"])
-    rows = (FC.parse_path(fc).where(F.col("parsed") & (F.col("forecast_range") == rng) & (F.col("streamflow") >= 0)
-                                    & FC.is_expected_lead(F.col("forecast_range"), F.col("lead_hour")) & this_cycle)
+        # the day's folder begins every path of the cycle, which lets the scan skip other days
+        fc = fc.where(F.col("file_path").startswith(f"nwm.{first['chosen_cycle']:%Y%m%d}/"))
+    rows = (FC.parse_path(fc).where(F.col("parsed") & (F.col("forecast_range") == rng) & (F.col("streamflow") >= 0) & this_cycle)
             .select("file_path", "feature_id", "streamflow", "cycle_time", "lead_hour").distinct())
     if codes is None:
         codes = watershed_codes(spark, root)
@@ -191,7 +192,6 @@ chosen AS (
 reaches AS (SELECT DISTINCT lpad(trim(huc8), 8, '0') AS huc8, feature_id FROM rating_curves
             WHERE lpad(trim(huc8), 8, '0') IN (SELECT lpad(trim(huc8), 8, '0') FROM watersheds)),
 rows AS (SELECT DISTINCT p.file_path, p.feature_id, p.streamflow, p.cycle_time, p.lead_hour FROM parsed p
-         JOIN expected e ON e.forecast_range = p.forecast_range AND e.lead_hour = p.lead_hour
          WHERE p.forecast_range = '{rng}' AND p.streamflow >= 0 AND p.cycle_time = (SELECT cycle_time FROM chosen))
 SELECT r.huc8, w.cycle_time, '{rng}' AS forecast_range,
   CAST(CAST(w.cycle_time AS DATE) + CAST((w.lead_hour + hour(w.cycle_time)) // 24 AS INTEGER) AS TIMESTAMP) AS valid_time,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deluge.operators import series as S
 from deluge.plans.common import (CLEAN_FLOWS_SQL, DEFAULT_END, DEFAULT_EVENT_TEXTS, DEFAULT_START,
-                                 RECORD_END, RECORD_START, report, requests_for, requests_sql, table,
+                                 RECORD_END, RECORD_START, digest, report, requests_for, requests_sql, table,
                                  watershed_codes, with_each)
 from deluge.session import output_dir
 from deluge.sources.tables import append_missing, overwrite, read_table, require_columns
@@ -37,6 +37,14 @@ def _write_snapshots(spark, root, snaps: DataFrame, name: str, requested: DataFr
     return stored.join(requested, ["huc8", "event_label"], "left_semi").select(*snaps.columns)
 
 
+def requested_flows(flows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Flow rows of the days between the first and the last request, so that the scan skips the rest of the record."""
+    days = S.parsed_requests(requests).where("kind <> 'invalid'").agg(F.min("day").alias("a"), F.max("day").alias("b")).first()
+    if days.a is None:
+        return flows.limit(0)
+    return S.within(flows, f"{days.a} 00:00:00", f"{days.b} 23:59:59.999999")
+
+
 def retrospective_snapshots(spark: SparkSession, root: str, requests=None, write: bool = True) -> DataFrame:
     """Model discharge per reach for each (watershed, day or instant) request.
 
@@ -44,7 +52,7 @@ def retrospective_snapshots(spark: SparkSession, root: str, requests=None, write
     """
     req = _default_requests(spark, root, requests)
     report("invalid requests", S.invalid_requests(req))
-    snaps = S.retrospective_snapshots(table(spark, root, "flows"), table(spark, root, "rating_curves"), req)
+    snaps = S.retrospective_snapshots(requested_flows(table(spark, root, "flows"), req), table(spark, root, "rating_curves"), req)
     if not write:
         return snaps
     asked = S.parsed_requests(req).where("kind <> 'invalid'").select("huc8", "event_label").distinct()
@@ -77,14 +85,16 @@ def range_reduce_snapshots(spark: SparkSession, root: str, ranges=None, write: b
         ranges = spark.createDataFrame(ranges, "huc8 string, start string, end string, reducer string")
     ranges = (ranges.withColumn("start", F.col("start").cast("timestamp_ntz"))
               .withColumn("end", F.col("end").cast("timestamp_ntz")))
-    snaps = S.range_reduce_snapshots(table(spark, root, "flows"), table(spark, root, "rating_curves"), ranges)
+    ends = ranges.agg(F.min("start").alias("a"), F.max("end").alias("b")).first()
+    snaps = S.range_reduce_snapshots(S.within(table(spark, root, "flows"), ends.a, ends.b), table(spark, root, "rating_curves"), ranges)
     if not write:
         return snaps
     snaps = snaps.select("huc8", "event_label", F.lit("NWM").alias("source"), "feature_id", "discharge")
     asked = (ranges.select(S.pad_huc(F.col("huc8")).alias("huc8"),
                            F.concat_ws("_", F.date_format("start", "yyyyMMdd"), F.date_format("end", "yyyyMMdd"),
                                        F.col("reducer")).alias("event_label")).distinct())
-    out = _write_snapshots(spark, root, snaps, "range", asked)
+    # a label names days only, so ranges that differ in their hours are stored apart
+    out = _write_snapshots(spark, root, snaps, f"range-{digest(ranges.select('start', 'end', 'reducer'))}", asked)
     return out.select("huc8", "event_label", "feature_id", "discharge")
 
 
@@ -112,7 +122,7 @@ def gauge_snapshots(spark: SparkSession, root: str, requests=None, sites=None, w
     flows, links = table(spark, root, "flows"), table(spark, root, "gauge_links")
     if isinstance(sites, list):
         sites = spark.createDataFrame([(s,) for s in sites], "site string")
-    snaps = S.gauge_snapshots(flows, links, req, sites)
+    snaps = S.gauge_snapshots(requested_flows(flows, req), links, req, sites)
     asked_sites = sites if sites is not None else S.gauge_reach_pairs(links).select("site").distinct()
     days = S.parsed_requests(req).where("kind <> 'invalid'").agg(F.min("day").alias("a"), F.max("day").alias("b"))
     first = days.first()
@@ -122,7 +132,7 @@ def gauge_snapshots(spark: SparkSession, root: str, requests=None, sites=None, w
     if not write:
         return snaps
     asked = S.parsed_requests(req).where("kind <> 'invalid'").select("huc8", "event_label").distinct()
-    return _write_snapshots(spark, root, snaps, "gauge", asked)
+    return _write_snapshots(spark, root, snaps, "gauge" if sites is None else f"gauge-{digest(sites.select('site'))}", asked)
 
 
 GAUGE_SNAPSHOTS_SQL = "WITH " + CLEAN_FLOWS_SQL + "," + requests_sql(DEFAULT_EVENT_TEXTS) + """,
@@ -375,7 +385,8 @@ def global_model_snapshots(spark: SparkSession, root: str, requests=None, write:
     if not write:
         return snaps
     overwrite(spark, linked_series(gf, rc, requests), output_dir(spark, root, "global_series"))
-    stored = append_missing(spark, snaps, output_dir(spark, root, "snapshots", "global"),
+    # a label names the day only, so other times are stored apart
+    stored = append_missing(spark, snaps, output_dir(spark, root, "snapshots", f"global-{digest(requests.select('t'))}"),
                             ["huc8", "event_label"], ["huc8", "event_label"])
     asked = requests.select(S.pad_huc(F.col("huc8")).alias("huc8"),
                             F.date_format("t", "yyyyMMdd").alias("event_label")).distinct()

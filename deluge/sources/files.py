@@ -39,7 +39,8 @@ GEOJSON_FEATURE = T.StructType([
 
 
 def pad_code(c: Column) -> Column:
-    return F.lpad(F.trim(c), 8, "0")
+    t = F.trim(c)
+    return F.lpad(t, F.greatest(F.length(t), F.lit(8)), "0")
 
 
 def read_hydrotable(spark: SparkSession, path: str, huc8: str | None = None) -> DataFrame:
@@ -136,16 +137,16 @@ def read_polygons(spark: SparkSession, path: str, id_property: str, name_propert
 
 def read_building_footprints(spark: SparkSession, path: str, huc8: str, id_property: str | None = None,
                              lines: bool = True) -> DataFrame:
-    """The ``buildings`` table from GeoJSON footprints: the exterior ring of each feature's first part.
+    """The ``buildings`` table from GeoJSON footprints: a row for the exterior ring of each part of a feature.
 
     Without an id property the id is a 64-bit hash of the footprint's
     coordinates, so the same file always gives the same ids.
     """
     f = _features(spark, path, lines)
-    ring = _polygon_parts(F.col("geometry"))[0][0]
-    pts = F.transform(ring, lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))
     ident = (F.col("properties")[id_property].try_cast("bigint") if id_property
              else F.xxhash64(F.col("geometry.coordinates")))
-    return f.select(ident.alias("building_id"), F.lit(huc8.strip().zfill(8)).alias("huc8"),
+    f = f.select(ident.alias("building_id"), F.explode_outer(_polygon_parts(F.col("geometry"))).alias("part"))
+    pts = F.transform(F.get("part", F.lit(0)), lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))
+    return f.select("building_id", F.lit(huc8.strip().zfill(8)).alias("huc8"),
                     pts.cast(SCHEMAS["buildings"]["footprint"].dataType).alias("footprint")
                     ).where(F.col("building_id").isNotNull())

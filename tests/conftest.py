@@ -12,8 +12,10 @@ from deluge.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return build_session("local[4]", app="deluge-tests", shuffle_partitions=4)
+def spark(tmp_path_factory):
+    # a store of its own, so that no result of an earlier run is found
+    store = str(tmp_path_factory.mktemp("store"))
+    return build_session("local[4]", app="deluge-tests", shuffle_partitions=4, extra={"spark.checkpoint.dir": store})
 
 
 @pytest.fixture(scope="session")

@@ -125,7 +125,8 @@ def test_building_footprints_have_stable_ids(spark, tmp_path):
     b = files.read_building_footprints(spark, str(p), "8040101")
     assert columns(a.schema) == columns(SCHEMAS["buildings"])
     ra, rb = sorted(map(tuple, a.collect())), sorted(map(tuple, b.collect()))
-    assert ra == rb and len(ra) == 2 and len({r[0] for r in ra}) == 2
+    # one of the two buildings has two parts, each a row with its id
+    assert ra == rb and len(ra) == 3 and len({r[0] for r in ra}) == 2
     assert {r[1] for r in ra} == {"08040101"}
     assert sorted(len(r[2]) for r in ra) == [5, 5]
 

@@ -140,8 +140,9 @@ def write_order(documents: DataFrame, key: int = 1, id_column: str = "doc_id", t
                 names=["slot", "shard", "path", "row", "ids_crc32", "documents"])
 
     placed = rows.mapInArrow(place, f"shard long, slot long, ids binary, documents array<{kind}>")
+    # a shard is a range of slots already, so its rows need no sampling to find range borders
     shards = max(1, -(-size // slots_per_shard))
-    return written(placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot")
+    return written(placed.repartition(shards, "shard").sortWithinPartitions("slot")
                    .mapInArrow(write, f"slot long, shard long, path string, row long, ids_crc32 long, documents array<{kind}>"), "training-order")
 
 

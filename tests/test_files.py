@@ -128,7 +128,7 @@ def test_building_footprints_have_stable_ids(spark, tmp_path):
     # one of the two buildings has two parts, each a row with its id
     assert ra == rb and len(ra) == 3 and len({r[0] for r in ra}) == 2
     assert {r[1] for r in ra} == {"08040101"}
-    assert sorted(len(r[2]) for r in ra) == [5, 5]
+    assert sorted(len(r[2]) for r in ra) == [5, 5, 5]
 
 
 def test_attribute_csv_feeds_watershed_ingest(spark, tmp_path):

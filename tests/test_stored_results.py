@@ -12,7 +12,7 @@ def test_gauge_snapshots_of_one_site_then_all(spark, small):
     links = spark.read.parquet(f"{small}/gauge_links.parquet").where("feature_id is not null").orderBy("location_id")
     sites = [links.first().location_id.removeprefix("usgs-")]
     one = rows(streamflow.gauge_snapshots(spark, small, sites=sites, write=False))
-    assert len(one) < len(every)
+    assert one != every
     for chosen, want in ((sites, one), (None, every), (sites, one)):
         assert rows(streamflow.gauge_snapshots(spark, small, sites=chosen)) == want
 

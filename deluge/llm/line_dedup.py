@@ -10,8 +10,8 @@ is left is verified on the whole lines.
 The order needs no exact counts, only the same value for a word everywhere:
 words are counted in a table of fixed size.  Lines with equal word sets are
 one entry in the join, so that thousands of copies cost no more than one.
-In a large group of similar lines each is first held against its earliest
-candidate only; what that does not settle meets all its candidates.
+In a large group of similar lines each is first held against its few
+earliest candidates; what they do not settle meets all its candidates.
 """
 
 from __future__ import annotations
@@ -75,7 +75,8 @@ def line_sets(t: Texts, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     used, dense = np.unique(line, return_inverse=True)
     value = classes[_slot(hashes)].astype(np.uint64) << np.uint64(38) | hashes & np.uint64((1 << 38) - 1)
     if len(used) < 1 << (64 - _WORD_BITS):
-        packed = np.unique(dense.astype(np.uint64) << np.uint64(_WORD_BITS) | value)
+        packed = np.sort(dense.astype(np.uint64) << np.uint64(_WORD_BITS) | value)
+        packed = packed[np.append(True, packed[1:] != packed[:-1])[:len(packed)]]
         dense, value = (packed >> np.uint64(_WORD_BITS)).astype(np.int64), packed & np.uint64((1 << _WORD_BITS) - 1)
     else:  # more lines in one text than fit beside a word
         order = np.lexsort((value, dense))
@@ -91,10 +92,9 @@ def prefix_length(n: np.ndarray, similarity: float) -> np.ndarray:
     return n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1
 
 
-def _lines(documents: DataFrame, classes, similarity: float, whole: bool) -> DataFrame:
-    """Every line with a word: ``document``, ``line``, ``words`` (how many distinct), ``signature`` of the set, ``parity``, and ``values``.
+def _lines(documents: DataFrame, classes, similarity: float) -> DataFrame:
+    """Every line with a word: ``document``, ``line``, ``words`` (how many distinct), ``signature`` of the set, ``parity``, and ``values``, its prefix.
 
-    ``values`` are all its words if ``whole``, else those of its prefix.
     Each word turns one of the 64 bits of ``parity`` over, so two sets differ
     in at least as many words as their parities do in bits.
     """
@@ -105,7 +105,7 @@ def _lines(documents: DataFrame, classes, similarity: float, whole: bool) -> Dat
                 n = np.diff(first)
                 if not len(n):
                     continue
-                keep = n if whole else prefix_length(n, similarity)
+                keep = prefix_length(n, similarity)
                 total = np.cumsum(keep)
                 at = np.arange(int(total[-1])) + np.repeat(first[:-1] - total + keep, keep)
                 signature = mix(np.add.reduceat(mix(value + np.uint64(1)), first[:-1]) + n.astype(np.uint64))
@@ -120,6 +120,27 @@ def _lines(documents: DataFrame, classes, similarity: float, whole: bool) -> Dat
     return documents.mapInArrow(scan, f"document {kind}, line int, words int, signature long, parity long, values array<long>")
 
 
+def _chosen_lines(documents: DataFrame, classes) -> DataFrame:
+    """``document``, ``line`` and all word ``values`` of the lines that a third column lists for each document."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for t in chunks(rows.column(1)):
+                chosen = rows.column(2).slice(t.lo, t.hi - t.lo)
+                text, number = np.repeat(np.arange(len(chosen)), chosen.value_lengths().to_numpy()), chosen.flatten().to_numpy()
+                start, end, first = t.lines()
+                there = number < np.diff(first)[text]  # rows that share an id may have fewer lines
+                text, number = text[there], number[there]
+                line = first[text] + number
+                used, _, at, value = line_sets(t.ranges(start[line], end[line]), classes.value)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).slice(t.lo, t.hi - t.lo).take(pa.array(text[used])), pa.array(number[used].astype(np.int32)),
+                     pa.ListArray.from_arrays(at.astype(np.int32), value.view(np.int64))], names=["document", "line", "values"])
+
+    id_column, _, _ = documents.columns
+    kind = documents.schema[id_column].dataType.simpleString()
+    return documents.mapInArrow(scan, f"document {kind}, line int, values array<long>")
+
+
 def _possible(a: tuple, b: tuple, similarity: float) -> np.ndarray:
     """Whether two sets sharing a word can be similar enough, each given by its size, that word's place, and its parity."""
     total = a[0] + b[0]
@@ -128,11 +149,11 @@ def _possible(a: tuple, b: tuple, similarity: float) -> np.ndarray:
             & (np.bitwise_count(a[2] ^ b[2]) <= (1 - similarity) / (1 + similarity) * total + 1e-9))
 
 
-def candidates(group: np.ndarray, sets: tuple, similarity: float, large: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def candidates(group: np.ndarray, sets: tuple, similarity: float, large: int = 64, most: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of a row and a row before it in its group that may be similar, and whether the row has more.
 
     A group of up to ``large`` rows gives all its pairs; in a larger one each
-    row gives only the first row it may be similar to.
+    row gives only the first ``most`` rows it may be similar to.
     """
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
     edge = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(group) else np.zeros(1, int)
@@ -143,8 +164,11 @@ def candidates(group: np.ndarray, sets: tuple, similarity: float, large: int = 6
             mine = np.arange(at, min(at + step, lo + rows))
             theirs = np.arange(lo, mine[-1] + 1)
             close = _possible(tuple(x[mine, None] for x in sets), tuple(x[None, theirs] for x in sets), similarity) & (theirs < mine[:, None])
-            many = close.sum(axis=1)
-            found.append((mine[many > 0], lo + close.argmax(axis=1)[many > 0], many[many > 0] > 1))
+            row, other = np.nonzero(close)
+            many = np.bincount(row, minlength=len(mine))
+            early = np.arange(len(row)) - (np.cumsum(many) - many)[row] < most
+            row, other = row[early], other[early]
+            found.append((mine[row], lo + other, many[row] > most))
     few = np.flatnonzero(np.repeat((size > 1) & (size <= large), size))
     for lag in range(1, large):
         few = few[few >= lag]
@@ -165,7 +189,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     rows = documents.select(id_column, text_column)
     kind = documents.schema[id_column].dataType.simpleString()
     classes = rows.sparkSession.sparkContext.broadcast(rarity(rows, text_column))
-    lines = written(_lines(rows, classes, similarity, whole=False), "lines")
+    lines = written(_lines(rows, classes, similarity), "lines")
     first = F.min(F.struct("document", "line", "words", "parity", "values")).alias("first")
     sets = written(lines.groupBy("signature").agg(first).select("signature", "first.*"), "line-sets")
     entry = f"value long, document {kind}, line int, words int, at int, parity long"
@@ -204,9 +228,10 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The lines of those pairs whose whole word sets are similar enough."""
         needed = written(pairs.select("document", "line").union(pairs.select("from_document", "from_line")).distinct(), "line-pairs")
-        texts = rows.join(small_side(written(needed.select(F.col("document").alias(id_column)).distinct(), "line-pairs")), id_column, "left_semi")
-        whole = written(_lines(texts, classes, similarity, whole=True).select("document", "line", "values")
-                        .join(small_side(needed), ["document", "line"], "left_semi").dropDuplicates(["document", "line"]), "line-sets")
+        few = needed.limit(500_001).count() <= 500_000
+        by_document = needed.groupBy(F.col("document").alias(id_column)).agg(F.collect_list("line").alias("chosen"))
+        texts = rows.join(F.broadcast(by_document) if few else by_document, id_column)
+        whole = written(_chosen_lines(texts, classes).dropDuplicates(["document", "line"]), "line-sets")
         theirs = whole.select(F.col("document").alias("from_document"), F.col("line").alias("from_line"), F.col("values").alias("theirs"))
         shared = F.size(F.array_intersect("values", "theirs"))
         return written(pairs.join(whole, ["document", "line"]).join(theirs, ["from_document", "from_line"])

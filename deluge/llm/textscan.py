@@ -90,6 +90,12 @@ class Texts:
         start = np.sort(np.concatenate([self.offsets[:-1], feeds + 1]))
         return start, np.sort(np.concatenate([self.offsets[1:], feeds])), first
 
+    def ranges(self, start: np.ndarray, end: np.ndarray) -> Texts:
+        """The bytes between each start and end as texts of their own."""
+        offsets = np.concatenate([[0], np.cumsum(end - start)])
+        at = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)
+        return Texts(0, len(start), self.data[at], offsets)
+
     def hasher(self) -> Hasher:
         return Hasher(self.data)
 

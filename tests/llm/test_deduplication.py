@@ -23,13 +23,16 @@ def test_lines_with_an_earlier_similar_line_go(documents, texts):
         assert rows[d].text == kept
 
 
-def test_large_groups_settle_by_their_first_candidate():
-    """Groups beyond the limit give each row its first possible partner and say if there are more."""
+@pytest.mark.parametrize("most, want", [
+    (1, [(2, 0, False), (3, 1, False), (4, 0, True), (5, 0, True), (8, 7, False)]),
+    (2, [(2, 0, False), (3, 1, False), (4, 0, False), (4, 2, False), (5, 0, True), (5, 2, True), (8, 7, False)])])
+def test_large_groups_report_their_first_candidates(most, want):
+    """Groups beyond the limit give each row its first possible partners and say if there are more."""
     size, at = np.full(9, 10), np.zeros(9, np.int64)
     parity = np.array([0, 2**40 - 1, 0, 2**40 - 1, 0, 0, 2**20 - 1, 1, 0], np.uint64)
     group = np.array([1, 1, 1, 1, 1, 1, 1, 2, 2])
-    row, first, more = line_dedup.candidates(group, (size, at, parity), 0.8, large=3)
-    assert sorted(zip(row.tolist(), first.tolist(), more.tolist())) == [(2, 0, False), (3, 1, False), (4, 0, True), (5, 0, True), (8, 7, False)]
+    row, first, more = line_dedup.candidates(group, (size, at, parity), 0.8, large=3, most=most)
+    assert sorted(zip(row.tolist(), first.tolist(), more.tolist())) == want
 
 
 def test_components_over_brute_force(spark):

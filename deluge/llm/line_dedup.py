@@ -159,7 +159,7 @@ def candidates(group: np.ndarray, sets: tuple, similarity: float, large: int = 6
     edge = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(group) else np.zeros(1, int)
     size = np.diff(edge)
     for lo, rows in zip(edge[:-1][size > large], size[size > large]):
-        step = max(1, (1 << 20) // rows)
+        step = max(1, (1 << 18) // rows)
         for at in range(lo, lo + rows, step):
             mine = np.arange(at, min(at + step, lo + rows))
             theirs = np.arange(lo, mine[-1] + 1)

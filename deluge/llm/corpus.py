@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/corpus/{purpose}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to shared storage and read it back.
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for steps that nothing reads after the block; it is removed then."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def written(df: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to shared storage, on request inside a given folder, and read it back.
 
     Later steps read the stored rows, so a lost executor costs no earlier
     work, and each row is computed once however often it is used.
     """
-    path = new_folder(df.sparkSession, purpose)
+    path = f"{folder}/{purpose}-{uuid.uuid4().hex}" if folder else new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

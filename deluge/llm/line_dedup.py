@@ -20,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deluge.llm.corpus import small_side, whole_groups, written
+from deluge.llm.corpus import new_folder, passing_folder, small_side, whole_groups, written
 from deluge.llm.textscan import Texts, chunks, mix
 
 SIMILARITY = 0.8
@@ -180,18 +181,20 @@ def candidates(group: np.ndarray, sets: tuple, similarity: float, large: int = 6
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY, folder: str | None = None) -> DataFrame:
     """``document`` and ``line`` (from 0) of every line with an earlier line at least ``similarity`` alike.
 
     Earlier means a smaller document id, or a smaller line number in the
     same document; an earlier line counts even if it is removed itself.
+    The result reads steps stored in ``folder``, by default a new one.
     """
+    folder = folder or new_folder(documents.sparkSession, "line-dedup")
     rows = documents.select(id_column, text_column)
     kind = documents.schema[id_column].dataType.simpleString()
     classes = rows.sparkSession.sparkContext.broadcast(rarity(rows, text_column))
-    lines = written(_lines(rows, classes, similarity), "lines")
+    lines = written(_lines(rows, classes, similarity), "lines", folder)
     first = F.min(F.struct("document", "line", "words", "parity", "values")).alias("first")
-    sets = written(lines.groupBy("signature").agg(first).select("signature", "first.*"), "line-sets")
+    sets = written(lines.groupBy("signature").agg(first).select("signature", "first.*"), "line-sets", folder)
     entry = f"value long, document {kind}, line int, words int, at int, parity long"
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,6 +222,10 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches):
+            same = np.diff(part.column(0).to_numpy()) == 0
+            part = part.filter(pa.array(np.append(same, False) | np.append(False, same)))
+            document = pc.rank(part.column(1), null_placement="at_start", tiebreaker="dense").to_numpy()
+            part = part.take(pa.array(np.lexsort((part.column(2).to_numpy(), document, part.column(0).to_numpy()))))
             group = part.column(0).to_numpy()
             words, at, parity = (part.column(k).to_numpy() for k in (3, 4, 5))
             mine, theirs, more = map(pa.array, candidates(group, (words.astype(np.int64), at.astype(np.int64), parity.view(np.uint64)), similarity))
@@ -227,22 +234,22 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The lines of those pairs whose whole word sets are similar enough."""
-        needed = written(pairs.select("document", "line").union(pairs.select("from_document", "from_line")).distinct(), "line-pairs")
+        needed = written(pairs.select("document", "line").union(pairs.select("from_document", "from_line")).distinct(), "line-pairs", folder)
         few = needed.limit(500_001).count() <= 500_000
         by_document = needed.groupBy(F.col("document").alias(id_column)).agg(F.collect_list("line").alias("chosen"))
         texts = rows.join(F.broadcast(by_document) if few else by_document, id_column)
-        whole = written(_chosen_lines(texts, classes).dropDuplicates(["document", "line"]), "line-sets")
+        whole = _chosen_lines(texts, classes).dropDuplicates(["document", "line"])  # shuffled once for both sides
         theirs = whole.select(F.col("document").alias("from_document"), F.col("line").alias("from_line"), F.col("values").alias("theirs"))
         shared = F.size(F.array_intersect("values", "theirs"))
         return written(pairs.join(whole, ["document", "line"]).join(theirs, ["from_document", "from_line"])
-                       .where(shared >= similarity * (F.size("values") + F.size("theirs") - shared) - 1e-9).select("document", "line").distinct(), "similar-lines")
+                       .where(shared >= similarity * (F.size("values") + F.size("theirs") - shared) - 1e-9).select("document", "line").distinct(), "similar-lines", folder)
 
     entries = sets.select("document", "line", "words", "parity", "values").mapInArrow(spread, entry)
-    found = written(entries.repartition("value").sortWithinPartitions("value", "document", "line")
-                    .mapInArrow(compare, f"value long, document {kind}, line int, from_document {kind}, from_line int, more boolean"), "line-pairs")
+    found = written(entries.repartition("value").sortWithinPartitions("value")
+                    .mapInArrow(compare, f"value long, document {kind}, line int, from_document {kind}, from_line int, more boolean"), "line-pairs", folder)
     place = ["document", "line"]
     settled = confirmed(found.select(*place, "from_document", "from_line").distinct())
-    left = written(found.where("more").join(settled, place, "left_anti").select("value", *place).distinct(), "line-pairs")
+    left = written(found.where("more").join(settled, place, "left_anti").select("value", *place).distinct(), "line-pairs", folder)
     if left.isEmpty():
         similar = settled
     else:
@@ -254,7 +261,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
                  .where(F.least("a.words", "b.words") >= similarity * F.greatest("a.words", "b.words") - 1e-9)
                  .where(F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= (1 - similarity) / (1 + similarity) * total + 1e-9)
                  .select("a.document", "a.line", F.col("b.document").alias("from_document"), F.col("b.line").alias("from_line")).distinct())
-        similar = settled.union(confirmed(written(pairs, "line-pairs")))
+        similar = settled.union(confirmed(written(pairs, "line-pairs", folder)))
     matched = sets.join(similar.withColumn("matched", F.lit(True)), place, "left").select("signature", F.struct(*place).alias("first"), "matched")
     return (lines.select(*place, "signature").join(matched, "signature")
             .where(F.col("matched") | (F.struct(*place) != F.col("first"))).select(*place))
@@ -267,8 +274,9 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
     earlier is left with an empty text.  Lines without a word stay.  Null and
     empty texts are unchanged.  Rows that share an id count as one document.
     """
-    removed = repeated_lines(documents, id_column, text_column, similarity)
-    gone = written(removed.groupBy(F.col("document").alias(id_column)).agg(F.sort_array(F.collect_set("line")).alias("removed_lines")), "removed-lines")
+    with passing_folder(documents.sparkSession, "line-dedup") as folder:
+        removed = repeated_lines(documents, id_column, text_column, similarity, folder)
+        gone = written(removed.groupBy(F.col("document").alias(id_column)).agg(F.sort_array(F.collect_set("line")).alias("removed_lines")), "removed-lines")
     text = F.array_join(F.filter(F.split(F.col(text_column), "\n", -1), lambda x, i: ~F.array_contains("removed_lines", i)), "\n")
     return (documents.drop("removed_lines").join(small_side(gone, 100_000), id_column, "left")
             .withColumn(text_column, F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(text))

@@ -81,7 +81,7 @@ def announce_cycles(spark: SparkSession, source: str, state: str, files_per_batc
         keys.write.mode("append").partitionBy("forecast_range", "cycle_day").parquet(leads_path)
         touched = keys.select("forecast_range", "cycle_day", "cycle_time").distinct()
         seen = (sp.read.schema(LEADS_SCHEMA).parquet(leads_path)
-                .join(F.broadcast(touched), ["forecast_range", "cycle_day", "cycle_time"], "left_semi")
+                .join(touched, ["forecast_range", "cycle_day", "cycle_time"], "left_semi")
                 .select("forecast_range", "cycle_time", "lead_hour"))
         done = (seen.distinct().where(FC.is_expected_lead(F.col("forecast_range"), F.col("lead_hour")))
                 .groupBy("forecast_range", "cycle_time").agg(F.count(F.lit(1)).alias("n"))

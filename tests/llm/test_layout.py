@@ -78,3 +78,14 @@ def test_leaks_are_found_though_words_were_replaced(spark, documents, texts, not
     same = {d for d, t in enumerate(texts) if t in (texts[2], texts[2].replace("the", "a", 1))}
     assert {r.doc_id for r in decontamination.contaminated(documents, benchmark).collect()} == same
     assert decontamination.contaminated(nothing, benchmark).collect() == []
+
+
+def test_parts_of_items_and_items_with_added_words_are_found(spark):
+    long, short = [f"long{k}" for k in range(53)], [f"short{k}" for k in range(15)]
+    made_up = [(1, "so " + " ".join(long[10:30]) + " and on"), (2, " ".join(short[:7] + ["added"] + short[7:])), (3, " ".join(short[:7] + short[8:])),
+               (4, " ".join(long[:8]) + " something else entirely follows here"), (5, " ".join(long[:20] + ["added"] * 9 + long[20:]))]
+    leaks = decontamination.contaminated(spark.createDataFrame(made_up, "doc_id long, text string"),
+                                         spark.createDataFrame([(10, " ".join(long)), (11, " ".join(short))], "item_id int, text string"))
+    found = {(r.doc_id, r.item_id): (round(r.overlap * (53 if r.item_id == 10 else 15)), r.matched) for r in leaks.collect()}
+    assert set(found) == {(1, 10), (2, 11), (3, 11), (5, 10)}
+    assert (found[1, 10], found[2, 11][0], found[3, 11][0], found[5, 10]) == ((20, 20), 15, 14, (33, 33))

@@ -30,10 +30,16 @@ def _words(text: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def _hits(texts: DataFrame, seeds: tuple[str, ...]) -> DataFrame:
-    """Add ``place`` and ``hash`` for every place where a whole seed fits into ``words``."""
-    span = max(map(len, seeds))
+def _whole(words: Column) -> Column:
+    """Hash of all the words, apart from those of the seeds."""
+    return F.xxhash64(F.lit(-1), words)
+
+
+def _hits(texts: DataFrame, seeds: tuple[str, ...], lengths: tuple[int, ...] = ()) -> DataFrame:
+    """Add ``place`` and ``hash`` for every place where a whole seed, or as many words as one of ``lengths``, fits into ``words``."""
+    span = min([max(map(len, seeds)), *lengths])  # a seed that leaves the text has fewer words to hash and meets nothing
     hashes = [F.xxhash64(F.lit(k), *[F.get("words", F.col("place") + i) for i, c in enumerate(seed) if c == "1"]) for k, seed in enumerate(seeds)]
+    hashes += [_whole(F.slice("words", F.col("place") + 1, n)) for n in lengths]
     placed = texts.select("*", F.posexplode("words").alias("place", "word")).drop("word").where(F.col("place") <= F.size("words") - span)
     return placed.select("*", F.explode(F.array(*hashes)).alias("hash"))
 
@@ -74,17 +80,22 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
     item's id, ``overlap`` (the share of the item's words that agree),
     ``matched`` (agreeing words in the best stretch) and ``place`` (the
     document's word where the item begins, negative if its beginning is cut
-    off).  An item shorter than a seed cannot be told from ordinary wording
-    and is never reported; null and empty texts match nothing; repeated
-    documents with one id give one pair.
+    off) and ``item_words`` (the item's length).  An item shorter than a seed
+    is found only where all its words follow each other unchanged; whether so
+    short a match means anything is for the caller to judge by its length.
+    Null and empty texts match nothing; repeated documents with one id give
+    one pair.
     """
     span = max(map(len, seeds))
-    items = written(benchmark.select(F.col(item_column).alias("item"), _words(item_text).alias("words")).where(F.size("words") >= span), "benchmark")
-    hashes = written(_hits(items, seeds).select("hash", "item", F.col("place").alias("at"), F.size("words").alias("length")).distinct(), "benchmark")
+    items = written(benchmark.select(F.col(item_column).alias("item"), _words(item_text).alias("words")).where(F.size("words") > 0), "benchmark")
+    short = items.where(F.size("words") < span)
+    lengths = tuple(sorted(r.n for r in short.select(F.size("words").alias("n")).distinct().collect()))
+    places = _hits(items.where(F.size("words") >= span), seeds).unionByName(short.select("*", F.lit(0).alias("place"), _whole(F.col("words")).alias("hash")))
+    hashes = written(places.select("hash", "item", F.col("place").alias("at"), F.size("words").alias("length")).distinct(), "benchmark")
     wanted = F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes
     start = F.col("place") - F.col("at")
     first = F.greatest(start - SHIFT, F.lit(0))  # the document's words around the item
-    found = (_hits(documents.select(F.col(id_column).alias("document"), _words(text_column).alias("words")), seeds)
+    found = (_hits(documents.select(F.col(id_column).alias("document"), _words(text_column).alias("words")), seeds, lengths)
              .join(wanted, "hash")
              .select("document", "item", start.alias("start"), (start - first).alias("skip"),
                      F.slice("words", first + 1, start + F.col("length") + SHIFT - first).alias("there"))
@@ -97,7 +108,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "d
                                             *[agree(k).alias(f"shifted{k}") for k in range(-SHIFT, SHIFT + 1) if k])
     shifted = [F.col(f"shifted{k}") for k in range(-SHIFT, SHIFT + 1) if k]
     most = F.greatest(*[_joined(*x) for other in shifted for x in ((F.col("straight"), other), (other, F.col("straight")))])
-    judged = laid.select("document", "item", "start", (most / F.col("length")).alias("overlap"), _longest(F.col("straight"), min_overlap).alias("matched"))
-    best = F.max(F.struct("overlap", "matched", (-F.col("start")).alias("early")))
-    return (judged.where((F.col("overlap") >= min_overlap) | (F.col("matched") >= min_words)).groupBy("document", "item").agg(best.alias("best"))
-            .select(F.col("document").alias(id_column), F.col("item").alias(item_column), "best.overlap", "best.matched", (-F.col("best.early")).alias("place")))
+    judged = laid.select("document", "item", "start", "length", (most / F.col("length")).alias("overlap"), _longest(F.col("straight"), min_overlap).alias("matched"))
+    enough = F.when(F.col("length") < span, F.col("overlap") == 1).otherwise((F.col("overlap") >= min_overlap) | (F.col("matched") >= min_words))
+    best = F.max(F.struct("overlap", "matched", (-F.col("start")).alias("early"), "length"))
+    return (judged.where(enough).groupBy("document", "item").agg(best.alias("best"))
+            .select(F.col("document").alias(id_column), F.col("item").alias(item_column), "best.overlap", "best.matched", (-F.col("best.early")).alias("place"),
+                    F.col("best.length").alias("item_words")))

@@ -89,3 +89,10 @@ def test_parts_of_items_and_items_with_added_words_are_found(spark):
     found = {(r.doc_id, r.item_id): (round(r.overlap * (53 if r.item_id == 10 else 15)), r.matched) for r in leaks.collect()}
     assert set(found) == {(1, 10), (2, 11), (3, 11), (5, 10)}
     assert (found[1, 10], found[2, 11][0], found[3, 11][0], found[5, 10]) == ((20, 20), 15, 14, (33, 33))
+
+
+def test_short_items_are_found_whole_only(spark):
+    made_up = [(1, "they asked: Who wrote the old song"), (2, "who wrote the new song"), (3, "yes"), (4, "who wrote the old"), (5, "well yes it was " + "so " * 20)]
+    leaks = decontamination.contaminated(spark.createDataFrame(made_up, "doc_id long, text string"),
+                                         spark.createDataFrame([(10, "who wrote the old song"), (11, "Yes"), (12, "")], "item_id int, text string"))
+    assert {(r.doc_id, r.item_id, r.place, r.item_words) for r in leaks.collect()} == {(1, 10, 2, 5), (3, 11, 0, 1), (5, 11, 1, 1)}

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from deluge.llm import decontamination, language_id, line_dedup, packing, simhash
 from deluge.llm.corpus import read_table, small_side, written
 
+LEAST_ITEM_WORDS = 5  # a benchmark item with fewer words removes no document
+
 
 def _without(documents: DataFrame, gone: DataFrame) -> DataFrame:
     """The documents whose id is not listed."""
@@ -21,8 +23,15 @@ def _without(documents: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Documents without a language go: those without a letter."""
+    """Documents without a letter go, as they have no language.
+
+    No answer of the network rejects a document: it names a language for
+    every text with a letter.  Without labels to learn from there is no
+    network, and the letters alone decide.
+    """
     network = language_id.train(documents)
+    if network is None:
+        return documents.where(F.coalesce(language_id.has_letter("text"), F.lit(False)))
     found = language_id.identify(documents, network)
     return _without(documents, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
 
@@ -39,8 +48,9 @@ def remove_near_duplicates(spark: SparkSession, documents: DataFrame, root: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Documents that hold an item of the benchmark go."""
-    return _without(documents, decontamination.contaminated(documents, read_table(spark, root, "benchmark")))
+    """Documents that hold an item of the benchmark, or a long part of one, go; items of very few words are ordinary wording and remove none."""
+    found = decontamination.contaminated(documents, read_table(spark, root, "benchmark"))
+    return _without(documents, found.where(F.col("item_words") >= LEAST_ITEM_WORDS))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deluge.llm.textscan import Texts, byte_texts, chunks
@@ -158,6 +158,11 @@ def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
     return fit([x for _, x, _ in found], [x for _, _, x in found])
 
 
+def has_letter(text_column: str) -> Column:
+    """Whether a text has a letter of any script; null for a null text."""
+    return F.col(text_column).rlike(r"\p{L}")
+
+
 def identify(documents: DataFrame, network: ByteNetwork | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id, ``lang_pred`` and ``score`` (mean probability of that language) of every whole text."""
     held = documents.sparkSession.sparkContext.broadcast(network)
@@ -181,5 +186,4 @@ def identify(documents: DataFrame, network: ByteNetwork | None, id_column: str =
                 yield pa.RecordBatch.from_arrays([rows.column(0).slice(t.lo, t.hi - t.lo), pa.array(names[best], pa.string()), pa.array(score)],
                                                  names=[id_column, "lang_pred", "score"])
 
-    has_letter = F.col(text_column).rlike(r"\p{L}")
-    return documents.select(id_column, text_column, has_letter.alias("letters")).mapInArrow(predict, f"`{id_column}` {kind}, lang_pred string, score double")
+    return documents.select(id_column, text_column, has_letter(text_column).alias("letters")).mapInArrow(predict, f"`{id_column}` {kind}, lang_pred string, score double")

@@ -1,17 +1,20 @@
-"""Interpolated modified Kneser-Ney model of word pairs, counted in Spark and read by memory-mapping.
+"""Interpolated modified Kneser-Ney model of word sequences, counted in Spark and read by memory-mapping.
 
 Words are counted first; their sorted hashes, split into files by leading
-bits, give every word a number.  Pairs of numbers are then counted.  Both
-counts leave the tasks as packed sorted arrays per bucket, meet their like
+bits, give every word a number.  Sequences of ``order`` numbers are then
+counted, and from the distinct ones follow the counts of all shorter ones.
+Counts leave the tasks as packed sorted arrays per bucket, meet their like
 in a shuffle, and are written as sorted arrays to shared storage, where
 workers map them and look up whole batches of texts at once.  A very
-frequent word spreads over all buckets of pairs, as pairs are dealt by a
-hash of both words.
+frequent word or pair spreads over all buckets, as sequences are dealt by a
+hash of all their words.
 
 A text is its lower-case words and one end.  The probability of a token
-given the one before it is its discounted count there, plus the discounted
-mass times the probability of meeting the token in any new surrounding,
-which in turn reserves mass for tokens never seen.
+given those before it is its discounted count there, plus the discounted
+mass times its probability given one token less; the last of these is that
+of meeting the token in any new surrounding, which in turn reserves mass for
+tokens never seen.  A shorter sequence counts once for each token met before
+it; one that begins a text has none before it and counts as often as it occurs.
 """
 
 from __future__ import annotations
@@ -29,10 +32,12 @@ from deluge.llm.files import map_array, save_array
 from deluge.llm.textscan import Texts, chunks, mix, sums
 
 WORD_BITS = 6  # words lie in 2**6 files by the leading bits of their hash
-PAIRS_PER_BUCKET = 1_000_000  # tokens for each bucket of pairs
+ORDER = 3  # words in the longest sequences
+TOKENS_PER_BUCKET = 1_000_000  # for each bucket of sequences
 _BATCH = 1_500_000  # entries a task gathers before it packs them
 _END, _START = np.uint64(1), np.uint64(2)  # hashes of the end of a text and of what comes before its first word
-_LOW = np.uint64(0xFFFFFFFF)
+_NONE = 0xFFFFFFFF  # number of what lies before the start of a text
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _PACKED = "bucket long, keys binary, values binary"
 
 
@@ -50,6 +55,22 @@ def _before(tokens: np.ndarray, first: np.ndarray, start) -> np.ndarray:
     return before
 
 
+def _sequences(numbers: np.ndarray, first: np.ndarray, start: int, order: int) -> np.ndarray:
+    """A row for each token: the numbers of the ``order`` - 1 tokens before it, and its own."""
+    columns = [numbers]
+    for k in range(order - 1):
+        columns.append(_before(columns[-1], first, _NONE if k else start))
+    return np.stack(columns[::-1], axis=1)
+
+
+def _keys(sequences: np.ndarray) -> np.ndarray:
+    """A 64-bit key of each row of numbers: the numbers themselves for up to two, else a hash."""
+    key = sequences[:, 0].astype(np.uint64)
+    for k in range(1, sequences.shape[1]):
+        key = (key << np.uint64(32) if k == 1 else mix(key) * _STEP) + sequences[:, k].astype(np.uint64)
+    return key
+
+
 def _planes(values: np.ndarray) -> bytes:
     """An array's bytes by significance, so that compression in the shuffle finds the runs in sorted numbers."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.dtype.itemsize).T).tobytes()
@@ -71,46 +92,63 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _packed(bucket: np.ndarray, keys: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row per bucket with its keys (sorted) and rows of values."""
+    """A row per bucket with its keys, or rows of numbers, in the given order and their rows of values."""
     order = np.argsort(bucket, kind="stable")
     bucket, keys, values = bucket[order], keys[order], values[order]
     edge = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else np.zeros(1, int)
     for lo, hi in zip(edge[:-1], edge[1:]):
-        yield pa.RecordBatch.from_arrays([pa.array([int(bucket[lo])], pa.int64()), pa.array([_planes(keys[lo:hi])], pa.binary()),
+        yield pa.RecordBatch.from_arrays([pa.array([int(bucket[lo])], pa.int64()), pa.array([_planes(np.ascontiguousarray(keys[lo:hi].T).ravel())], pa.binary()),
                                           pa.array([_planes(np.ascontiguousarray(values[lo:hi].T).ravel())], pa.binary())], names=["bucket", "keys", "values"])
 
 
-def _merged(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """All keys of a bucket with their summed values, from the rows of all tasks."""
+def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of a bucket with their summed counts, from the rows of all tasks."""
     keys = [_from_planes(x, np.uint64) for x in table["keys"].to_pylist()]
-    values = [_from_planes(x, np.int64 if width > 1 else np.uint32).reshape(width, -1).T for x in table["values"].to_pylist()]
-    return _summed(np.concatenate(keys), np.concatenate(values).astype(np.int64))
+    counts = [_from_planes(x, np.uint32)[:, None] for x in table["values"].to_pylist()]
+    return _summed(np.concatenate(keys), np.concatenate(counts).astype(np.int64))
 
 
-def _counted(texts: DataFrame, keys_of: Callable[[Texts], np.ndarray], bucket_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Count keys of all texts within each task and pack them by bucket."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+def _distinct(sequences: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys of the distinct rows of numbers, those rows, and the sums of their rows of ``values``."""
+    keys = _keys(sequences)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], sequences[order[first]], np.add.reduceat(values[order], first, axis=0)
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            yield from _packed(bucket_of(keys), keys, n.astype(np.uint32)[:, None])
 
+def _merged_sequences(table: pa.Table, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for sequences of ``length`` numbers with ``width`` values each."""
+    sequences = [_from_planes(x, np.uint32).reshape(length, -1).T for x in table["keys"].to_pylist()]
+    values = [_from_planes(x, np.int64).reshape(width, -1).T for x in table["values"].to_pylist()]
+    return _distinct(np.concatenate(sequences), np.concatenate(values))
+
+
+def _packed_sequences(bucket: np.ndarray, sequences: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pack rows of numbers ordered by their first two, which then compress well."""
+    order = np.argsort(_keys(sequences[:, :2]))
+    return _packed(bucket[order], sequences[order], values[order])
+
+
+def _counted(texts: DataFrame, keys_of: Callable[[Texts], np.ndarray], pack: Callable[[np.ndarray], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Gather keys of all texts within each task, and count and pack them by bucket."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for rows in batches:
             for t in chunks(rows.column(0)):
                 held.append(keys_of(t))
                 size += len(held[-1])
                 if size >= _BATCH:
-                    yield from flush()
+                    yield from pack(np.concatenate(held))
                     held, size = [], 0
         if size:
-            yield from flush()
+            yield from pack(np.concatenate(held))
 
     return texts.mapInArrow(count, _PACKED)
 
 
 class Words:
-    """The stored words: numbers, counts and, once pairs are counted, what Kneser-Ney needs of each."""
+    """The stored words: numbers, counts and, once sequences are counted, what Kneser-Ney needs of each."""
 
     def __init__(self, folder: str, sizes: dict[int, int]):
         self.folder, self.first, total = folder, {}, 0
@@ -128,6 +166,15 @@ class Words:
             self._maps[name] = map_array(f"{self.folder}/{name}.npy")
         return self._maps[name]
 
+    def columns(self, name: str) -> list[np.ndarray]:
+        """The columns that ``_together`` joined."""
+        if name not in self._maps:
+            held = map_array(f"{self.folder}/{name}.npy")
+            rows, *sizes = (int(x) for x in held[:64].view(np.uint64))
+            ends = np.cumsum([64, *[rows * x for x in sizes if x]])
+            self._maps[name] = [held[lo:hi].view(f"u{x}") for lo, hi, x in zip(ends[:-1], ends[1:], sizes)]
+        return self._maps[name]
+
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each of the sorted hashes, -1 for unknown words."""
         found = np.full(len(hashes), -1, np.int64)
@@ -153,51 +200,63 @@ class Words:
 
 @dataclass
 class Model:
-    """Where the counts lie, their totals, and the discounts for pairs and for surroundings."""
+    """Where the counts lie, their totals, and the discounts for sequences of each length and for surroundings."""
 
     words: Words
+    order: int
     buckets: int
     tokens: int
     vocabulary: int
     kinds_of_pairs: int
-    pair_discount: np.ndarray
+    discounts: dict[int, np.ndarray]
     word_discount: np.ndarray
     words_by_pairs: np.ndarray  # how many words occur in 1, 2, or more kinds of pairs
 
-    def _pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(keys), np.int64)
-        bucket = _pair_bucket(keys, self.buckets)
+    def _stored(self, length: int, keys: np.ndarray) -> np.ndarray:
+        """Of each sequence: its count; as beginning of longer ones their count, and the kinds met once, twice, more often."""
+        found = np.zeros((len(keys), 5), np.int64)
+        bucket = _bucket(keys, self.buckets)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
         for k in range(self.buckets):
             at = order[cuts[k]:cuts[k + 1]]
             if len(at):
-                there = self.words.array(f"pairs-{k}")
+                there, *values = self.words.columns(f"sequences-{length}-{k}")
                 if len(there):
                     place = np.minimum(np.searchsorted(there, keys[at]), len(there) - 1)
-                    found[at] = np.where(there[place] == keys[at], self.words.array(f"pair-counts-{k}")[place], 0)
+                    met = there[place] == keys[at]
+                    for j, column in enumerate(values):
+                        found[at[met], j] = column[place[met]]
         return found
 
-    def score(self, t: Texts) -> dict[str, np.ndarray]:
-        """Per text: its tokens, how many are known, the base score and the model's log10 probability."""
+    def probabilities(self, t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each token its count in training and its probability; and the index of each text's first token."""
         tokens, first = _tokens(t)
         hashes, where = np.unique(np.append(tokens, _START), return_inverse=True)
         number = self.words.numbers(hashes)
         order = np.argsort(number, kind="stable")
         table = np.zeros((len(hashes), 6), np.int64)  # count, kinds of pairs it ends; as first of a pair: count, kinds seen once, twice, more
         table[order, :1] = self.words.values("counts", number[order])
-        table[order, 1:] = self.words.values("pair-stats", number[order])
+        table[order, 1:] = self.words.values("stats", number[order])
         start, where = where[-1], where[:-1]
-        before = _before(where, first, start)
-        seen = table[where, 0]
-        known = (number[where] >= 0) & (number[before] >= 0)
-        pairs, place = np.unique(number[before][known].astype(np.uint64) << np.uint64(32) | number[where][known].astype(np.uint64), return_inverse=True)
-        together = np.zeros(len(where), np.int64)
-        together[known] = self._pair_counts(pairs)[place]
-        anew = self._anew(table[:, 1])[where]
-        context = table[before, 2]
-        mass = table[before, 3:] @ self.pair_discount[1:]
-        p = np.where(context > 0, (together - self.pair_discount[np.minimum(together, 3)] + mass * anew) / np.maximum(context, 1), anew)
+        sequences = _sequences(number[where], first, number[start], self.order)
+        p = self._anew(table[:, 1])[where]
+        context = table[_before(where, first, start), 2:]
+        for length, discount in self.discounts.items():
+            part = sequences[:, -length:]
+            known = ((part >= 0) & (part != _NONE)).all(axis=1)
+            keys, place = np.unique(_keys(part[known]), return_inverse=True)
+            stored = np.zeros((len(where), 5), np.int64)
+            stored[known] = self._stored(length, keys)[place]
+            count, total = stored[:, 0], context[:, 0]
+            p = np.where(total > 0, (count - discount[np.minimum(count, 3)] + context[:, 1:] @ discount[1:] * p) / np.maximum(total, 1), p)
+            context = np.roll(stored[:, 1:], 1, axis=0)
+            context[first[:-1]] = 0
+        return table[where, 0], p, first
+
+    def score(self, t: Texts) -> dict[str, np.ndarray]:
+        """Per text: its tokens, how many are known, the base score and the model's log10 probability."""
+        seen, p, first = self.probabilities(t)
         base = np.log10((seen + 1) / (self.tokens + self.vocabulary + 1))
         return {"n_tokens": np.diff(first), "n_known": sums((seen > 0).astype(np.int64), first),
                 "base_score": sums(base, first), "score": sums(np.log10(p), first)}
@@ -220,7 +279,7 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.where((found > 0) & (found < [1, 1, 2, 3]), found, [0, 0.5, 0.75, 0.9])
 
 
-def _pair_bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((mix(keys) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
@@ -229,8 +288,10 @@ def _few(values: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(values, 5), minlength=6)[1:5].tolist()
 
 
-def train(documents: DataFrame, text_column: str = "text") -> Model:
-    """Count all texts and write the model to shared storage."""
+def train(documents: DataFrame, text_column: str = "text", order: int = ORDER) -> Model:
+    """Count all texts and write the model, of sequences of up to ``order`` (at least 2) words, to shared storage."""
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = documents.sparkSession
     texts = documents.select(text_column)
     folder = new_folder(spark, "ngram-model")
@@ -238,65 +299,95 @@ def train(documents: DataFrame, text_column: str = "text") -> Model:
     def leading(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
 
+    def pack_words(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        keys, n = np.unique(hashes, return_counts=True)
+        return _packed(leading(keys), keys, n.astype(np.uint32)[:, None])
+
     def store_words(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
-        keys, n = _merged(table, 1)
+        keys, n = _merged(table)
         save_array(f"{folder}/words-{bucket}.npy", keys)
         save_array(f"{folder}/counts-{bucket}.npy", _narrow(n))
         return pa.table({"bucket": [bucket], "size": [len(keys)], "tokens": [int(n.sum())]})
 
     # what stands before a text's first word gets a number like a word, and is taken out of the totals below
-    found = written(_counted(texts, lambda t: np.append(_tokens(t)[0], _START), leading).groupBy("bucket")
+    found = written(_counted(texts, lambda t: np.append(_tokens(t)[0], _START), pack_words).groupBy("bucket")
                     .applyInArrow(store_words, "bucket long, size long, tokens long"), "ngram-sizes").toArrow().to_pydict()
     words = Words(folder, dict(zip(found["bucket"], found["size"])))
     marks = 0
     if words.total:
-        if words.total >= 1 << 32:
-            raise ValueError("more than 2**32 distinct words")
+        if words.total >= _NONE:
+            raise ValueError("too many distinct words for numbers of 32 bits")
         at = words.numbers(np.array([_START]))
         marks = int(words.values("counts", at)[0, 0])
     tokens = sum(found["tokens"]) - marks
-    buckets = max(1, -(-tokens // PAIRS_PER_BUCKET))
+    buckets = max(1, -(-tokens // TOKENS_PER_BUCKET))
+
+    if not tokens:
+        return Model(words, order, 0, 0, 0, 0, {}, np.zeros(4), np.zeros(3))
+    filled = sorted(words.sizes)
+    starts = np.array([words.first[b] for b in filled], np.uint64)
 
-    def pairs(t: Texts) -> np.ndarray:
+    def sequences(t: Texts) -> np.ndarray:
         tokens, first = _tokens(t)
         hashes, where = np.unique(np.append(tokens, _START), return_inverse=True)
-        number = words.numbers(hashes).astype(np.uint64)[where]
-        return _before(number[:-1], first, number[-1]) << np.uint64(32) | number[:-1]
-
-    def store_pairs(table: pa.Table) -> pa.Table:
-        bucket = table["bucket"][0].as_py()
-        keys, n = _merged(table, 1)
-        n = n[:, 0]
-        save_array(f"{folder}/pairs-{bucket}.npy", keys)
-        save_array(f"{folder}/pair-counts-{bucket}.npy", _narrow(n))
-        # of each word: kinds of pairs it ends; as first of a pair its count, and the kinds met once, twice, more often
-        zero = np.zeros(len(n), np.int64)
-        number, values = _summed(np.concatenate([keys & _LOW, keys >> np.uint64(32)]), np.concatenate(
-            [np.stack([zero + 1, zero, zero, zero, zero], axis=1), np.stack([zero, n, n == 1, n == 2, n > 2], axis=1).astype(np.int64)]))
-        rows = list(_packed(np.searchsorted(starts, number, side="right") - 1, number, values))
-        total = np.array([len(n), *_few(n)], np.int64)
-        return pa.concat_tables([pa.Table.from_batches(rows), pa.table({"bucket": pa.array([-1], pa.int64()), "keys": [b""], "values": [total.tobytes()]})])
+        number = words.numbers(hashes).astype(np.uint32)[where]
+        return _sequences(number[:-1], first, number[-1], order)
+
+    def pack_sequences(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+        keys, found, n = _distinct(found, np.ones((len(found), 1), np.int64))
+        return _packed_sequences(_bucket(keys, buckets), found, n)
+
+    def store_sequences(length: int) -> Callable[[pa.Table], pa.Table]:
+        def store(table: pa.Table) -> pa.Table:
+            bucket = table["bucket"][0].as_py()
+            if bucket < 0:  # totals of longer sequences
+                return table
+            keys, found, values = _merged_sequences(table, length, 1 if length == order else 5)
+            whole = found[:, 0] != _NONE  # others are shorter ones that begin a text
+            save_array(f"{folder}/sequences-{length}-{bucket}.npy", _together([keys[whole], *values[whole].T]))
+            n = values[:, 0]
+            shorter = np.zeros((len(n) + int(whole.sum()), 5), np.int64)
+            shorter[:len(n), 0] = np.where(whole, 1, n)
+            n = n[whole]
+            shorter[len(shorter) - len(n):, 1:] = np.stack([n, n == 1, n == 2, n > 2], axis=1)
+            keys, found, shorter = _distinct(np.concatenate([found[:, 1:], found[whole, :-1]]), shorter)
+            to = _bucket(keys, buckets) if length > 2 else np.searchsorted(starts, keys, side="right") - 1
+            return pa.concat_tables([pa.Table.from_batches(_packed_sequences(to, found, shorter)), totals(length, [len(n), *_few(n)])])
+        return store
+
+    def totals(length: int, values: list[int]) -> pa.Table:
+        return pa.table({"bucket": pa.array([-length], pa.int64()), "keys": [b""], "values": [np.array(values, np.int64).tobytes()]})
 
     def store_stats(table: pa.Table) -> pa.Table:
-        k = table["bucket"][0].as_py()
-        bucket = order[k]
-        number, values = _merged(table, 5)
+        if table["bucket"][0].as_py() < 0:
+            return table
+        bucket = filled[table["bucket"][0].as_py()]
+        number, _, values = _merged_sequences(table, 1, 5)
         dense = np.zeros((words.sizes[bucket], 5), np.int64)
         dense[number.astype(np.int64) - words.first[bucket]] = values
-        save_array(f"{folder}/pair-stats-{bucket}.npy", _narrow(dense))
+        save_array(f"{folder}/stats-{bucket}.npy", _narrow(dense))
         kinds = dense[:, 0]
-        return pa.table({"few": [_few(kinds)], "more": [int((kinds > 2).sum())]})
-
-    order = sorted(words.sizes)
-    starts = np.array([words.first[b] for b in order], np.uint64)
-    if not tokens:
-        return Model(words, buckets, 0, 0, 0, np.zeros(4), np.zeros(4), np.zeros(3))
-    stats = written(_counted(texts, pairs, lambda keys: _pair_bucket(keys, buckets)).groupBy("bucket").applyInArrow(store_pairs, _PACKED), "ngram-stats")
-    totals = sum(np.frombuffer(x, np.int64) for x in stats.where("bucket < 0").toArrow()["values"].to_pylist())
-    few = written(stats.where("bucket >= 0").groupBy("bucket").applyInArrow(store_stats, "few array<long>, more long"), "ngram-sizes").toArrow().to_pydict()
-    kinds = np.sum(few["few"], axis=0)
-    return Model(words, buckets, tokens, words.total - 1, int(totals[0]), _discounts(totals[1:]), _discounts(kinds), np.array([kinds[0], kinds[1], sum(few["more"])]))
+        return totals(1, [int((kinds > 2).sum()), *_few(kinds)])
+
+    counted = _counted(texts, sequences, pack_sequences)
+    for length in range(order, 1, -1):
+        counted = counted.groupBy("bucket").applyInArrow(store_sequences(length), _PACKED)
+    rows = written(counted.groupBy("bucket").applyInArrow(store_stats, _PACKED), "ngram-totals").toArrow()
+    total = {length: np.zeros(5, np.int64) for length in range(1, order + 1)}
+    for bucket, values in zip(rows["bucket"].to_pylist(), rows["values"].to_pylist()):
+        total[-bucket] += np.frombuffer(values, np.int64)
+    more, *kinds = total[1]
+    return Model(words, order, buckets, tokens, words.total - 1, int(total[2][0]), {k: _discounts(total[k][1:]) for k in range(2, order + 1)},
+                 _discounts(kinds), np.array([kinds[0], kinds[1], more]))
+
+
+def _together(columns: list[np.ndarray]) -> np.ndarray:
+    """Columns of whole numbers in one array of bytes, each as narrow as it can be, after their length and their numbers' sizes."""
+    columns = [columns[0], *[_narrow(x) for x in columns[1:]]]
+    head = np.zeros(8, np.uint64)
+    head[:len(columns) + 1] = [len(columns[0]), *[x.dtype.itemsize for x in columns]]
+    return np.concatenate([np.ascontiguousarray(x).view(np.uint8) for x in (head, *columns)])
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:

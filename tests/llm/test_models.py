@@ -28,29 +28,27 @@ def test_word_model_counts_and_beats_single_words(documents, texts):
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
-def test_word_probabilities_add_up_to_one(spark):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_word_probabilities_add_up_to_one(spark, order):
     made_up = ["a b a b c", "a c", "b b a d", "d a b c e", "e", None, "f g a b"]
-    model = ngram_model.train(spark.createDataFrame([(t,) for t in made_up], "text string"))
+    model = ngram_model.train(spark.createDataFrame([(t,) for t in made_up], "text string"), order=order)
 
-    def score(text):
-        return model.score(next(chunks(pa.array([text]))))["score"][0]
-    # p(x) = p(x, end) + sum over y of p(x) p(y | x); each factor follows from the scores of texts of one and two words
+    def last(text):
+        return model.probabilities(next(chunks(pa.array([text]))))[1]
     known = sorted({w for t in made_up for w in words(t)})
-    for x in (*known, "unseen"):
-        both = {y: 10 ** score(f"{x} {y}") / _end_after(model, y) for y in (*known, "unseen")}
-        assert 10 ** score(x) + sum(both.values()) == pytest.approx(10 ** score(x) / _end_after(model, x))
-
-
-def _end_after(model, word):
-    """p(end | word) from the stored counts."""
-    tokens, _ = ngram_model._tokens(next(chunks(pa.array([word]))))
-    w, end = (int(model.words.numbers(tokens[k:k + 1])[0]) for k in (0, 1))
-    anew = model._anew(model.words.values("pair-stats", np.array([end]))[:, 0])[0]
-    stats = model.words.values("pair-stats", np.array([w]))[0]
-    if not stats[1]:
-        return anew
-    c = int(model._pair_counts(np.array([w << 32 | end], np.uint64))[0])
-    return (c - model.pair_discount[min(c, 3)] + stats[2:] @ model.pair_discount[1:] * anew) / stats[1]
+    for before in ("", *known, "unseen", "a b", "b a", "d a b", "unseen a b", "a unseen", "b a b", "c c c"):
+        at = len(words(before))
+        assert last(before)[at] + sum(last(f"{before} {y}")[at] for y in (*known, "unseen")) == pytest.approx(1)
+
+
+def test_word_model_uses_more_than_one_word_before(spark):
+    made_up = spark.createDataFrame([("we see red cars",), ("they see blue cars",)] * 5, "text string")
+    scores = {}
+    for order in (2, ngram_model.ORDER):
+        model = ngram_model.train(made_up, order=order)
+        scores[order] = model.score(next(chunks(pa.array(["we see red cars", "we see blue cars"]))))["score"]
+    assert scores[2][0] == pytest.approx(scores[2][1])
+    assert scores[ngram_model.ORDER][0] > scores[ngram_model.ORDER][1] + 0.3
 
 
 def made_up_labels(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deluge.llm import (decontamination, language_id, line_dedup, ngram_model, packing, quality_classifier, quality_rules, sharding,
+from deluge.llm import (decontamination, exact_dedup, language_id, line_dedup, ngram_model, packing, quality_classifier, quality_rules, sharding,
                         simhash, training_order)
 from deluge.llm.corpus import fold, read_table
 
@@ -69,3 +69,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 4) == 2
     network = language_id.train(documents.where(~held_out))
     return language_id.identify(documents, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of equal texts and the copy that stays."""
+    found = exact_dedup.exact_copies(read_table(spark, root, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

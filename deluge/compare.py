@@ -12,7 +12,8 @@ import math
 from collections import Counter
 
 TABLES = ["watersheds", "study_areas", "rating_curves", "gauge_links", "flows", "global_flows", "forecasts",
-          "catalog_records", "tiles", "hand_cells", "layer_cells", "buildings"]
+          "catalog_records", "tiles", "hand_cells", "layer_cells", "buildings", "design_flows", "stored_objects",
+          "valley_tiles", "valley_cells"]
 
 
 def _norm(v, digits: int):

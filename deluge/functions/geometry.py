@@ -60,6 +60,26 @@ def albers(lon: Column, lat: Column) -> tuple[Column, Column]:
     return F.when(ok, rho * F.sin(theta)), F.when(ok, ALBERS_RHO0 - rho * F.cos(theta))
 
 
+# Latitude from authalic latitude: coefficients of sin 2b, sin 4b and sin 6b, in powers of the squared eccentricity.
+AUTHALIC_SERIES = (GRS80_E2 / 3 + 31 * GRS80_E2 ** 2 / 180 + 517 * GRS80_E2 ** 3 / 5040,
+                   23 * GRS80_E2 ** 2 / 360 + 251 * GRS80_E2 ** 3 / 3780, 761 * GRS80_E2 ** 3 / 45360)
+
+
+def albers_inverse(x: Column, y: Column) -> tuple[Column, Column]:
+    """(lon, lat) degrees of Albers metres; NaN beyond the poles."""
+    up = ALBERS_RHO0 - y
+    q = (ALBERS_C - (x * x + up * up) * (ALBERS_N / GRS80_A) ** 2) / ALBERS_N
+    b = F.asin(q / _q(math.pi / 2))
+    lat = b
+    for k, c in enumerate(AUTHALIC_SERIES, 1):
+        lat = lat + c * F.sin(2 * k * b)
+    # one Newton step takes the series' last fraction of a millimetre away
+    s2 = F.sin(lat) * F.sin(lat)
+    slope = 2 * (1 - GRS80_E2) * F.cos(lat) / ((1 - GRS80_E2 * s2) * (1 - GRS80_E2 * s2))
+    exact = lat + F.when(F.cos(lat) > 1e-9, (q - _q_col(F.degrees(lat))) / slope).otherwise(0.0)
+    return ALBERS_LON0 + F.degrees(F.atan2(x, up)) / ALBERS_N, F.degrees(exact)
+
+
 def project_points(pts: Column) -> Column:
     """A point list projected to Albers metres, element by element."""
     def one(p):
@@ -112,6 +132,11 @@ def point_in_ring(x: Column, y: Column, pts: Column) -> Column:
     return (hits % 2) == 1
 
 
+def grid_cell(x: Column, y: Column, size: float) -> Column:
+    """Id of the ``size``-degree grid cell that holds a point."""
+    return F.floor(y / size).cast("long") * F.lit(1 << 20) + F.floor(x / size).cast("long")
+
+
 def grid_cells(xmin: Column, ymin: Column, xmax: Column, ymax: Column, size: float) -> Column:
     """Ids of the ``size``-degree grid cells a box touches, for grid-bucketed spatial joins."""
     c0, c1 = F.floor(xmin / size).cast("long"), F.floor(xmax / size).cast("long")

@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deluge.functions.geometry import grid_cell, grid_cells
 from deluge.operators.series import pad_huc
 
+INDEX_DEG = 0.05  # squares of the index that brings points and tiles together
+
 
 def tile_extent(tiles: DataFrame) -> DataFrame:
     """Tile boxes: xmin, xmax, ymin, ymax from corner, cell size and shape."""
@@ -40,14 +43,18 @@ def cell_of_point(x: Column, y: Column, x0: Column, y0: Column, dx: Column, dy:
     return F.floor((y - y0) / dy).cast("int"), F.floor((x - x0) / dx).cast("int")
 
 
-def locate_points(points: DataFrame, tiles: DataFrame, x: str, y: str, key: list[str]) -> DataFrame:
+def locate_points(points: DataFrame, tiles: DataFrame, x: str, y: str, key: list[str], within: list[str] | None = None) -> DataFrame:
     """The first tile (by tile_id) whose grid contains each point, with (row, col).
 
-    Candidate tiles come from an equi-join on the watershed, then the box
-    test; the first tile is a ``min`` over (tile_id, row, col).
+    Tiles and points meet through the squares of a coarse grid, so a point
+    is only compared with tiles near it.  ``within`` names columns that a
+    point and its tile must share, by default the watershed.
     """
+    within = ["huc8"] if within is None else within
     ext = tile_extent(tiles)
-    cand = points.join(ext, "huc8")
+    ext = ext.select("tile_id", *within, "x0", "y0", "dx", "dy", "nrows", "ncols", F.explode(
+        grid_cells(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), INDEX_DEG)).alias("square"))
+    cand = points.withColumn("square", grid_cell(F.col(x), F.col(y), INDEX_DEG)).join(ext, ["square", *within])
     r, c = cell_of_point(F.col(x), F.col(y), F.col("x0"), F.col("y0"), F.col("dx"), F.col("dy"))
     cand = cand.withColumn("row", r).withColumn("col", c).where(
         (F.col("col") >= 0) & (F.col("col") < F.col("ncols")) & (F.col("row") >= 0) & (F.col("row") < F.col("nrows")))
@@ -87,8 +94,12 @@ def contingency(pairs: DataFrame, keys: list[str], pred: str = "flooded", truth:
     """
     p, t = F.col(pred), F.col(truth)
     cnt = lambda c: F.count(F.when(c, 1)).alias
-    g = pairs.groupBy(*keys).agg(cnt((p == 1) & (t == 1))("tp"), cnt((p == 1) & (t == 0))("fp"),
-                                 cnt((p == 0) & (t == 1))("fn"), cnt((p == 0) & (t == 0))("tn"))
+    return with_scores(pairs.groupBy(*keys).agg(cnt((p == 1) & (t == 1))("tp"), cnt((p == 1) & (t == 0))("fp"),
+                                                cnt((p == 0) & (t == 1))("fn"), cnt((p == 0) & (t == 0))("tn")), keys)
+
+
+def with_scores(g: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts tp, fp, fn, tn with CSI, POD, FAR, accuracy and F1; a score whose denominator is 0 is null."""
     tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
     div = F.try_divide
     return g.select(*keys, "tp", "fp", "fn", "tn", div(tp, tp + fp + fn).alias("csi"), div(tp, tp + fn).alias("pod"),

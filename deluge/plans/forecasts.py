@@ -175,8 +175,7 @@ def forecast_snapshots(spark: SparkSession, root: str, codes=None, forecast_rang
     return stored.select(*out.columns)
 
 
-def _forecast_snapshots_sql():
-    rng, d, h, red = DEFAULT_FORECAST
+def forecast_snapshots_sql(rng: str, d: str, h: int, red: str) -> str:
     step = FC.CYCLE_STEP[rng]
     tries = FC.LOOKBACK_TRIES[rng]
     agg = {"median": "median", "minimum": "min", "maximum": "max", "mean": "avg"}[red]
@@ -200,7 +199,7 @@ FROM rows w JOIN reaches r ON r.feature_id = w.feature_id
 GROUP BY ALL"""
 
 
-FORECAST_SNAPSHOTS_SQL = _forecast_snapshots_sql()
+FORECAST_SNAPSHOTS_SQL = forecast_snapshots_sql(*DEFAULT_FORECAST)
 
 
 def forecast_daily_all_cycles(spark: SparkSession, root: str, reducer: str = "median") -> DataFrame:

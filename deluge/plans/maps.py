@@ -251,24 +251,9 @@ DEFAULT_CLIP = ("07010205", "sa-010")
 
 def clip_all_or_none(spark: SparkSession, root: str, huc8: str = DEFAULT_CLIP[0],
                      area_id: str = DEFAULT_CLIP[1]) -> DataFrame:
-    """Per tile of a watershed: whether its box overlaps the study area's box, and whether all do.
-
-    Overlap needs positive width and height.  The area's box is four numbers
-    (one aggregate row); the all-or-none flag is a ``min`` over the tiles of
-    the one watershed, which is a handful of tile rows.
-    """
-    from pyspark.sql import Window
-    pts = table(spark, root, "study_areas").where(F.col("area_id") == area_id).select(F.explode("pts").alias("p"))
-    b = pts.agg(F.min("p.x"), F.max("p.x"), F.min("p.y"), F.max("p.y")).first()
-    t = G.tile_extent(table(spark, root, "tiles")).where(F.col("huc8") == huc8.strip().zfill(8))
-    if b[0] is None:
-        ov = F.lit(False)
-    else:
-        ov = ((F.least(F.col("xmax"), F.lit(b[1])) > F.greatest(F.col("xmin"), F.lit(b[0])))
-              & (F.least(F.col("ymax"), F.lit(b[3])) > F.greatest(F.col("ymin"), F.lit(b[2]))))
-    rows = t.select("huc8", "tile_id", F.coalesce(ov, F.lit(False)).alias("overlaps"))
-    allok = F.min(F.col("overlaps").cast("int")).over(Window.partitionBy("huc8")) == 1
-    return rows.select("tile_id", "overlaps", allok.alias("clipped"))
+    """Per tile of a watershed: whether its box overlaps the study area's box, and whether all do."""
+    tiles = table(spark, root, "tiles").where(S.pad_huc(F.col("huc8")) == huc8.strip().zfill(8))
+    return CL.clip_decisions(tiles, table(spark, root, "study_areas"), area_id).select("tile_id", "overlaps", "clipped")
 
 
 def stack_availability(spark: SparkSession, root: str, requests=None) -> DataFrame:
@@ -356,35 +341,28 @@ def newest_map(spark: SparkSession, root: str, requests=None) -> DataFrame:
 
 
 def evaluation_inputs(spark: SparkSession, root: str, mosaic: bool = True, tier: str | None = None) -> DataFrame:
-    """For every benchmark record with an event day: its watersheds, event and flood maps.
+    """For every benchmark record with an event: its watersheds, event and flood maps.
 
+    The event is a day or hour, a range of days or a return period.
     Mosaicked (default): one grid per record, the watersheds' maps merged
     with the first tile winning on overlaps (ix, iy, flooded, source_tile).
     Otherwise one map per watershed (huc8, tile_id, row, col, flooded).
-    Records described only by a range or a return period have no day and
-    are not mapped here.
     """
     from deluge.functions import catalog as C
     from deluge.operators import catalog as K
-    recs = K.normalize(table(spark, root, "catalog_records")).where(F.col("record_day").isNotNull())
+    from deluge.plans import scenarios
+    recs = scenarios.record_events(K.normalize(table(spark, root, "catalog_records"))).where("event_label is not null")
     if tier is not None:
         recs = recs.where(C.tier_key(F.col("tier")) == C.tier_key(F.lit(tier)))
-    d = F.date_format(F.col("record_day"), "yyyy-MM-dd")
-    text = F.when(F.col("record_hour").isNull(), d).otherwise(
-        F.concat(d, F.lit(" "), F.lpad(F.col("record_hour").cast("string"), 2, "0"), F.lit(":00:00")))
-    per = K.per_watershed(recs).select("file_name", "huc8", text.alias("request")).distinct()
-    linked = (S.parsed_requests(per).where("kind <> 'invalid'")
-              .select("file_name", "huc8", "request", "event_label").distinct())
-    # One row per record and watershed: small, and read by several branches below, so it is written
-    # once to the shared checkpoint folder instead of re-deriving the catalogue in every branch.
     shared_dir(spark)
-    linked = linked.checkpoint()
-    fm = flood_maps(spark, root, linked.select("huc8", "request").distinct())
-    cells = linked.select("file_name", "huc8", "event_label").distinct().join(fm, ["huc8", "event_label"])
+    recs = recs.checkpoint()
+    linked = K.per_watershed(recs).select("file_name", "huc8", "event_label").distinct()
+    fm = scenarios.record_maps(spark, root, recs)
+    cells = linked.join(fm, ["huc8", "event_label"])
     if not mosaic:
         return cells.select("file_name", "huc8", "event_label", "tile_id", "row", "col", "flooded")
     # Each record's lattice origin comes from its (record, tile) pairs, found from the stored maps' tiles
     # (one row per map tile, not per record cell), so the record cells are read once, by the mosaic itself.
-    map_tiles = fm.where(F.col("flooded").isNotNull()).select("huc8", "event_label", "tile_id").distinct()
-    used = linked.select("file_name", "huc8", "event_label").distinct().join(map_tiles, ["huc8", "event_label"])
-    return G.mosaic_first(cells, table(spark, root, "tiles"), ["file_name", "event_label"], used)
+    map_tiles = fm.select("huc8", "event_label", "tile_id").distinct()
+    return G.mosaic_first(cells, scenarios.terrain_tiles(spark, root), ["file_name", "event_label"],
+                          linked.join(map_tiles, ["huc8", "event_label"]))

@@ -47,7 +47,12 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("soil_moisture", D), ("twi", D), ("population", D), ("water", I),
                            ("benchmark", I)),
     "buildings": _schema(("building_id", L), ("huc8", S), ("footprint", POINTS)),
+    "design_flows": _schema(("huc8", S), ("return_period", I), ("feature_id", L), ("discharge", D)),
+    "stored_objects": _schema(("object_key", S), ("size_bytes", L), ("modified", TS)),
 }
+# Terrain along rivers: tiles as above, and cells that carry the static layers beside the height above drainage.
+SCHEMAS["valley_tiles"] = SCHEMAS["tiles"]
+SCHEMAS["valley_cells"] = T.StructType(SCHEMAS["hand_cells"].fields + SCHEMAS["layer_cells"].fields[3:])
 
 # The seven static layers of the feature stack, in stack order with the flood map last.
 STATIC_LAYERS = ["curve_number", "elevation", "flow_acc", "lulc", "slope", "soil_moisture", "twi"]

@@ -24,7 +24,7 @@ def test_newest_map_follows_pick_rule(spark, small):
 def test_evaluation_inputs_per_watershed_and_mosaic(spark, small):
     per = maps.evaluation_inputs(spark, small, mosaic=False)
     mos = maps.evaluation_inputs(spark, small, mosaic=True)
-    tiles = {r.tile_id: r for r in spark.read.parquet(small + "/tiles.parquet").collect()}
+    tiles = {r.tile_id: r for r in spark.read.parquet(small + "/tiles.parquet", small + "/valley_tiles.parquet").collect()}
     cells = {}
     for r in per.where(F.col("flooded").isNotNull()).collect():
         cells.setdefault((r.file_name, r.event_label), []).append(r)

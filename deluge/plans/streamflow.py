@@ -93,8 +93,8 @@ def range_reduce_snapshots(spark: SparkSession, root: str, ranges=None, write: b
     asked = (ranges.select(S.pad_huc(F.col("huc8")).alias("huc8"),
                            F.concat_ws("_", F.date_format("start", "yyyyMMdd"), F.date_format("end", "yyyyMMdd"),
                                        F.col("reducer")).alias("event_label")).distinct())
-    # a label names days only, so ranges that differ in their hours are stored apart
-    out = _write_snapshots(spark, root, snaps, f"range-{digest(ranges.select('start', 'end', 'reducer'))}", asked)
+    # a label names days only, so ranges that differ in their hours, or swap them between watersheds, are stored apart
+    out = _write_snapshots(spark, root, snaps, f"range-{digest(ranges.select('huc8', 'start', 'end', 'reducer'))}", asked)
     return out.select("huc8", "event_label", "feature_id", "discharge")
 
 
@@ -385,8 +385,8 @@ def global_model_snapshots(spark: SparkSession, root: str, requests=None, write:
     if not write:
         return snaps
     overwrite(spark, linked_series(gf, rc, requests), output_dir(spark, root, "global_series"))
-    # a label names the day only, so other times are stored apart
-    stored = append_missing(spark, snaps, output_dir(spark, root, "snapshots", f"global-{digest(requests.select('t'))}"),
+    # a label names the day only, so other times, or the same ones for other watersheds, are stored apart
+    stored = append_missing(spark, snaps, output_dir(spark, root, "snapshots", f"global-{digest(requests.select('huc8', 't'))}"),
                             ["huc8", "event_label"], ["huc8", "event_label"])
     asked = requests.select(S.pad_huc(F.col("huc8")).alias("huc8"),
                             F.date_format("t", "yyyyMMdd").alias("event_label")).distinct()

@@ -33,6 +33,17 @@ def test_ranges_that_differ_in_their_hours(spark, small):
         assert got == rows(want) and got
 
 
+def test_times_swapped_between_watersheds(spark, small):
+    a, b = [r.huc8 for r in spark.read.parquet(f"{small}/global_flows.parquet").join(
+        spark.read.parquet(f"{small}/rating_curves.parquet").withColumnRenamed("link_no", "rivid"), "rivid").select("huc8").distinct().limit(2).collect()]
+    for x, y in ((a, b), (b, a)):
+        times = [(x, "2016-10-08 12:00:00"), (y, "2016-10-08 15:00:00")]
+        assert rows(streamflow.global_model_snapshots(spark, small, times)) == rows(streamflow.global_model_snapshots(spark, small, times, write=False))
+        ranges = [(x, "2016-10-08 00:00:00", "2016-10-08 06:00:00", "mean"), (y, "2016-10-08 00:00:00", "2016-10-08 18:00:00", "mean")]
+        want = streamflow.range_reduce_snapshots(spark, small, ranges, write=False).select("huc8", "event_label", "feature_id", "discharge")
+        assert rows(streamflow.range_reduce_snapshots(spark, small, ranges)) == rows(want)
+
+
 def test_bad_model_ids_are_skipped(spark, small):
     from deluge.operators.series import model_reach_rows
     made_up = spark.createDataFrame([("nwm30-abc",), ("nwm30-99999999999999999999",), ("nwm30-7",)], "location_id string")

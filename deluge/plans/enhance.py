@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from deluge.operators import features as FT
 from deluge.operators import patches as P
 from deluge.operators import surrogate as M
-from deluge.plans.common import report, table
+from deluge.plans import scenarios
+from deluge.plans.common import DEFAULT_MAP_EVENT, report, table
 from deluge.plans.maps import INUNDATE_CTES, flood_maps
 from deluge.session import output_dir, path_exists
 
@@ -172,9 +173,24 @@ def enhance_map(spark: SparkSession, root: str, requests=None, m: int = DEFAULT_
     return out.select("tile_id", "row", "col", "score", "flooded")
 
 
-def enhance_with_model(spark: SparkSession, root: str, model, requests=None, m: int = DEFAULT_WINDOW,
+def neighbourhood_mean(batch):
+    """A patch model without training: the flooded share of the 3 x 3 cells around each cell, less a half."""
+    import numpy as np
+    flooded = np.pad(np.asarray(batch[:, -1], dtype=np.float64), ((0, 0), (1, 1), (1, 1)))
+    m = batch.shape[-1]
+    return sum(flooded[:, i:i + m, j:j + m] for i in range(3) for j in range(3)) / 9 - 0.5
+
+
+def terrain_features(spark: SparkSession, root: str, event: str = DEFAULT_MAP_EVENT) -> DataFrame:
+    """The eight-channel feature stack of all terrain, with the flood maps of one event."""
+    stack, incomplete = FT.feature_stack(scenarios.terrain_layers(spark, root), scenarios.maps_at(spark, root, event))
+    report("tiles without a full static layer stack (no features built)", incomplete)
+    return stack.select(*FEATURES_COLUMNS)
+
+
+def enhance_with_model(spark: SparkSession, root: str, model=neighbourhood_mean, event: str = DEFAULT_MAP_EVENT, m: int = 32,
                        threshold: float = 0.01, windows_per_side: int = 4) -> DataFrame:
-    """The low-fidelity flood map refined by a patch model over the eight-channel feature stack.
+    """The flood maps of all terrain refined by a patch model over the eight-channel feature stack.
 
     ``model`` maps a float32 batch (n, 8, m, m) of zero-padded windows, with
     the channels in stack order, to predictions (n, m, m); it is called on
@@ -182,11 +198,9 @@ def enhance_with_model(spark: SparkSession, root: str, model, requests=None, m:
     window predictions are blended centre-weighted, thresholded, and
     permanent water is removed.
     """
-    stack = prepare_features(spark, root, requests)
-    preds = P.score_patches(stack, FT.FEATURE_COLUMNS, m, model, windows_per_side)
-    blended = P.blend(preds, m, threshold).drop("flooded")
-    out = _dry_on_water(blended, _water(spark, root), threshold)
-    return out.select("tile_id", "row", "col", "score", "flooded")
+    preds = P.score_patches(terrain_features(spark, root, event), FT.FEATURE_COLUMNS, m, model, windows_per_side)
+    water = scenarios.terrain_layers(spark, root).where("water = 1").select("tile_id", "row", "col", F.lit(1).alias("is_water"))
+    return _dry_on_water(P.blend(preds, m, threshold).drop("flooded"), water, threshold).select("tile_id", "row", "col", "score", "flooded")
 
 
 PATCH_WINDOWS_SQL = f"""

@@ -263,8 +263,18 @@ def test_enhance_with_model_on_tables(spark, small):
     def echo(batch):
         return batch[:, -1]
     out = enhance.enhance_with_model(spark, small, echo, m=8)
-    stack = enhance.prepare_features(spark, small)
+    stack = enhance.terrain_features(spark, small)
     j = out.join(stack.select("tile_id", "row", "col", "low_fidelity"), ["tile_id", "row", "col"])
     assert out.count() == stack.select("tile_id", "row", "col").distinct().count()
     assert j.where((F.col("flooded") == 1) & (F.col("low_fidelity") == 0)).count() == 0
     assert j.where(F.abs(F.col("score") - F.col("low_fidelity")) > 1e-6).count() == 0
+
+
+def test_default_patch_model_equals_row_by_row_context(spark, small):
+    """The mean around each cell inside every window, once over dense patches and once as joins of cells."""
+    stack = enhance.terrain_features(spark, small).select("tile_id", "row", "col", F.col("low_fidelity").alias("score"))
+    context = enhance.context_predictions(stack, 32).withColumn("pred", F.col("pred") - 0.5)
+    want = {(r.tile_id, r.row, r.col): r.score for r in P.blend(context, 32).collect()}
+    got = {(r.tile_id, r.row, r.col): r.score for r in enhance.enhance_with_model(spark, small).collect()}
+    assert set(got) == set(want) and max(want.values()) > 0.4
+    assert all(math.isclose(got[k], want[k], abs_tol=1e-6) for k in want)

@@ -1,7 +1,7 @@
 """Groups of spelling variants: words of a corpus that differ by a single letter.
 
 The words form a trie, kept as a table with one row for each node (a
-beginning shared by some words) that lists the letters that follow it.  A
+beginning shared by some words) that lists what follows it.  A
 frontier of states (word, position, node, edits) is joined with that table
 level by level.  A state without an edit walks along its own word; at each
 node it may leave it by replacing or dropping the letter at its position, and
@@ -48,29 +48,27 @@ def _pairs_of_long_words(words: DataFrame) -> DataFrame:
 
 
 def _step(states: DataFrame) -> DataFrame:
-    """What follows from states at their nodes: an array of (found, position, passed, edits).
+    """What follows from states at their nodes: rows of (found, position, passed, edits).
 
     ``passed`` is the beginning matched so far, that is the next node's text.
+    ``ahead`` holds the next two letters of all words below the node (fewer at
+    a word's end), so a state moves on only if it can also move once more.
     """
-    word, at, passed, edits = F.col("reading"), F.col("position"), F.col("passed"), F.col("edits")
-    letter, second = F.substr(word, at + 1, F.lit(1)), F.substr(word, at + 2, F.lit(1))
-    length = F.length(word)
-
-    def move(condition, position, text, spent, found=F.lit(False)):
-        return F.when(condition, F.array(F.struct(found.alias("found"), position.cast("int").alias("position"), text.alias("passed"),
-                                                  spent.cast("int").alias("edits")))).otherwise(F.array())
-
-    follows = lambda x: F.array_contains("letters", x)
-    fresh = edits == 0
-    other = F.when(fresh & (at >= F.floor(length / 2)) & (at < length), F.filter("letters", lambda c: c < letter)).otherwise(F.array())
-    may_drop = fresh & (at >= F.floor(length / 2)) & (at < length)
-    moves = F.concat(
-        move((at < length) & follows(letter), at + 1, F.concat(passed, letter), edits),
-        move((at == length) & (edits == 1) & F.col("is_word"), at, passed, edits, F.lit(True)),
-        F.transform(other, lambda c: F.struct(F.lit(False).alias("found"), (at + 1).cast("int").alias("position"),
-                                              F.concat(passed, c).alias("passed"), F.lit(1).alias("edits"))),
-        move(may_drop & (at + 1 == length) & F.col("is_word"), at + 1, passed, F.lit(1), F.lit(True)),
-        move(may_drop & (at + 1 < length) & (second != letter) & follows(second), at + 2, F.concat(passed, second), F.lit(1)))
+    word, at, passed = F.col("reading"), F.col("position"), F.col("passed")
+    letters = lambda start, count: F.substr(word, at + start, F.lit(count))
+    here, letter, second, after = letters(1, 2), letters(1, 1), letters(2, 1), letters(2, 2)
+
+    def state(position, text, edits, found=None):
+        return F.struct((F.lit(False) if found is None else found).alias("found"), position.cast("int").alias("position"),
+                        text.alias("passed"), F.lit(edits).alias("edits"))
+
+    one = lambda condition, move: F.when(condition, F.array(move)).otherwise(F.array())
+    matching = one(F.array_contains("ahead", here), state(at + 1, F.concat(passed, letter), 1, here == ""))
+    walking = one(here != "", state(at + 1, F.concat(passed, letter), 0))
+    replacing = F.transform(F.filter("ahead", lambda x: (x != "") & (F.substr(x, F.lit(1), F.lit(1)) < letter) & (F.substr(x, F.lit(2)) == second)),
+                            lambda x: state(at + 1, F.concat(passed, F.substr(x, F.lit(1), F.lit(1))), 1))
+    dropping = one((second != letter) & F.array_contains("ahead", after), state(at + 2, F.concat(passed, second), 1, after == ""))
+    moves = F.when(F.col("edits") == 1, matching).when(here == "", F.array()).otherwise(F.concat(walking, replacing, dropping))
     return states.select("reading", "backwards", F.inline(moves))
 
 
@@ -86,9 +84,8 @@ def _pairs_in_trie(words: DataFrame, folder: str) -> DataFrame:
     start = least // 2
     nodes = (readings.select("backwards", "reading", F.explode(F.sequence(F.lit(start), size)).alias("depth"))
              .select("backwards", "depth", F.substr("reading", F.lit(1), F.col("depth")).alias("passed"),
-                     F.substr("reading", F.col("depth") + 1, F.lit(1)).alias("letter"))
-             .groupBy("depth", "backwards", "passed")
-             .agg(F.collect_set(F.when(F.col("letter") != "", F.col("letter"))).alias("letters"), F.bool_or(F.col("letter") == "").alias("is_word")))
+                     F.substr("reading", F.col("depth") + 1, F.lit(2)).alias("next"))
+             .groupBy("depth", "backwards", "passed").agg(F.collect_set("next").alias("ahead")))
     nodes = written(nodes, "trie", folder)
     frontier, found = None, []
     for depth in range(start, longest + 1):  # a word enters where its second half begins

@@ -82,7 +82,9 @@ def _pairs_in_trie(words: DataFrame, folder: str) -> DataFrame:
     if least is None:
         return words.select("word", F.col("word").alias("near")).limit(0)
     start = least // 2
-    nodes = (readings.select("backwards", "reading", F.explode(F.sequence(F.lit(start), size)).alias("depth"))
+    # every word becomes many rows here, so the words are spread over all tasks first, however few files hold them
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes = (readings.repartition(tasks, "reading").select("backwards", "reading", F.explode(F.sequence(F.lit(start), size)).alias("depth"))
              .select("backwards", "depth", F.substr("reading", F.lit(1), F.col("depth")).alias("passed"),
                      F.substr("reading", F.col("depth") + 1, F.lit(2)).alias("next"))
              .groupBy("depth", "backwards", "passed").agg(F.collect_set("next").alias("ahead")))

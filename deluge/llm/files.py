@@ -8,6 +8,8 @@ import tempfile
 import uuid
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 
@@ -42,3 +44,11 @@ def map_array(uri: str) -> np.ndarray:
             copy.flush()
             return np.load(copy.name, mmap_mode="r")  # stays mapped after the name is gone
     return np.load(path, mmap_mode="r")
+
+
+def read_rows(uri: str) -> pa.Table | None:
+    """All rows of a folder of Parquet files, or None if there is no such folder."""
+    store, path = fs.FileSystem.from_uri(uri)
+    if store.get_file_info(path).type == fs.FileType.NotFound:
+        return None
+    return pq.read_table(path, filesystem=store, partitioning=None)

@@ -12,19 +12,27 @@ words are counted in a table of fixed size.  Lines with equal word sets are
 one entry in the join, so that thousands of copies cost no more than one.
 In a large group of similar lines each is first held against its few
 earliest candidates; what they do not settle meets all its candidates.
+
+Whole texts are never shuffled.  The texts are read three times in the same
+partitions, and lists of line numbers are stored by the partition whose
+texts they concern, so that each task reads only its own list.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deluge.llm.corpus import new_folder, passing_folder, small_side, whole_groups, written
+from deluge.llm.files import read_rows
 from deluge.llm.textscan import Texts, chunks, mix
 
 SIMILARITY = 0.8
@@ -94,7 +102,7 @@ def prefix_length(n: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def _lines(documents: DataFrame, classes, similarity: float) -> DataFrame:
-    """Every line with a word: ``document``, ``line``, ``words`` (how many distinct), ``signature`` of the set, ``parity``, and ``values``, its prefix.
+    """Every line with a word: ``document``, ``line``, ``words`` (how many distinct), ``signature`` of the set, ``parity``, ``values``, its prefix, and ``part``, the partition it was read in.
 
     Each word turns one of the 64 bits of ``parity`` over, so two sets differ
     in at least as many words as their parities do in bits.
@@ -113,20 +121,58 @@ def _lines(documents: DataFrame, classes, similarity: float) -> DataFrame:
                 parity = np.bitwise_xor.reduceat(np.uint64(1) << (mix(value) & np.uint64(63)), first[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0).slice(t.lo, t.hi - t.lo).take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(n.astype(np.int32)),
-                     pa.array(signature.view(np.int64)), pa.array(parity.view(np.int64)), pa.ListArray.from_arrays(np.append(0, total).astype(np.int32), value[at].view(np.int64))],
-                    names=["document", "line", "words", "signature", "parity", "values"])
+                     pa.array(signature.view(np.int64)), pa.array(parity.view(np.int64)), pa.ListArray.from_arrays(np.append(0, total).astype(np.int32), value[at].view(np.int64)),
+                     pa.array(np.full(len(n), TaskContext.get().partitionId(), np.int32))],
+                    names=["document", "line", "words", "signature", "parity", "values", "part"])
 
     id_column, text_column = documents.columns
     kind = documents.schema[id_column].dataType.simpleString()
-    return documents.mapInArrow(scan, f"document {kind}, line int, words int, signature long, parity long, values array<long>")
+    return documents.mapInArrow(scan, f"document {kind}, line int, words int, signature long, parity long, values array<long>, part int")
+
+
+def _same_partitions(documents: DataFrame) -> DataFrame:
+    """The documents in a form whose partitions hold the same rows on every scan: those that come out of a shuffle are stored first."""
+    shuffled = "Exchange" in documents._jdf.queryExecution().executedPlan().toString()
+    return written(documents, "documents") if shuffled else documents
+
+
+def _store_by_part(lines: DataFrame, parts: DataFrame, path: str) -> str:
+    """Store the numbers of the given lines by document, in one folder for each partition that holds such a document."""
+    numbers = lines.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("numbers"))
+    numbers.join(parts, "document").repartition("part").write.partitionBy("part").parquet(path)
+    return path
+
+
+class PartNumbers:
+    """The line numbers stored for the partition that the current task reads."""
 
+    def __init__(self, path: str):
+        rows = read_rows(f"{path}/part={TaskContext.get().partitionId()}")
+        self._documents, self._numbers = (rows[c].combine_chunks() for c in ("document", "numbers")) if rows else (None, None)
+        self._met = np.zeros(len(rows) if rows else 0, bool)
 
-def _chosen_lines(documents: DataFrame, classes) -> DataFrame:
-    """``document``, ``line`` and all word ``values`` of the lines that a third column lists for each document."""
+    def of(self, documents: pa.Array) -> pa.Array:
+        """A list for each document, null where none is stored."""
+        if self._documents is None:
+            return pa.nulls(len(documents), pa.list_(pa.int32()))
+        at = pc.index_in(documents, value_set=self._documents.cast(documents.type))
+        self._met[at.drop_null().to_numpy()] = True
+        return self._numbers.take(at)
+
+    def finish(self) -> None:
+        if not self._met.all():
+            raise RuntimeError("the documents came in other partitions than when they were first read; store them before their lines are compared")
+
+
+def _chosen_lines(documents: DataFrame, classes, path: str) -> DataFrame:
+    """``document``, ``line`` and all word ``values`` of the lines stored by partition under ``path``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = PartNumbers(path)
         for rows in batches:
+            numbers = stored.of(rows.column(0))
+            rows, numbers = rows.filter(numbers.is_valid()), numbers.drop_null()
             for t in chunks(rows.column(1)):
-                chosen = rows.column(2).slice(t.lo, t.hi - t.lo)
+                chosen = numbers.slice(t.lo, t.hi - t.lo)
                 text, number = np.repeat(np.arange(len(chosen)), chosen.value_lengths().to_numpy()), chosen.flatten().to_numpy()
                 start, end, first = t.lines()
                 there = number < np.diff(first)[text]  # rows that share an id may have fewer lines
@@ -136,8 +182,9 @@ def _chosen_lines(documents: DataFrame, classes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0).slice(t.lo, t.hi - t.lo).take(pa.array(text[used])), pa.array(number[used].astype(np.int32)),
                      pa.ListArray.from_arrays(at.astype(np.int32), value.view(np.int64))], names=["document", "line", "values"])
+        stored.finish()
 
-    id_column, _, _ = documents.columns
+    id_column, _ = documents.columns
     kind = documents.schema[id_column].dataType.simpleString()
     return documents.mapInArrow(scan, f"document {kind}, line int, values array<long>")
 
@@ -181,18 +228,22 @@ def candidates(group: np.ndarray, sets: tuple, similarity: float, large: int = 6
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY, folder: str | None = None) -> DataFrame:
+def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``document`` and ``line`` (from 0) of every line with an earlier line at least ``similarity`` alike.
 
+    The second result holds each ``document`` with the ``part``, or
+    partition of ``documents``, in which it was read.
+
     Earlier means a smaller document id, or a smaller line number in the
     same document; an earlier line counts even if it is removed itself.
-    The result reads steps stored in ``folder``, by default a new one.
+    The results read steps stored in ``folder``, by default a new one.
     """
     folder = folder or new_folder(documents.sparkSession, "line-dedup")
     rows = documents.select(id_column, text_column)
     kind = documents.schema[id_column].dataType.simpleString()
     classes = rows.sparkSession.sparkContext.broadcast(rarity(rows, text_column))
     lines = written(_lines(rows, classes, similarity), "lines", folder)
+    parts = written(lines.select("document", "part").distinct(), "parts", folder)
     first = F.min(F.struct("document", "line", "words", "parity", "values")).alias("first")
     sets = written(lines.groupBy("signature").agg(first).select("signature", "first.*"), "line-sets", folder)
     entry = f"value long, document {kind}, line int, words int, at int, parity long"
@@ -234,11 +285,9 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The lines of those pairs whose whole word sets are similar enough."""
-        needed = written(pairs.select("document", "line").union(pairs.select("from_document", "from_line")).distinct(), "line-pairs", folder)
-        few = needed.limit(500_001).count() <= 500_000
-        by_document = needed.groupBy(F.col("document").alias(id_column)).agg(F.collect_list("line").alias("chosen"))
-        texts = rows.join(F.broadcast(by_document) if few else by_document, id_column)
-        whole = _chosen_lines(texts, classes).dropDuplicates(["document", "line"])  # shuffled once for both sides
+        needed = pairs.select("document", "line").union(pairs.select("from_document", "from_line"))
+        chosen = _store_by_part(needed, parts, f"{folder}/{uuid.uuid4().hex}")
+        whole = _chosen_lines(rows, classes, chosen).dropDuplicates(["document", "line"])  # shuffled once for both sides
         theirs = whole.select(F.col("document").alias("from_document"), F.col("line").alias("from_line"), F.col("values").alias("theirs"))
         shared = F.size(F.array_intersect("values", "theirs"))
         return written(pairs.join(whole, ["document", "line"]).join(theirs, ["from_document", "from_line"])
@@ -263,8 +312,8 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
                  .select("a.document", "a.line", F.col("b.document").alias("from_document"), F.col("b.line").alias("from_line")).distinct())
         similar = settled.union(confirmed(written(pairs, "line-pairs", folder)))
     matched = sets.join(similar.withColumn("matched", F.lit(True)), place, "left").select("signature", F.struct(*place).alias("first"), "matched")
-    return (lines.select(*place, "signature").join(matched, "signature")
-            .where(F.col("matched") | (F.struct(*place) != F.col("first"))).select(*place))
+    removed = lines.select(*place, "signature").join(matched, "signature").where(F.col("matched") | (F.struct(*place) != F.col("first"))).select(*place)
+    return removed, parts
 
 
 def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -272,12 +321,24 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
 
     Every document stays, with all its columns; one whose lines all occur
     earlier is left with an empty text.  Lines without a word stay.  Null and
-    empty texts are unchanged.  Rows that share an id count as one document.
+    empty texts are unchanged.  Rows that share an id count as one document;
+    rows without an id keep all their lines.  A column that is already named
+    ``removed_lines`` is replaced.
     """
-    with passing_folder(documents.sparkSession, "line-dedup") as folder:
-        removed = repeated_lines(documents, id_column, text_column, similarity, folder)
-        gone = written(removed.groupBy(F.col("document").alias(id_column)).agg(F.sort_array(F.collect_set("line")).alias("removed_lines")), "removed-lines")
+    spark = documents.sparkSession
+    documents = _same_partitions(documents.drop("removed_lines"))
+    with passing_folder(spark, "line-dedup") as folder:
+        removed, parts = repeated_lines(documents, id_column, text_column, similarity, folder)
+        path = _store_by_part(removed, parts, new_folder(spark, "removed-lines"))
+    at = documents.columns.index(id_column)
+
+    def add_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = PartNumbers(path)
+        for rows in batches:
+            yield pa.RecordBatch.from_arrays([*rows.columns, stored.of(rows.column(at))], names=[*rows.schema.names, "removed_lines"])
+        stored.finish()
+
     text = F.array_join(F.filter(F.split(F.col(text_column), "\n", -1), lambda x, i: ~F.array_contains("removed_lines", i)), "\n")
-    return (documents.drop("removed_lines").join(small_side(gone, 100_000), id_column, "left")
+    return (documents.mapInArrow(add_numbers, T.StructType([*documents.schema.fields, T.StructField("removed_lines", T.ArrayType(T.IntegerType()))]))
             .withColumn(text_column, F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(text))
-            .select(*[c for c in documents.columns if c != "removed_lines"], F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines")))
+            .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>"))))

@@ -23,6 +23,16 @@ def test_lines_with_an_earlier_similar_line_go(documents, texts):
         assert rows[d].text == kept
 
 
+def test_lines_of_shuffled_and_repeated_documents(spark):
+    """Documents out of a shuffle, rows that share an id, a row without an id, text ids, and a column named like the result's."""
+    rows = [("a", "one two three\nfour five six"), ("b", "four five six\nseven eight nine"), ("b", "four five six\nseven eight nine"), (None, "four five six"), ("c", None)]
+    made = spark.createDataFrame([(d, t, 1) for d, t in rows], "name string, body string, removed_lines int").repartition(4, "body")
+    got = line_dedup.remove_repeated_lines(made, "name", "body")
+    assert got.columns == ["name", "body", "removed_lines"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [("a", "one two three", [1]), ("b", "seven eight nine", [0]), ("b", "seven eight nine", [0]), (None, "four five six", []), ("c", None, [])], key=str)
+
+
 @pytest.mark.parametrize("most, want", [
     (1, [(2, 0, False), (3, 1, False), (4, 0, True), (5, 0, True), (8, 7, False)]),
     (2, [(2, 0, False), (3, 1, False), (4, 0, False), (4, 2, False), (5, 0, True), (5, 2, True), (8, 7, False)])])

@@ -10,8 +10,10 @@ is left is verified on the whole lines.
 The order needs no exact counts, only the same value for a word everywhere:
 words are counted in a table of fixed size.  Lines with equal word sets are
 one entry in the join, so that thousands of copies cost no more than one.
-In a large group of similar lines each is first held against its few
-earliest candidates; what they do not settle meets all its candidates.
+One similar earlier line is enough, so each line is first held against the
+candidate that seems closest, then, if that fails, against its others.  A
+large group of similar lines gives each only its few earliest candidates;
+lines that these do not settle meet all the rest.
 
 Whole texts are never shuffled.  The texts are read three times in the same
 partitions, and lists of line numbers are stored by the partition whose
@@ -279,9 +281,11 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
             part = part.take(pa.array(np.lexsort((part.column(2).to_numpy(), document, part.column(0).to_numpy()))))
             group = part.column(0).to_numpy()
             words, at, parity = (part.column(k).to_numpy() for k in (3, 4, 5))
-            mine, theirs, more = map(pa.array, candidates(group, (words.astype(np.int64), at.astype(np.int64), parity.view(np.uint64)), similarity))
+            mine, theirs, more = candidates(group, (words.astype(np.int64), at.astype(np.int64), parity.view(np.uint64)), similarity)
+            apart = pa.array(np.bitwise_count((parity[mine] ^ parity[theirs]).view(np.uint64)).astype(np.int32))
+            mine, theirs, more = map(pa.array, (mine, theirs, more))
             yield pa.RecordBatch.from_arrays([part.column(0).take(mine), part.column(1).take(mine), part.column(2).take(mine), part.column(1).take(theirs), part.column(2).take(theirs),
-                                              more], names=["value", "document", "line", "from_document", "from_line", "more"])
+                                              apart, more], names=["value", "document", "line", "from_document", "from_line", "apart", "more"])
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The lines of those pairs whose whole word sets are similar enough."""
@@ -295,9 +299,14 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     entries = sets.select("document", "line", "words", "parity", "values").mapInArrow(spread, entry)
     found = written(entries.repartition("value").sortWithinPartitions("value")
-                    .mapInArrow(compare, f"value long, document {kind}, line int, from_document {kind}, from_line int, more boolean"), "line-pairs", folder)
+                    .mapInArrow(compare, f"value long, document {kind}, line int, from_document {kind}, from_line int, apart int, more boolean"), "line-pairs", folder)
     place = ["document", "line"]
-    settled = confirmed(found.select(*place, "from_document", "from_line").distinct())
+    pair = [*place, "from_document", "from_line"]
+    closest = written(found.groupBy(*place).agg(F.min(F.struct("apart", "from_document", "from_line")).alias("closest")).select(*place, "closest.*").drop("apart"), "line-pairs", folder)
+    settled = confirmed(closest)
+    others = written(found.join(settled, place, "left_anti").select(*pair).distinct().join(closest, pair, "left_anti"), "line-pairs", folder)
+    if not others.isEmpty():
+        settled = settled.union(confirmed(others))
     left = written(found.where("more").join(settled, place, "left_anti").select("value", *place).distinct(), "line-pairs", folder)
     if left.isEmpty():
         similar = settled

@@ -104,10 +104,11 @@ def prefix_length(n: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def _lines(documents: DataFrame, classes, similarity: float) -> DataFrame:
-    """Every line with a word: ``document``, ``line``, ``words`` (how many distinct), ``signature`` of the set, ``parity``, ``values``, its prefix, and ``part``, the partition it was read in.
+    """Every line with a word: ``document``, ``line``, ``words`` (how many distinct), ``signature`` of the set, ``parity`` and ``parity2``, ``values``, its prefix, and ``part``, the partition it was read in.
 
-    Each word turns one of the 64 bits of ``parity`` over, so two sets differ
-    in at least as many words as their parities do in bits.
+    Each word turns one of the 128 bits of the two parities over, so two sets
+    differ in at least as many words as their parities do in bits.  With half
+    the bits many pairs of long lines pass that only share frequent words.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -120,16 +121,18 @@ def _lines(documents: DataFrame, classes, similarity: float) -> DataFrame:
                 total = np.cumsum(keep)
                 at = np.arange(int(total[-1])) + np.repeat(first[:-1] - total + keep, keep)
                 signature = mix(np.add.reduceat(mix(value + np.uint64(1)), first[:-1]) + n.astype(np.uint64))
-                parity = np.bitwise_xor.reduceat(np.uint64(1) << (mix(value) & np.uint64(63)), first[:-1])
+                spot = mix(value)
+                bit, half = np.uint64(1) << (spot & np.uint64(63)), spot >> np.uint64(6) & np.uint64(1)
+                parity, parity2 = (np.bitwise_xor.reduceat(bit * x, first[:-1]).view(np.int64) for x in (half, np.uint64(1) - half))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0).slice(t.lo, t.hi - t.lo).take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(n.astype(np.int32)),
-                     pa.array(signature.view(np.int64)), pa.array(parity.view(np.int64)), pa.ListArray.from_arrays(np.append(0, total).astype(np.int32), value[at].view(np.int64)),
+                     pa.array(signature.view(np.int64)), pa.array(parity), pa.array(parity2), pa.ListArray.from_arrays(np.append(0, total).astype(np.int32), value[at].view(np.int64)),
                      pa.array(np.full(len(n), TaskContext.get().partitionId(), np.int32))],
-                    names=["document", "line", "words", "signature", "parity", "values", "part"])
+                    names=["document", "line", "words", "signature", "parity", "parity2", "values", "part"])
 
     id_column, text_column = documents.columns
     kind = documents.schema[id_column].dataType.simpleString()
-    return documents.mapInArrow(scan, f"document {kind}, line int, words int, signature long, parity long, values array<long>, part int")
+    return documents.mapInArrow(scan, f"document {kind}, line int, words int, signature long, parity long, parity2 long, values array<long>, part int")
 
 
 def _same_partitions(documents: DataFrame) -> DataFrame:
@@ -191,12 +194,17 @@ def _chosen_lines(documents: DataFrame, classes, path: str) -> DataFrame:
     return documents.mapInArrow(scan, f"document {kind}, line int, values array<long>")
 
 
+def _bits_apart(a: tuple, b: tuple) -> np.ndarray:
+    """In how many bits the parities of two sets differ."""
+    return sum(np.bitwise_count(x ^ y).astype(np.int32) for x, y in zip(a, b))
+
+
 def _possible(a: tuple, b: tuple, similarity: float) -> np.ndarray:
-    """Whether two sets sharing a word can be similar enough, each given by its size, that word's place, and its parity."""
+    """Whether two sets sharing a word can be similar enough, each given by its size, that word's place, and its parities."""
     total = a[0] + b[0]
     return ((np.minimum(a[0], b[0]) >= similarity * np.maximum(a[0], b[0]) - 1e-9)
             & (np.minimum(a[0] - a[1], b[0] - b[1]) >= similarity / (1 + similarity) * total - 1e-9)
-            & (np.bitwise_count(a[2] ^ b[2]) <= (1 - similarity) / (1 + similarity) * total + 1e-9))
+            & (_bits_apart(a[2:], b[2:]) <= (1 - similarity) / (1 + similarity) * total + 1e-9))
 
 
 def candidates(group: np.ndarray, sets: tuple, similarity: float, large: int = 64, most: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -246,15 +254,15 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     classes = rows.sparkSession.sparkContext.broadcast(rarity(rows, text_column))
     lines = written(_lines(rows, classes, similarity), "lines", folder)
     parts = written(lines.select("document", "part").distinct(), "parts", folder)
-    first = F.min(F.struct("document", "line", "words", "parity", "values")).alias("first")
+    first = F.min(F.struct("document", "line", "words", "parity", "parity2", "values")).alias("first")
     sets = written(lines.groupBy("signature").agg(first).select("signature", "first.*"), "line-sets", folder)
-    entry = f"value long, document {kind}, line int, words int, at int, parity long"
+    entry = f"value long, document {kind}, line int, words int, at int, parity long, parity2 long"
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per line and word of its prefix; very frequent words get a row per pair of blocks."""
         for part in batches:
             n = part.column(2).to_numpy()
-            values = part.column(4)
+            values = part.column(5)
             size = np.diff(values.offsets.to_numpy())
             row = np.repeat(np.arange(len(part)), size)
             at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
@@ -271,7 +279,8 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
             group = np.where(split, mix(value[again] + mix((np.minimum(mine, other) << 20 | np.maximum(mine, other)).astype(np.uint64))), value[again])
             taken = pa.array(row[again])
             yield pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), part.column(0).take(taken), part.column(1).take(taken), part.column(2).take(taken),
-                                              pa.array(at[again].astype(np.int32)), part.column(3).take(taken)], names=["value", "document", "line", "words", "at", "parity"])
+                                              pa.array(at[again].astype(np.int32)), part.column(3).take(taken), part.column(4).take(taken)],
+                                             names=["value", "document", "line", "words", "at", "parity", "parity2"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches):
@@ -280,9 +289,10 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
             document = pc.rank(part.column(1), null_placement="at_start", tiebreaker="dense").to_numpy()
             part = part.take(pa.array(np.lexsort((part.column(2).to_numpy(), document, part.column(0).to_numpy()))))
             group = part.column(0).to_numpy()
-            words, at, parity = (part.column(k).to_numpy() for k in (3, 4, 5))
-            mine, theirs, more = candidates(group, (words.astype(np.int64), at.astype(np.int64), parity.view(np.uint64)), similarity)
-            apart = pa.array(np.bitwise_count((parity[mine] ^ parity[theirs]).view(np.uint64)).astype(np.int32))
+            words, at, *parity = (part.column(k).to_numpy() for k in range(3, 7))
+            parity = [x.view(np.uint64) for x in parity]
+            mine, theirs, more = candidates(group, (words.astype(np.int64), at.astype(np.int64), *parity), similarity)
+            apart = pa.array(_bits_apart([x[mine] for x in parity], [x[theirs] for x in parity]))
             mine, theirs, more = map(pa.array, (mine, theirs, more))
             yield pa.RecordBatch.from_arrays([part.column(0).take(mine), part.column(1).take(mine), part.column(2).take(mine), part.column(1).take(theirs), part.column(2).take(theirs),
                                               apart, more], names=["value", "document", "line", "from_document", "from_line", "apart", "more"])
@@ -297,7 +307,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
         return written(pairs.join(whole, ["document", "line"]).join(theirs, ["from_document", "from_line"])
                        .where(shared >= similarity * (F.size("values") + F.size("theirs") - shared) - 1e-9).select("document", "line").distinct(), "similar-lines", folder)
 
-    entries = sets.select("document", "line", "words", "parity", "values").mapInArrow(spread, entry)
+    entries = sets.select("document", "line", "words", "parity", "parity2", "values").mapInArrow(spread, entry)
     found = written(entries.repartition("value").sortWithinPartitions("value")
                     .mapInArrow(compare, f"value long, document {kind}, line int, from_document {kind}, from_line int, apart int, more boolean"), "line-pairs", folder)
     place = ["document", "line"]
@@ -314,10 +324,11 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
         held = entries.join(small_side(left.select("value").distinct()), "value", "left_semi")
         mine = held.join(left, ["value", *place], "left_semi").alias("a")
         total = F.col("a.words") + F.col("b.words")
+        apart = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) + F.bit_count(F.col("a.parity2").bitwiseXOR(F.col("b.parity2")))
         pairs = (mine.join(held.alias("b"), F.col("a.value") == F.col("b.value"))
                  .where(F.struct("b.document", "b.line") < F.struct("a.document", "a.line"))
                  .where(F.least("a.words", "b.words") >= similarity * F.greatest("a.words", "b.words") - 1e-9)
-                 .where(F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= (1 - similarity) / (1 + similarity) * total + 1e-9)
+                 .where(apart <= (1 - similarity) / (1 + similarity) * total + 1e-9)
                  .select("a.document", "a.line", F.col("b.document").alias("from_document"), F.col("b.line").alias("from_line")).distinct())
         similar = settled.union(confirmed(written(pairs, "line-pairs", folder)))
     matched = sets.join(similar.withColumn("matched", F.lit(True)), place, "left").select("signature", F.struct(*place).alias("first"), "matched")

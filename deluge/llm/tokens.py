@@ -10,7 +10,9 @@ the texts whole.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -36,18 +38,27 @@ def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> by
         return file.read()
 
 
-def _borders(t: Texts) -> np.ndarray:
+def _special_strings(file: bytes) -> re.Pattern | None:
+    """Finds the strings that a tokenizer file gives an id of their own wherever a text holds them."""
+    found = [x["content"].encode() for x in json.loads(file).get("added_tokens", [])] if file[:1] == b"{" else []
+    return re.compile(b"|".join(re.escape(x) for x in sorted(found, key=len, reverse=True))) if found else None
+
+
+def _borders(t: Texts, special: re.Pattern | None = None) -> np.ndarray:
     """Starts of the pieces: white space after a word, and ASCII punctuation after an ASCII letter.
 
     White space outside ASCII joins the ASCII white space after it, so there
     is no border behind a character that could be such (E2 80 .. and the
-    like; some other characters are left uncut with them).
+    like; some other characters are left uncut with them).  A special string
+    is never cut.
     """
     d = t.data
     begin = np.zeros(len(d), bool)
     begin[1:] = (_SPACE[d[1:]] & ~_SPACE[d[:-1]]) | (_POINT[d[1:]] & _LETTER[d[:-1]])
     wide = (d[1:-1] >= 0x80) & (np.isin(d[:-2], (0x80, 0x81, 0x9A)) | (d[:-2] == 0xC2))
     begin[2:] &= ~wide
+    for x in special.finditer(t.data) if special else ():
+        begin[x.start() + 1:x.end()] = False
     edge = t.offsets[:-1]
     begin[edge[edge < len(d)]] = True
     return np.flatnonzero(begin)
@@ -58,7 +69,6 @@ def _json_tokenizer(file: bytes) -> Callable[[list[str]], list[list[int]]]:
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_buffer(file)
-    tokenizer.encode_special_tokens = True  # their strings are ordinary text here
     return lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
 
@@ -75,6 +85,7 @@ class Tokens:
 
     def __init__(self, file: bytes, keep: int = CACHE):
         self._ids_of = _json_tokenizer(file) if file[:1] == b"{" else _rank_tokenizer(file)
+        self._special = _special_strings(file)
         self._keep = keep
         self._forget()
 
@@ -97,7 +108,7 @@ class Tokens:
 
     def encode(self, t: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the index of each text's first id (one more at the end)."""
-        start = _borders(t)
+        start = _borders(t, self._special)
         if not len(start):
             return np.zeros(0, np.uint32), np.zeros(len(t.offsets), np.int64)
         end = np.append(start[1:], len(t.data))

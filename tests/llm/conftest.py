@@ -18,7 +18,8 @@ def texts():
     base = [prose(k, 60) for k in range(30)]
     near = [b.replace("the", "a", 1) for b in base[:5]]
     lines = ["\n".join([prose(100 + k, 12), prose(7, 15), prose(200 + k, 9)]) for k in range(6)]
-    odd = [None, "", " \n\t ", "x", "12 34 !!", "é ü ñ", prose(5, 40_000), "\n\n" + prose(9, 30) + "\n", "the the the the", "a b c d\na b c d e\nA B"]
+    odd = [None, "", " \n\t ", "x", "12 34 !!", "é ü ñ", prose(5, 40_000), "\n\n" + prose(9, 30) + "\n", "the the the the", "a b c d\na b c d e\nA B",
+           "end.<|endoftext|>next  <|endoftext|> <|endof text|><|endoftext"]
     return base + near + lines + odd + base[:4] * 3
 
 

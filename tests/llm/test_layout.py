@@ -8,15 +8,21 @@ import pytest
 from deluge.llm import decontamination, packing, sharding, tokens, training_order
 
 
-@pytest.fixture(scope="module")
-def encoded(texts):
+def whole_texts(texts, special_as_text):
     """Every text's ids, tokenised whole, and the end after them."""
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_buffer(tokens.vocabulary())
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return [np.array([*x.ids, 0], "<u4") for x in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+@pytest.fixture(scope="module")
+def encoded(texts):
+    found = whole_texts(texts, False)
+    assert sum(int((x == 50256).sum()) for x in found) == 2  # the made-up text with two whole special strings
+    return found
+
+
 def test_shards_are_even_and_gapless(documents, texts, nothing):
     rows = sharding.shard(documents.where("doc_id <> 41"), shards=4).orderBy("doc_id").collect()
     assert [r.size for r in rows] == [len((texts[r.doc_id] or "").encode()) + 16 for r in rows]
@@ -52,7 +58,8 @@ def test_every_slot_is_taken_once(size):
     assert size < 17 or (slots != training_order.permute(np.arange(size), size, key=6)).any()
 
 
-def test_shards_hold_the_corpus_and_can_be_resumed(documents, encoded, nothing):
+def test_shards_hold_the_corpus_and_can_be_resumed(documents, texts, nothing):
+    encoded = whole_texts(texts, True)  # this vocabulary file has no special strings
     rows = training_order.write_order(documents, length=64, slots_per_shard=50).orderBy("slot").collect()
     assert [r.slot for r in rows] == list(range(len(rows)))
     folder = rows[0].path.rpartition("/")[0]

@@ -1,6 +1,7 @@
 """Maps of many events don't move every cell for every event between tasks, and still count and merge right."""
 
 from deluge.operators import raster as G
+from deluge.sources.tables import append_missing
 
 TILE = "tile_id string, huc8 string, x0 double, y0 double, dx double, dy double, nrows int, ncols int"
 MAP = "huc8 string, event_label string, tile_id string, row int, col int, flooded int"
@@ -22,6 +23,12 @@ def test_cells_stay_in_place_once_repeated_for_each_event(spark):
     assert "Exchange hashpartitioning" not in text[:text.index("Generate explode(events")]
 
 
+def test_rows_dealt_already_are_written_where_they_are(spark, tmp_path):
+    rows = spark.range(40, numPartitions=4).selectExpr("'a' AS key", "id")
+    assert append_missing(spark, rows, str(tmp_path / "t"), ["key"], ["key"], gather=False).count() == 40
+    assert len(list((tmp_path / "t" / "key=a").glob("*.parquet"))) == 4
+
+
 def test_packed_comparison_counts_each_benchmark_row(spark):
     cells = [(0, 1, 1), (63, 0, 1), (64, 1, 0), (130, 0, 0), (131, 1, None)]  # column, flooded, benchmark
     fmap = spark.createDataFrame([("h", e, "t", 0, c, f) for e in "ab" for c, f, _ in cells], MAP)

@@ -36,3 +36,12 @@ def test_packed_comparison_counts_each_benchmark_row(spark):
     found = G.evaluate(fmap, bench, ["event_label"])
     assert {(r.event_label, r.tp, r.fp, r.fn, r.tn) for r in found.collect()} == {("a", 2, 1, 1, 1), ("b", 2, 1, 1, 1)}
     assert "bit_or" in plan(found)
+
+
+def test_mosaic_brings_only_overlapping_cells_together(spark):
+    tiles = spark.createDataFrame([("t1", "h", 0.0, 0.0, 1.0, -1.0, 1, 3), ("t2", "h", 2.0, 0.0, 1.0, -1.0, 1, 3)], TILE)
+    fmap = spark.createDataFrame([("h", "e", t, 0, c, f) for t, f in (("t1", 1), ("t2", 0)) for c in range(3)], MAP)
+    found = G.mosaic_first(fmap, tiles, ["huc8"])
+    assert sorted((r.ix, r.iy, r.flooded, r.source_tile) for r in found.collect()) == [
+        (0, 0, 1, "t1"), (1, 0, 1, "t1"), (2, 0, 1, "t1"), (3, 0, 0, "t2"), (4, 0, 0, "t2")]
+    assert "Union" in plan(found)

@@ -7,7 +7,9 @@ Counts leave the tasks as packed sorted arrays per bucket, meet their like
 in a shuffle, and are written as sorted arrays to shared storage, where
 workers map them and look up whole batches of texts at once.  A very
 frequent word or pair spreads over all buckets, as sequences are dealt by a
-hash of all their words.
+hash of all their words.  What the counts of one length leave for the next
+shorter one is stored and then counted part by part, so that the disk never
+holds the shuffles of two lengths.
 
 A text is its lower-case words and one end.  The probability of a token
 given those before it is its discounted count there, plus the discounted
@@ -27,17 +29,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deluge.llm.corpus import new_folder, written
+from deluge.llm.corpus import new_folder, passing_folder, removed, shuffles_removed, written
 from deluge.llm.files import map_array, save_array
 from deluge.llm.textscan import Texts, chunks, mix, sums
+from deluge.session import path_exists
 
 WORD_BITS = 6  # words lie in 2**6 files by the leading bits of their hash
 ORDER = 3  # words in the longest sequences
 TOKENS_PER_BUCKET = 1_000_000  # for each bucket of sequences
+PARTS = 4  # in which the rest for shorter sequences is counted
 _BATCH = 1_500_000  # entries a task gathers before it packs them
 _END, _START = np.uint64(1), np.uint64(2)  # hashes of the end of a text and of what comes before its first word
 _NONE = 0xFFFFFFFF  # number of what lies before the start of a text
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_HEAD = 256  # bytes before the columns of a stored table
 _PACKED = "bucket long, keys binary, values binary"
 
 
@@ -71,41 +76,55 @@ def _keys(sequences: np.ndarray) -> np.ndarray:
     return key
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """An array's bytes by significance, so that compression in the shuffle finds the runs in sorted numbers."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.dtype.itemsize).T).tobytes()
+def _planes(columns: np.ndarray) -> bytes:
+    """Columns of numbers, one in each row, compressed with their bytes ordered by significance."""
+    planes = np.ascontiguousarray(columns).view(np.uint8).reshape(-1, columns.dtype.itemsize).T.tobytes()
+    return np.array([len(planes), columns.dtype.itemsize]).tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _from_planes(data: bytes, kind) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+def _from_planes(data: bytes, width: int = 1) -> np.ndarray:
+    length, size = np.frombuffer(data, np.int64, 2).tolist()
+    planes = pa.decompress(memoryview(data)[16:], length, "zstd", asbytes=True)
+    return np.array(np.frombuffer(planes, np.uint8).reshape(size, -1).T, order="C").view(f"u{size}").reshape(width, -1)
+
+
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """Columns of keys, the first of which never falls and is given by its steps."""
+    columns = np.array(keys.T, ndmin=2)
+    columns[0, 1:] = np.diff(columns[0])
+    return columns
+
+
+def _from_steps(columns: np.ndarray) -> np.ndarray:
+    columns[0] = np.cumsum(columns[0], dtype=columns.dtype)
+    return columns
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, and for each the sum of its rows of ``values``."""
     if not len(keys):
         return keys, values
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     return keys[first], np.add.reduceat(values[order], first, axis=0)
 
 
 def _packed(bucket: np.ndarray, keys: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row per bucket with its keys, or rows of numbers, in the given order and their rows of values."""
-    order = np.argsort(bucket, kind="stable")
+    """A row per bucket with its keys, or rows of numbers, in the given rising order and their rows of values."""
+    order = np.argsort(_narrow(bucket), kind="stable")
     bucket, keys, values = bucket[order], keys[order], values[order]
     edge = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(bucket) else np.zeros(1, int)
     for lo, hi in zip(edge[:-1], edge[1:]):
-        yield pa.RecordBatch.from_arrays([pa.array([int(bucket[lo])], pa.int64()), pa.array([_planes(np.ascontiguousarray(keys[lo:hi].T).ravel())], pa.binary()),
-                                          pa.array([_planes(np.ascontiguousarray(values[lo:hi].T).ravel())], pa.binary())], names=["bucket", "keys", "values"])
+        yield pa.RecordBatch.from_arrays([pa.array([int(bucket[lo])], pa.int64()), pa.array([_planes(_steps(keys[lo:hi]))], pa.binary()),
+                                          pa.array([_planes(_narrow(values[lo:hi].T))], pa.binary())], names=["bucket", "keys", "values"])
 
 
 def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All keys of a bucket with their summed counts, from the rows of all tasks."""
-    keys = [_from_planes(x, np.uint64) for x in table["keys"].to_pylist()]
-    counts = [_from_planes(x, np.uint32)[:, None] for x in table["values"].to_pylist()]
-    return _summed(np.concatenate(keys), np.concatenate(counts).astype(np.int64))
+    keys = [_from_steps(_from_planes(x))[0] for x in table["keys"].to_pylist()]
+    counts = [_from_planes(x).T for x in table["values"].to_pylist()]
+    return _summed(np.concatenate(keys), np.concatenate(counts, dtype=np.int64))
 
 
 def _distinct(sequences: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,9 +138,9 @@ def _distinct(sequences: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
 
 def _merged_sequences(table: pa.Table, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The same for sequences of ``length`` numbers with ``width`` values each."""
-    sequences = [_from_planes(x, np.uint32).reshape(length, -1).T for x in table["keys"].to_pylist()]
-    values = [_from_planes(x, np.int64).reshape(width, -1).T for x in table["values"].to_pylist()]
-    return _distinct(np.concatenate(sequences), np.concatenate(values))
+    sequences = [_from_steps(_from_planes(x, length)).T for x in table["keys"].to_pylist()]
+    values = [_from_planes(x, width).T for x in table["values"].to_pylist()]
+    return _distinct(np.concatenate(sequences), np.concatenate(values, dtype=np.int64))
 
 
 def _packed_sequences(bucket: np.ndarray, sequences: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -169,10 +188,10 @@ class Words:
     def columns(self, name: str) -> list[np.ndarray]:
         """The columns that ``_together`` joined."""
         if name not in self._maps:
-            held = map_array(f"{self.folder}/{name}.npy")
-            rows, *sizes = (int(x) for x in held[:64].view(np.uint64))
-            ends = np.cumsum([64, *[rows * x for x in sizes if x]])
-            self._maps[name] = [held[lo:hi].view(f"u{x}") for lo, hi, x in zip(ends[:-1], ends[1:], sizes)]
+            held = map_array(f"{self.folder}/{name}.npy").view(np.ndarray)
+            lengths, sizes = held[:_HEAD].view(np.int64).reshape(2, -1)
+            starts = _HEAD + np.cumsum(np.append(0, -(-lengths * sizes // 8) * 8))
+            self._maps[name] = [held[lo:lo + n * x].view(f"u{x}") for lo, n, x in zip(starts.tolist(), lengths.tolist(), sizes.tolist()) if x]
         return self._maps[name]
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
@@ -212,21 +231,15 @@ class Model:
     word_discount: np.ndarray
     words_by_pairs: np.ndarray  # how many words occur in 1, 2, or more kinds of pairs
 
-    def _stored(self, length: int, keys: np.ndarray) -> np.ndarray:
-        """Of each sequence: its count; as beginning of longer ones their count, and the kinds met once, twice, more often."""
-        found = np.zeros((len(keys), 5), np.int64)
-        bucket = _bucket(keys, self.buckets)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
+    def _stored(self, length: int, hashes: np.ndarray) -> np.ndarray:
+        """For sorted hashes of sequences: their count; as beginning of longer ones their count, and the kinds met once, twice, more often."""
+        found = np.zeros((len(hashes), 5), np.int64)
+        bucket, place = _places(hashes, self.buckets)
+        cuts = np.searchsorted(bucket, np.arange(self.buckets + 1))
         for k in range(self.buckets):
-            at = order[cuts[k]:cuts[k + 1]]
-            if len(at):
-                there, *values = self.words.columns(f"sequences-{length}-{k}")
-                if len(there):
-                    place = np.minimum(np.searchsorted(there, keys[at]), len(there) - 1)
-                    met = there[place] == keys[at]
-                    for j, column in enumerate(values):
-                        found[at[met], j] = column[place[met]]
+            if cuts[k] < cuts[k + 1]:
+                values = _looked_up(self.words.columns(f"sequences-{length}-{k}"), place[cuts[k]:cuts[k + 1]])
+                found[cuts[k]:cuts[k + 1], :values.shape[1]] = values
         return found
 
     def probabilities(self, t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -245,11 +258,13 @@ class Model:
         for length, discount in self.discounts.items():
             part = sequences[:, -length:]
             known = ((part >= 0) & (part != _NONE)).all(axis=1)
-            keys, place = np.unique(_keys(part[known]), return_inverse=True)
+            keys, place = np.unique(mix(_keys(part[known])), return_inverse=True)
             stored = np.zeros((len(where), 5), np.int64)
             stored[known] = self._stored(length, keys)[place]
             count, total = stored[:, 0], context[:, 0]
-            p = np.where(total > 0, (count - discount[np.minimum(count, 3)] + context[:, 1:] @ discount[1:] * p) / np.maximum(total, 1), p)
+            # summed by column: a matrix product would start threads of its own in every task
+            spare = sum(context[:, k] * discount[k] for k in (1, 2, 3))
+            p = np.where(total > 0, (count - discount[np.minimum(count, 3)] + spare * p) / np.maximum(total, 1), p)
             context = np.roll(stored[:, 1:], 1, axis=0)
             context[first[:-1]] = 0
         return table[where, 0], p, first
@@ -279,8 +294,66 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.where((found > 0) & (found < [1, 1, 2, 3]), found, [0, 0.5, 0.75, 0.9])
 
 
+def _places(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each hash and its place there, of 64 bits; both rise with the hash, and no two hashes share them."""
+    at = (hashes >> np.uint64(32)) * np.uint64(buckets)
+    return (at >> np.uint64(32)).astype(np.int64), (at << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
+
+
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((mix(keys) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    return _places(mix(keys), buckets)[0]
+
+
+def _table(places: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """Columns that hold distinct places and their rows of one or five values in few bytes.
+
+    The leading 16 bits of a place are given by where their run starts.
+    Small values share one number; rows with larger ones are kept apart.
+    """
+    order = np.argsort(places)
+    places, values = places[order], values[order]
+    starts = np.searchsorted(places >> np.uint64(48), np.arange((1 << 16) + 1, dtype=np.uint64))
+    bits = _bits(values.shape[1])
+    most = (1 << bits) - 1
+    code = np.minimum(values, most) @ (1 << bits * np.arange(values.shape[1]))
+    large = np.flatnonzero((values >= most).any(axis=1))
+    full = (1 << bits * values.shape[1]) - 1
+    code[large] = full
+    return [starts.astype(np.uint32), (places >> np.uint64(16)).astype(np.uint32), places.astype(np.uint16), code.astype(np.min_scalar_type(full)),
+            large.astype(np.uint32), *[_narrow(x) for x in values[large].T]]
+
+
+def _bits(width: int) -> int:
+    return 8 if width == 1 else 3
+
+
+def _looked_up(table: list[np.ndarray], places: np.ndarray) -> np.ndarray:
+    """The rows of values at the given places; zeros where there are none."""
+    starts, high, low, code, large, *columns = table
+    found = np.zeros((len(places), len(columns)), np.int64)
+    if not len(high):
+        return found
+    run, rest = (places >> np.uint64(48)).astype(np.int64), places & np.uint64((1 << 48) - 1)
+    lo, end = starts[run].astype(np.int64), starts[run + 1].astype(np.int64)
+
+    def there(at: np.ndarray) -> np.ndarray:
+        at = np.minimum(at, len(high) - 1)
+        return high[at].astype(np.uint64) << np.uint64(16) | low[at]
+
+    hi = end
+    while (lo < hi).any():
+        middle = (lo + hi) >> 1
+        below = (lo < hi) & (there(middle) < rest)
+        lo, hi = np.where(below, middle + 1, lo), np.where(below, hi, middle)
+    met = np.flatnonzero((lo < end) & (there(lo) == rest))
+    at, bits = lo[met], _bits(len(columns))
+    value = code[at].astype(np.int64)
+    found[met] = value[:, None] >> bits * np.arange(len(columns)) & (1 << bits) - 1
+    rare = np.flatnonzero(value == (1 << bits * len(columns)) - 1)
+    row = np.searchsorted(large, at[rare].astype(np.uint32))
+    for j, column in enumerate(columns):
+        found[met[rare], j] = column[row]
+    return found
 
 
 def _few(values: np.ndarray) -> list[int]:
@@ -311,8 +384,9 @@ def train(documents: DataFrame, text_column: str = "text", order: int = ORDER) -
         return pa.table({"bucket": [bucket], "size": [len(keys)], "tokens": [int(n.sum())]})
 
     # what stands before a text's first word gets a number like a word, and is taken out of the totals below
-    found = written(_counted(texts, lambda t: np.append(_tokens(t)[0], _START), pack_words).groupBy("bucket")
-                    .applyInArrow(store_words, "bucket long, size long, tokens long"), "ngram-sizes").toArrow().to_pydict()
+    with shuffles_removed(spark):
+        found = written(_counted(texts, lambda t: np.append(_tokens(t)[0], _START), pack_words).groupBy("bucket")
+                        .applyInArrow(store_words, "bucket long, size long, tokens long"), "ngram-sizes").toArrow().to_pydict()
     words = Words(folder, dict(zip(found["bucket"], found["size"])))
     marks = 0
     if words.total:
@@ -341,11 +415,9 @@ def train(documents: DataFrame, text_column: str = "text", order: int = ORDER) -
     def store_sequences(length: int) -> Callable[[pa.Table], pa.Table]:
         def store(table: pa.Table) -> pa.Table:
             bucket = table["bucket"][0].as_py()
-            if bucket < 0:  # totals of longer sequences
-                return table
             keys, found, values = _merged_sequences(table, length, 1 if length == order else 5)
             whole = found[:, 0] != _NONE  # others are shorter ones that begin a text
-            save_array(f"{folder}/sequences-{length}-{bucket}.npy", _together([keys[whole], *values[whole].T]))
+            save_array(f"{folder}/sequences-{length}-{bucket}.npy", _together(_table(_places(mix(keys[whole]), buckets)[1], values[whole])))
             n = values[:, 0]
             shorter = np.zeros((len(n) + int(whole.sum()), 5), np.int64)
             shorter[:len(n), 0] = np.where(whole, 1, n)
@@ -360,8 +432,6 @@ def train(documents: DataFrame, text_column: str = "text", order: int = ORDER) -
         return pa.table({"bucket": pa.array([-length], pa.int64()), "keys": [b""], "values": [np.array(values, np.int64).tobytes()]})
 
     def store_stats(table: pa.Table) -> pa.Table:
-        if table["bucket"][0].as_py() < 0:
-            return table
         bucket = filled[table["bucket"][0].as_py()]
         number, _, values = _merged_sequences(table, 1, 5)
         dense = np.zeros((words.sizes[bucket], 5), np.int64)
@@ -370,10 +440,24 @@ def train(documents: DataFrame, text_column: str = "text", order: int = ORDER) -
         kinds = dense[:, 0]
         return totals(1, [int((kinds > 2).sum()), *_few(kinds)])
 
-    counted = _counted(texts, sequences, pack_sequences)
-    for length in range(order, 1, -1):
-        counted = counted.groupBy("bucket").applyInArrow(store_sequences(length), _PACKED)
-    rows = written(counted.groupBy("bucket").applyInArrow(store_stats, _PACKED), "ngram-totals").toArrow()
+    with passing_folder(spark, "ngram-steps") as steps, shuffles_removed(spark):
+        def step(rows: DataFrame, store: Callable[[pa.Table], pa.Table], length: int) -> None:
+            part = F.when(F.col("bucket") < 0, -1).otherwise(F.col("bucket") % PARTS)
+            (rows.groupBy("bucket").applyInArrow(store, _PACKED).withColumn("part", part)
+             .write.mode("append").partitionBy("part").parquet(f"{steps}/{length}"))
+
+        def left_by(length: int) -> Iterator[DataFrame]:
+            for k in range(PARTS):
+                path = f"{steps}/{length}/part={k}"
+                if path_exists(spark, path):
+                    yield spark.read.schema(_PACKED).parquet(path)
+                    removed(spark, path)
+
+        step(_counted(texts, sequences, pack_sequences), store_sequences(order), order)
+        for length in range(order - 1, 0, -1):
+            for rows in left_by(length + 1):
+                step(rows, store_sequences(length) if length > 1 else store_stats, length)
+        rows = spark.read.schema(_PACKED).parquet(*[f"{steps}/{length}/part=-1" for length in range(1, order + 1)]).toArrow()
     total = {length: np.zeros(5, np.int64) for length in range(1, order + 1)}
     for bucket, values in zip(rows["bucket"].to_pylist(), rows["values"].to_pylist()):
         total[-bucket] += np.frombuffer(values, np.int64)
@@ -383,11 +467,10 @@ def train(documents: DataFrame, text_column: str = "text", order: int = ORDER) -
 
 
 def _together(columns: list[np.ndarray]) -> np.ndarray:
-    """Columns of whole numbers in one array of bytes, each as narrow as it can be, after their length and their numbers' sizes."""
-    columns = [columns[0], *[_narrow(x) for x in columns[1:]]]
-    head = np.zeros(8, np.uint64)
-    head[:len(columns) + 1] = [len(columns[0]), *[x.dtype.itemsize for x in columns]]
-    return np.concatenate([np.ascontiguousarray(x).view(np.uint8) for x in (head, *columns)])
+    """Columns of whole numbers in one array of bytes, after their lengths and their numbers' sizes."""
+    head = np.zeros((2, _HEAD // 16), np.int64)
+    head[:, :len(columns)] = [[len(x) for x in columns], [x.dtype.itemsize for x in columns]]
+    return np.concatenate([head.view(np.uint8).ravel(), *[np.pad(x.view(np.uint8), (0, -x.nbytes % 8)) for x in columns]])
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:

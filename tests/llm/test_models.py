@@ -102,3 +102,16 @@ def test_without_rows_or_labels(documents, nothing):
     model = ngram_model.train(nothing)
     assert ngram_model.score(nothing, model).collect() == []
     assert all(math.isfinite(r.score) for r in ngram_model.score(documents, model).collect())
+
+
+def test_stored_counts_are_exact_and_take_few_bytes():
+    r = np.random.default_rng(5)
+    hashes = np.unique(r.integers(0, 1 << 64, 200_000, np.uint64))
+    for width in (1, 5):
+        values = r.geometric(0.7, (len(hashes), width)) * np.where(r.random((len(hashes), 1)) < 0.01, 70_000, 1)
+        kept = r.random(len(hashes)) < 0.8
+        bucket, place = ngram_model._places(hashes, 1)
+        assert not bucket.any()
+        table = ngram_model._table(place[kept], values[kept])
+        assert (ngram_model._looked_up(table, place) == np.where(kept[:, None], values, 0)).all()
+        assert len(ngram_model._together(table)) < 10 * kept.sum() + (1 << 18)

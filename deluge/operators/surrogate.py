@@ -37,10 +37,13 @@ def tile_positions(stack: DataFrame) -> DataFrame:
 
 
 def split_by_tile(stack: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(train, held_out) labelled cells: stack rows with a non-null ``label``, split by tile position."""
+    """(train, held_out) labelled cells: stack rows with a non-null ``label``, split by tile position.
+
+    The labels are as many as the cells, however small their files look, and so are never broadcast.
+    """
     lab = labels.where(F.col("label").isNotNull()).select("tile_id", "row", "col", F.col("label").cast("double"))
     pos = tile_positions(stack)
-    cells = stack.join(lab, ["tile_id", "row", "col"]).join(pos, "tile_id")
+    cells = stack.join(lab.hint("merge"), ["tile_id", "row", "col"]).join(pos, "tile_id")
     even = F.col("pos") % 2 == 0
     return cells.where(even).drop("pos"), cells.where(~even).drop("pos")
 

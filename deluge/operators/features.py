@@ -85,6 +85,6 @@ def feature_stack(layer_cells: DataFrame, fmap: DataFrame) -> tuple[DataFrame, D
     complete = presence.where(F.size("missing") == 0).select("tile_id")
     wet = fmap.where(F.col("flooded") == 1).select("tile_id", "row", "col", F.lit(1.0).alias("lf")).distinct()
     stack = (normalised_layers(cells.join(complete, "tile_id", "left_semi"))
-             .join(wet, ["tile_id", "row", "col"], "left")
+             .join(wet.hint("merge"), ["tile_id", "row", "col"], "left")
              .withColumn("low_fidelity", F.coalesce(F.col("lf"), F.lit(0.0))).drop("lf"))
     return stack.select("tile_id", "row", "col", *FEATURE_COLUMNS[:-1], "low_fidelity"), incomplete

@@ -68,8 +68,12 @@ def _water(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dry_on_water(scored: DataFrame, water: DataFrame, threshold: float) -> DataFrame:
-    """flooded = score > threshold, except permanent-water cells, which are 0."""
-    j = scored.join(water, ["tile_id", "row", "col"], "left")
+    """flooded = score > threshold, except permanent-water cells, which are 0.
+
+    Stored cells compress so well that Spark takes them for a small table;
+    the hint keeps it from broadcasting them all.
+    """
+    j = scored.join(water.hint("merge"), ["tile_id", "row", "col"], "left")
     wet = (F.col("score") > threshold) & F.col("is_water").isNull()
     return j.withColumn("flooded", wet.cast("int")).drop("is_water")
 

@@ -278,3 +278,19 @@ def test_default_patch_model_equals_row_by_row_context(spark, small):
     got = {(r.tile_id, r.row, r.col): r.score for r in enhance.enhance_with_model(spark, small).collect()}
     assert set(got) == set(want) and max(want.values()) > 0.4
     assert all(math.isclose(got[k], want[k], abs_tol=1e-6) for k in want)
+
+
+def test_cells_are_never_broadcast(spark, tmp_path):
+    # made-up cells; stored, they look small to Spark at any number of rows that fits a few files
+    path = str(tmp_path / "cells")
+    spark.range(2000).select(F.lit("t-a").alias("tile_id"), F.col("id").cast("int").alias("row"), F.lit(0).alias("col"), F.lit(0.7).alias("score"),
+                             F.lit(1).alias("is_water"), F.lit(1).alias("label")).write.parquet(path)
+    cells = spark.read.parquet(path)
+    key = ["tile_id", "row", "col"]
+    dry = enhance._dry_on_water(cells.select(*key, "score"), cells.select(*key, "is_water"), 0.5)
+    train, _ = M.split_by_tile(cells.select(*key, "score"), cells.select(*key, "label"))
+    for df in (dry, train):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [tile_id" in plan
+        assert not [x for x in plan.splitlines() if "BroadcastHashJoin" in x and "row#" in x]
+    assert dry.where("flooded = 0").count() == train.count() == 2000

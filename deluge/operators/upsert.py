@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deluge.operators.series import bad_reason, latest_revision
 from deluge.session import path_exists
+from deluge.sources.tables import dealt
 
 KEYS = ["location_id", "value_time"]
 COLUMNS = ["location_id", "value_time", "value", "huc8", "ingest_time"]
@@ -36,15 +37,19 @@ def stored_table(spark: SparkSession, table_dir: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema).select(*COLUMNS)
     rows = spark.read.schema(schema).parquet(path)
-    return latest_revision(rows, KEYS, ["huc8"]).select(*COLUMNS)
+    return latest_revision(dealt(rows, rows.count(), KEYS), KEYS, ["huc8"]).select(*COLUMNS)
 
 
-def upsert_batch(spark: SparkSession, rows: DataFrame, batch_ids: list[str], table_dir: str) -> None:
-    """Apply the rows of some batches (column ``batch``) and record them in the ledger."""
+def upsert_batch(spark: SparkSession, rows: DataFrame, batch_ids: list[str], table_dir: str, size: int | None = None) -> None:
+    """Apply the rows of some batches (column ``batch``) and record them in the ledger.
+
+    ``size`` is the number of rows, if the caller knows it.
+    """
     tagged = rows.withColumn("reason", bad_reason(F.col("value"), F.col("location_id")))
     tagged.where(F.col("reason").isNotNull()).write.mode("append").partitionBy("batch") \
         .parquet(f"{table_dir}/quarantine")
     good = tagged.where(F.col("reason").isNull())
+    good = dealt(good, rows.count() if size is None else size, KEYS)
     merged = latest_revision(good, KEYS, ["huc8"]).withColumn("batch", F.lit(batch_ids[-1]))
     merged.select(*COLUMNS, "batch").write.mode("append").partitionBy("batch").parquet(f"{table_dir}/rows")
     spark.createDataFrame([(b,) for b in batch_ids], "batch string").write.mode("append") \
@@ -60,12 +65,12 @@ def apply_batches(spark: SparkSession, rows: DataFrame, batch_key: Column, table
     the ledger is written after each job's data commit.
     """
     tagged = rows.withColumn("batch", batch_key.cast("string"))
-    ids = sorted(r.batch for r in tagged.select("batch").distinct().collect() if r.batch is not None)
+    sizes = {r.batch: r["count"] for r in tagged.groupBy("batch").count().collect() if r.batch is not None}
     done = applied_batches(spark, table_dir)
-    pending = [b for b in ids if b not in done]
+    pending = [b for b in sorted(sizes) if b not in done]
     for i in range(0, len(pending), max(1, batches_per_job)):
         chunk = pending[i:i + batches_per_job]
-        upsert_batch(spark, tagged.where(F.col("batch").isin(chunk)), chunk, table_dir)
+        upsert_batch(spark, tagged.where(F.col("batch").isin(chunk)), chunk, table_dir, sum(sizes[b] for b in chunk))
     return stored_table(spark, table_dir)
 
 

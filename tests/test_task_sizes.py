@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from deluge.operators import series as S
 from deluge.operators.rating import curve_points
 from deluge.operators.upsert import apply_batches
+from deluge.plans import scenarios
 from deluge.sources.tables import dealt
 
 FLOWS = "location_id string, value_time timestamp_ntz, value double, huc8 string, ingest_time timestamp_ntz"
@@ -45,3 +46,8 @@ def test_curve_points_are_compared_only_after_they_are_dealt(spark):
     found = curve_points(curves, ["hydro_id"])
     assert [tuple(r) for r in found.collect()] == [("s", 1.0, 5.0)]
     assert "Aggregate" not in reading_tasks(found)
+
+
+def test_forecast_cells_are_counted_after_they_are_dealt(spark, small):
+    text = scenarios.forecast_flood_maps(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in next(line for line in text.splitlines() if "- Exchange " in line)

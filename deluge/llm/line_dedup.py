@@ -196,7 +196,7 @@ def _chosen_lines(documents: DataFrame, classes, path: str) -> DataFrame:
 
 def _bits_apart(a: tuple, b: tuple) -> np.ndarray:
     """In how many bits the parities of two sets differ."""
-    return sum(np.bitwise_count(x ^ y).astype(np.int32) for x, y in zip(a, b))
+    return sum(np.bitwise_count(x ^ y) for x, y in zip(a, b))
 
 
 def _possible(a: tuple, b: tuple, similarity: float) -> np.ndarray:
@@ -212,28 +212,49 @@ def candidates(group: np.ndarray, sets: tuple, similarity: float, large: int = 6
 
     A group of up to ``large`` rows gives all its pairs; in a larger one each
     row gives only the first ``most`` rows it may be similar to.
+
+    Most pairs are too different in size or parity for any similar pair, which
+    whole numbers tell; only the others are held against the exact bounds.
     """
+    parities = sets[2:]
+    size = sets[0].astype(np.int32)
+    least = np.ceil(similarity * size - 1e-9).astype(np.int32)  # the size of the smallest similar set
+    limit = np.minimum((1 - similarity) / similarity * size + 1e-6, 64 * len(parities)).astype(np.uint8)
+
+    def possible(row: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return _possible(tuple(x[row] for x in sets), tuple(x[other] for x in sets), similarity)
+
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
     edge = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(group) else np.zeros(1, int)
-    size = np.diff(edge)
-    for lo, rows in zip(edge[:-1][size > large], size[size > large]):
-        step = max(1, (1 << 18) // rows)
+    count = np.diff(edge)
+    for lo, rows in zip(edge[:-1][count > large], count[count > large]):
+        step = max(1, min(256, (1 << 18) // rows))
         for at in range(lo, lo + rows, step):
             mine = np.arange(at, min(at + step, lo + rows))
-            theirs = np.arange(lo, mine[-1] + 1)
-            close = _possible(tuple(x[mine, None] for x in sets), tuple(x[None, theirs] for x in sets), similarity) & (theirs < mine[:, None])
-            row, other = np.nonzero(close)
+            theirs = slice(lo, mine[-1] + 1)
+            close = (size[theirs] >= least[mine, None]) & (size[mine, None] >= least[theirs]) & (np.arange(lo, mine[-1] + 1) < mine[:, None])
+            close &= _bits_apart([x[mine, None] for x in parities], [x[theirs] for x in parities]) <= limit[mine, None]
+            dense = 8 * np.count_nonzero(close) > close.size
+            if dense:
+                close &= possible((mine, None), (None, theirs))
+            row, other = np.divmod(np.flatnonzero(close), close.shape[1])
+            if not len(row):
+                continue
+            if not dense:
+                close = possible(mine[row], lo + other)
+                row, other = row[close], other[close]
             many = np.bincount(row, minlength=len(mine))
             early = np.arange(len(row)) - (np.cumsum(many) - many)[row] < most
             row, other = row[early], other[early]
             found.append((mine[row], lo + other, many[row] > most))
-    few = np.flatnonzero(np.repeat((size > 1) & (size <= large), size))
+    few = np.flatnonzero(np.repeat((count > 1) & (count <= large), count))
     for lag in range(1, large):
         few = few[few >= lag]
         few = few[group[few] == group[few - lag]]
         if not len(few):
             break
-        close = few[_possible(tuple(x[few] for x in sets), tuple(x[few - lag] for x in sets), similarity)]
+        close = few[(size[few] >= least[few - lag]) & (size[few - lag] >= least[few])]
+        close = close[possible(close, close - lag)]
         found.append((close, close - lag, np.zeros(len(close), bool)))
     return tuple(np.concatenate(x) for x in zip(*found))
 
@@ -292,7 +313,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
             words, at, *parity = (part.column(k).to_numpy() for k in range(3, 7))
             parity = [x.view(np.uint64) for x in parity]
             mine, theirs, more = candidates(group, (words.astype(np.int64), at.astype(np.int64), *parity), similarity)
-            apart = pa.array(_bits_apart([x[mine] for x in parity], [x[theirs] for x in parity]))
+            apart = pa.array(_bits_apart([x[mine] for x in parity], [x[theirs] for x in parity]).astype(np.int32))
             mine, theirs, more = map(pa.array, (mine, theirs, more))
             yield pa.RecordBatch.from_arrays([part.column(0).take(mine), part.column(1).take(mine), part.column(2).take(mine), part.column(1).take(theirs), part.column(2).take(theirs),
                                               apart, more], names=["value", "document", "line", "from_document", "from_line", "apart", "more"])
@@ -321,7 +342,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     if left.isEmpty():
         similar = settled
     else:
-        held = entries.join(small_side(left.select("value").distinct()), "value", "left_semi")
+        held = written(entries.join(small_side(left.select("value").distinct()), "value", "left_semi"), "word-lines", folder)
         mine = held.join(left, ["value", *place], "left_semi").alias("a")
         total = F.col("a.words") + F.col("b.words")
         apart = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) + F.bit_count(F.col("a.parity2").bitwiseXOR(F.col("b.parity2")))

@@ -45,6 +45,27 @@ def test_large_groups_report_their_first_candidates(most, want):
     assert sorted(zip(row.tolist(), first.tolist(), more.tolist())) == want
 
 
+@pytest.mark.parametrize("large", [4, 64])
+def test_candidates_are_all_possible_pairs(large):
+    """Groups of sets of mixed sizes and groups of near copies, against the exact bounds over all pairs."""
+    r = np.random.default_rng(8)
+    group = np.sort(r.integers(0, 12, 400))
+    near = group % 3 == 0
+    size = np.where(near, r.integers(28, 33, 400), r.integers(5, 300, 400))
+    at = r.integers(0, 4, 400)
+    parity = [np.where(near, np.uint64(1) << r.integers(0, 60, 400).astype(np.uint64), r.integers(0, 1 << 63, 400).astype(np.uint64)) for _ in range(2)]
+    want = set()
+    for i in range(400):
+        for k in range(i):
+            total = int(size[i] + size[k])
+            apart = sum((int(x[i]) ^ int(x[k])).bit_count() for x in parity)
+            if (group[i] == group[k] and 5 * min(size[i], size[k]) >= 4 * max(size[i], size[k])
+                    and 9 * min(size[i] - at[i], size[k] - at[k]) >= 4 * total and 9 * apart <= total):
+                want.add((i, k))
+    row, other, more = line_dedup.candidates(group, (size, at, *parity), 0.8, large=large, most=400)
+    assert len(row) == len(want) > 100 and set(zip(row.tolist(), other.tolist())) == want and not more.any()
+
+
 def test_components_over_brute_force(spark):
     r = np.random.default_rng(3)
     pairs = [(int(a), int(b)) for a, b in r.integers(0, 300, (220, 2))] + [(k, k + 1) for k in range(400, 460)] + [(5, 5), (None, 7)]
